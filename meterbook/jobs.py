@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterbook import tables
 from meterbook.operators import resellers as rs
 from meterbook.operators import usage as us
-from meterbook.plans import reports
+from meterbook.plans import billing, monthly, profiles, quality, report_rollups, reports, reseller_audits
 
 
 def _usage(spark: SparkSession, root: str) -> DataFrame:
@@ -83,3 +83,208 @@ def attach_reseller(spark: SparkSession, root: str) -> DataFrame:
     """Unrounded usage totals with their subscription's reseller."""
     totals = us.sum_usage(_usage(spark, root))
     return rs.attach_reseller(totals, rs.first_reseller(_resellers(spark, root), with_count=False))
+
+
+# --- line versions ----------------------------------------------------------
+
+
+def usage_line_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct usage lines with their number of copies."""
+    return us.usage_line_dedup(_usage(spark, root))
+
+
+def latest_usage_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of every usage line."""
+    return us.latest_usage_lines(_usage(spark, root))
+
+
+def restated_line_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Lines restated by a later delivery, with first and current values."""
+    return us.restated_line_changes(_usage(spark, root))
+
+
+def late_usage_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines delivered in a later month's file than their month of use."""
+    return us.late_usage_lines(_usage(spark, root))
+
+
+def instance_report_current_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The all-markets report over current line versions."""
+    return monthly.instance_report_current_lines(_usage(spark, root), _resellers(spark, root))
+
+
+def monthly_instance_report(spark: SparkSession, root: str) -> DataFrame:
+    """The instance report per market and usage month."""
+    current = us.latest_usage_lines(_usage(spark, root))
+    return monthly.monthly_instance_report(current, _resellers(spark, root))
+
+
+def reseller_coverage_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Reseller attribution of the monthly report."""
+    return monthly.reseller_coverage_by_month(monthly_instance_report(spark, root))
+
+
+def report_month_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly report changes against the calendar month before."""
+    return monthly.report_month_diff(monthly_instance_report(spark, root))
+
+
+# --- billing ----------------------------------------------------------------
+
+
+def subscription_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Billed total and reseller cost per market and subscription."""
+    return billing.subscription_reconciliation(_usage(spark, root))
+
+
+def cost_exceeds_billed(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriptions whose reseller cost exceeds the billed amount."""
+    return billing.cost_exceeds_billed(_usage(spark, root))
+
+
+def reseller_billing_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Billed amount, cost and margin per market and reseller."""
+    return billing.reseller_billing_totals(_usage(spark, root), _resellers(spark, root))
+
+
+# --- report roll-ups --------------------------------------------------------
+
+
+def _report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.report_rows(_usage(spark, root), _resellers(spark, root))
+
+
+def reseller_instance_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Report usage and instances per market and reseller."""
+    return report_rollups.reseller_instance_totals(_report(spark, root))
+
+
+def customer_instance_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Report usage and instances per market and customer."""
+    return report_rollups.customer_instance_totals(_report(spark, root))
+
+
+def top_customers_by_usage(spark: SparkSession, root: str) -> DataFrame:
+    """The ten largest customers of each market."""
+    return report_rollups.top_customers_by_usage(_report(spark, root), k=10)
+
+
+def instance_count_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Report rows per market and instance count."""
+    return report_rollups.instance_count_distribution(_report(spark, root))
+
+
+# --- usage profiles ---------------------------------------------------------
+
+
+def service_mix_by_market(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, quantity and billing per raw service name."""
+    return profiles.service_mix_by_market(_usage(spark, root))
+
+
+def region_usage_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Virtual-machine usage per market and region."""
+    return profiles.region_usage_totals(_usage(spark, root))
+
+
+def daily_vm_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Daily virtual-machine usage on current line versions."""
+    return profiles.daily_vm_usage(us.latest_usage_lines(_usage(spark, root)))
+
+
+def month_over_month_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly subscription usage against the previous month."""
+    return profiles.month_over_month_usage(us.latest_usage_lines(_usage(spark, root)))
+
+
+def reconciliation_by_market_month(spark: SparkSession, root: str) -> DataFrame:
+    """Billing per market and usage month on current line versions."""
+    return profiles.reconciliation_by_market_month(us.latest_usage_lines(_usage(spark, root)))
+
+
+def customers_spanning_markets(spark: SparkSession, root: str) -> DataFrame:
+    """Customer names with usage in several markets."""
+    return profiles.customers_spanning_markets(_usage(spark, root))
+
+
+def subscription_activity_span(spark: SparkSession, root: str) -> DataFrame:
+    """First and last use, active days and services per subscription."""
+    return profiles.subscription_activity_span(_usage(spark, root))
+
+
+def unit_consistency_by_service(spark: SparkSession, root: str) -> DataFrame:
+    """Units each service's quantities come in."""
+    return profiles.unit_consistency_by_service(_usage(spark, root))
+
+
+def resource_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue of service, type and resource combinations."""
+    return profiles.resource_catalog(_usage(spark, root))
+
+
+def customer_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriptions with several customer name spellings."""
+    return profiles.customer_name_variants(_usage(spark, root))
+
+
+def reseller_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Reseller names differing only by case or surrounding space."""
+    return profiles.reseller_name_variants(_resellers(spark, root))
+
+
+def source_file_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and columns per delivered usage workbook."""
+    return profiles.source_file_summary(_usage(spark, root))
+
+
+# --- quality ----------------------------------------------------------------
+
+
+def usage_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Defect profile of each delivered usage workbook."""
+    return quality.usage_quality_report(_usage(spark, root))
+
+
+def usage_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Failing usage lines with their reasons."""
+    return quality.usage_validation_quarantine(_usage(spark, root), tables.market_settings(spark, root))
+
+
+def delivery_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each market and month received both inputs."""
+    return quality.delivery_completeness(
+        _usage(spark, root), _resellers(spark, root), tables.market_settings(spark, root)
+    )
+
+
+# --- reseller audits --------------------------------------------------------
+
+
+def stale_archive_members(spark: SparkSession, root: str) -> DataFrame:
+    """Extra archive members and what they would have added."""
+    return reseller_audits.stale_archive_members(_resellers(spark, root))
+
+
+def orphan_reseller_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Exported subscriptions without usage in their market."""
+    return reseller_audits.orphan_reseller_rows(_usage(spark, root), _resellers(spark, root))
+
+
+def unmatched_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Why report rows found no reseller."""
+    return reseller_audits.unmatched_subscriptions(_report(spark, root), _resellers(spark, root))
+
+
+def reseller_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriptions assigned to several resellers in one monthly export."""
+    return reseller_audits.reseller_conflicts(_resellers(spark, root))
+
+
+def reseller_assignment_history(spark: SparkSession, root: str) -> DataFrame:
+    """Reseller ownership runs per subscription across monthly exports."""
+    return reseller_audits.reseller_assignment_history(_resellers(spark, root))
+
+
+def reseller_lookup_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Report rows joined to export rows by raw subscription id."""
+    return reseller_audits.reseller_lookup_raw(_report(spark, root), _resellers(spark, root))

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterbook import tables
+from meterbook.operators import loading
 from meterbook.operators import resellers as rs
 from meterbook.operators import usage as us
-from meterbook.plans import billing, monthly, profiles, quality, report_rollups, reports, reseller_audits
+from meterbook.plans import billing, monthly, outline, profiles, quality, report_rollups, reports, reseller_audits
 
 
 def _usage(spark: SparkSession, root: str) -> DataFrame:
@@ -288,3 +289,31 @@ def reseller_assignment_history(spark: SparkSession, root: str) -> DataFrame:
 def reseller_lookup_raw(spark: SparkSession, root: str) -> DataFrame:
     """Report rows joined to export rows by raw subscription id."""
     return reseller_audits.reseller_lookup_raw(_report(spark, root), _resellers(spark, root))
+
+
+# --- ordered report forms and the load table --------------------------------
+
+
+def outline_report_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The report with repeated leading labels blanked, in report order."""
+    return outline.outline_report_labels(_report(spark, root))
+
+
+def forward_fill_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The outlined report with blank labels filled from earlier rows."""
+    return outline.forward_fill_labels(_report(spark, root))
+
+
+def instance_report_legacy(spark: SparkSession, root: str) -> DataFrame:
+    """The report as originally emitted, with repeated resource names blank."""
+    return outline.instance_report_legacy(_report(spark, root))
+
+
+def conform_load_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Report rows as non-null texts with a too-long flag."""
+    return loading.conform_load_schema(_report(spark, root))
+
+
+def load_schema_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Report cells longer than the table's text columns."""
+    return loading.load_schema_violations(_report(spark, root))

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterbook import tables
 from meterbook.operators import loading
+from meterbook.sources import landing
 from meterbook.operators import resellers as rs
 from meterbook.operators import usage as us
-from meterbook.plans import billing, monthly, outline, profiles, quality, report_rollups, reports, reseller_audits
+from meterbook.plans import billing, first_market, monthly, outline, profiles, quality, report_rollups, reports, reseller_audits
 
 
 def _usage(spark: SparkSession, root: str) -> DataFrame:
@@ -317,3 +318,41 @@ def conform_load_schema(spark: SparkSession, root: str) -> DataFrame:
 def load_schema_violations(spark: SparkSession, root: str) -> DataFrame:
     """Report cells longer than the table's text columns."""
     return loading.load_schema_violations(_report(spark, root))
+
+
+# --- landing folder ---------------------------------------------------------
+
+
+def _files(spark: SparkSession, root: str) -> DataFrame:
+    return tables.file_arrivals(spark, root)
+
+
+def market_input_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed path tagged with market, delivery and kind."""
+    return landing.market_input_scan(_files(spark, root))
+
+
+def replaced_file_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Paths delivered more than once."""
+    return landing.replaced_file_versions(_files(spark, root))
+
+
+def archive_member_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Status and members of every landed archive."""
+    return landing.archive_member_audit(_files(spark, root))
+
+
+def reseller_archive_unpack(spark: SparkSession, root: str) -> DataFrame:
+    """CSV rows of each landed archive's first member."""
+    return landing.reseller_archive_unpack(_files(spark, root))
+
+
+def usage_workbook_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of every landed usage workbook."""
+    return landing.usage_workbook_scan(_files(spark, root))
+
+
+def first_available_market_report(spark: SparkSession, root: str) -> DataFrame:
+    """Report of the first complete market by priority, from the landed files."""
+    report, _ = first_market.first_available_market_report(_files(spark, root), tables.market_settings(spark, root))
+    return report

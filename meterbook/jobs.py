@@ -10,10 +10,15 @@ session's shared checkpoint folder unless given an output location.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterbook import tables
 from meterbook.operators import loading
-from meterbook.sources import landing
+from meterbook.schemas import REPORT_COLUMNS
+from meterbook.session import fresh_folder
+from meterbook.sinks.tables import publish_markets
+from meterbook.sinks.workbooks import export_workbooks
+from meterbook.sources import landing, positional
 from meterbook.operators import resellers as rs
 from meterbook.operators import usage as us
 from meterbook.plans import billing, first_market, monthly, outline, profiles, quality, report_rollups, reports, reseller_audits
@@ -356,3 +361,46 @@ def first_available_market_report(spark: SparkSession, root: str) -> DataFrame:
     """Report of the first complete market by priority, from the landed files."""
     report, _ = first_market.first_available_market_report(_files(spark, root), tables.market_settings(spark, root))
     return report
+
+
+# --- published outputs ------------------------------------------------------
+
+
+def publish_market_reports(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Publish each market's report create-only; return what was published, read back."""
+    out = output_root or fresh_folder(spark, "published-reports")
+    report = reports.report_rows(_usage(spark, root), _resellers(spark, root))
+    publish_markets(report, out, order=reports.report_order(()))
+    published = spark.read.parquet(out)
+    return published.groupBy("Market").agg(
+        F.count(F.lit(1)).alias("ReportRows"),
+        F.sum("InstanceCount").alias("InstanceTotal"),
+        F.sum("ConsumedQuantity").alias("QuantityTotal"),
+    )
+
+
+def report_workbook_export(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Export each market's report as workbooks; return the manifest."""
+    out = output_root or fresh_folder(spark, "report-workbooks")
+    report = reports.report_rows(_usage(spark, root), _resellers(spark, root))
+    manifest = export_workbooks(report, out).checkpoint(eager=True)
+    return manifest.select("Market", "FileIndex", "FirstRow", "RowCount")
+
+
+def report_sheet_positional_scan(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Export the report workbooks, then read them back by cell position as text."""
+    out = output_root or fresh_folder(spark, "report-workbooks")
+    report = reports.report_rows(_usage(spark, root), _resellers(spark, root))
+    export_workbooks(report, out).checkpoint(eager=True)
+    files = landing.read_landing(spark, out).where(F.col("path").endswith(".xlsx"))
+    scanned = positional.scan_sheet_positional(files, list(REPORT_COLUMNS), sheet="Sheet1")
+    market = F.regexp_extract("path", r"/([^/]+)_COMP_FILE/", 1)
+    index = F.regexp_extract("path", r"_(\d+)\.xlsx$", 1).cast("int")
+    return scanned.select(
+        market.alias("Market"), index.alias("FileIndex"), "SheetRow", *REPORT_COLUMNS
+    )
+
+
+def report_database_load(spark: SparkSession, root: str) -> DataFrame:
+    """The numbered text rows the report table receives (rows over 255 characters set aside)."""
+    return loading.report_load_rows(_report(spark, root))

@@ -19,6 +19,11 @@ from meterbook.session import fresh_folder
 from meterbook.sinks.tables import publish_markets
 from meterbook.sinks.workbooks import export_workbooks
 from meterbook.sources import landing, positional
+from meterbook.streaming import landing as stream_landing
+from meterbook.streaming import late as stream_late
+from meterbook.streaming import reports as stream_reports
+from meterbook.streaming.changelog import ChangeLog
+from meterbook.streaming.sources import stream_table
 from meterbook.operators import resellers as rs
 from meterbook.operators import usage as us
 from meterbook.plans import billing, first_market, monthly, outline, profiles, quality, report_rollups, reports, reseller_audits
@@ -404,3 +409,67 @@ def report_sheet_positional_scan(spark: SparkSession, root: str, output_root: st
 def report_database_load(spark: SparkSession, root: str) -> DataFrame:
     """The numbered text rows the report table receives (rows over 255 characters set aside)."""
     return loading.report_load_rows(_report(spark, root))
+
+
+# --- streaming --------------------------------------------------------------
+
+_AVAILABLE_NOW = {"availableNow": True}
+
+
+def _run_to_end(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def streaming_usage_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the usage lines into running subscription totals; return the final table."""
+    base = fresh_folder(spark, "usage-totals")
+    stream = stream_table(spark, root, "usage_lines", max_files_per_trigger=1)
+    _run_to_end(stream_reports.run_usage_totals(stream, f"{base}/table", f"{base}/checkpoint", _AVAILABLE_NOW))
+    return ChangeLog(f"{base}/table", stream_reports.TOTALS_KEYS).current(spark)
+
+
+def streaming_instance_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the usage lines into the continuously updated instance report."""
+    base = fresh_folder(spark, "instance-report")
+    stream = stream_table(spark, root, "usage_lines", max_files_per_trigger=1)
+    query = stream_reports.run_instance_report(
+        stream, _resellers(spark, root), f"{base}/table", f"{base}/checkpoint", _AVAILABLE_NOW
+    )
+    _run_to_end(query)
+    return ChangeLog(f"{base}/table", stream_reports.REPORT_TABLE_KEYS).current(spark)
+
+
+def streaming_reseller_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the reseller exports into the one-reseller-per-subscription lookup."""
+    base = fresh_folder(spark, "reseller-lookup")
+    stream = stream_table(spark, root, "reseller_lines", max_files_per_trigger=1)
+    _run_to_end(stream_reports.run_reseller_lookup(stream, f"{base}/table", f"{base}/checkpoint", _AVAILABLE_NOW))
+    return ChangeLog(f"{base}/table", stream_reports.LOOKUP_KEYS).current(spark)
+
+
+def landing_daily_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stream file arrivals into per-day, per-folder file and byte counts."""
+    base = fresh_folder(spark, "landing-audit")
+    stream = stream_table(spark, root, "file_arrivals", max_files_per_trigger=1)
+    _run_to_end(stream_landing.run_landing_daily_audit(stream, f"{base}/state", f"{base}/checkpoint", _AVAILABLE_NOW))
+    return stream_landing.read_landing_daily_audit(spark, f"{base}/state")
+
+
+def file_landing_stream(spark: SparkSession, root: str, storage_root: str | None = None) -> DataFrame:
+    """Stream file arrivals into storage once each; return the manifest."""
+    base = fresh_folder(spark, "file-landing")
+    storage = storage_root or f"{base}/storage"
+    stream = stream_table(spark, root, "file_arrivals", max_files_per_trigger=1)
+    query = stream_landing.run_file_landing(stream, storage, f"{base}/state", f"{base}/checkpoint", _AVAILABLE_NOW)
+    _run_to_end(query)
+    return stream_landing.read_manifest(spark, f"{base}/state")
+
+
+def streaming_late_usage_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Stream usage lines into daily totals closed behind a three-day watermark."""
+    base = fresh_folder(spark, "late-usage")
+    stream = stream_table(spark, root, "usage_lines", max_files_per_trigger=1)
+    _run_to_end(stream_late.run_late_usage_watermark(stream, f"{base}/state", f"{base}/checkpoint", 3, _AVAILABLE_NOW))
+    return stream_late.read_daily_totals(spark, f"{base}/state", 3)

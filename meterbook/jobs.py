@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook import tables
-from meterbook.operators import loading
+from meterbook.operators import components, loading, sketches
 from meterbook.schemas import REPORT_COLUMNS
 from meterbook.session import fresh_folder
 from meterbook.sinks.tables import publish_markets
@@ -26,7 +26,7 @@ from meterbook.streaming.changelog import ChangeLog
 from meterbook.streaming.sources import stream_table
 from meterbook.operators import resellers as rs
 from meterbook.operators import usage as us
-from meterbook.plans import billing, first_market, monthly, outline, profiles, quality, report_rollups, reports, reseller_audits
+from meterbook.plans import billing, deliveries, first_market, forecasting, monthly, outline, segments, profiles, quality, report_rollups, reports, reseller_audits
 
 
 def _usage(spark: SparkSession, root: str) -> DataFrame:
@@ -473,3 +473,46 @@ def streaming_late_usage_watermark(spark: SparkSession, root: str) -> DataFrame:
     stream = stream_table(spark, root, "usage_lines", max_files_per_trigger=1)
     _run_to_end(stream_late.run_late_usage_watermark(stream, f"{base}/state", f"{base}/checkpoint", 3, _AVAILABLE_NOW))
     return stream_late.read_daily_totals(spark, f"{base}/state", 3)
+
+
+# --- sketches, graphs, models -----------------------------------------------
+
+
+def approx_distinct_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct subscriptions per market and usage month."""
+    return sketches.approx_distinct_subscriptions(_usage(spark, root))
+
+
+def approx_quantity_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantity percentiles per market and machine family."""
+    return sketches.approx_quantity_percentiles(_usage(spark, root))
+
+
+def approx_top_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Each market's 20 subscriptions with the most usage lines."""
+    return sketches.top_subscriptions(_usage(spark, root), k=20)
+
+
+def reseller_subscription_components(spark: SparkSession, root: str) -> DataFrame:
+    """Reseller clusters linked through shared subscriptions."""
+    return components.reseller_subscription_components(rs.reseller_pairs(_resellers(spark, root)))
+
+
+def report_upsert_by_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly report after all deliveries, with each row's last change time."""
+    return deliveries.report_upsert_by_delivery(_usage(spark, root), _resellers(spark, root))
+
+
+def monthly_usage_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next month's usage forecast per subscription."""
+    return forecasting.monthly_usage_forecast(us.latest_usage_lines(_usage(spark, root)))
+
+
+def usage_anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Subscription-days with unusual virtual-machine usage."""
+    return forecasting.usage_anomaly_detection(us.latest_usage_lines(_usage(spark, root)))
+
+
+def customer_usage_clustering(spark: SparkSession, root: str) -> DataFrame:
+    """Customer segments by consumption profile."""
+    return segments.customer_usage_clustering(us.latest_usage_lines(_usage(spark, root)))

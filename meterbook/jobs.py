@@ -516,3 +516,30 @@ def usage_anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
 def customer_usage_clustering(spark: SparkSession, root: str) -> DataFrame:
     """Customer segments by consumption profile."""
     return segments.customer_usage_clustering(us.latest_usage_lines(_usage(spark, root)))
+
+
+# --- further audits ---------------------------------------------------------
+
+
+def rejected_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed workbooks and archives that gave no rows, with the reason."""
+    files = _files(spark, root)
+    books = landing.rejected_workbooks(files).withColumn("Kind", F.lit("workbook"))
+    archives = landing.rejected_archives(files).withColumn("Kind", F.lit("archive"))
+    return books.unionByName(archives).select("path", "Kind", "Reason")
+
+
+def workbook_load_summary(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Export the report workbooks, read them back by position and count data rows and columns per file."""
+    out = output_root or fresh_folder(spark, "report-workbooks")
+    report = reports.report_rows(_usage(spark, root), _resellers(spark, root))
+    export_workbooks(report, out).checkpoint(eager=True)
+    files = landing.read_landing(spark, out).where(F.col("path").endswith(".xlsx"))
+    scanned = positional.scan_sheet_positional(files, list(REPORT_COLUMNS), sheet="Sheet1")
+    summary = positional.load_summary(scanned)
+    return summary.select(
+        F.regexp_extract("path", r"/([^/]+)_COMP_FILE/", 1).alias("Market"),
+        F.regexp_extract("path", r"_(\d+)\.xlsx$", 1).cast("int").alias("FileIndex"),
+        "DataRows",
+        "DataColumns",
+    )

@@ -47,6 +47,12 @@ def instance_report_legacy(report: DataFrame) -> DataFrame:
     return _ordered(legacy)
 
 
+def instance_report_legacy_rows(report: DataFrame) -> DataFrame:
+    """Legacy report rows with ``ReportRow``, their 1-based position in report order per market."""
+    legacy = suppress_repeated_labels(positioned_report(report), OUTLINE_LABELS, ["ResourceName"], SCOPE)
+    return legacy.select("Market", *REPORT_COLUMNS, legacy["_pos"].alias("ReportRow"))
+
+
 _W = """(PARTITION BY Market ORDER BY ConsumedQuantity DESC, CustomerCompanyName, SubscriptionId,
         ServiceType, ResourceName, Region)"""
 

@@ -108,11 +108,12 @@ def cmd_load(spark, args) -> dict:
     usage, resellers = _inputs(spark, args)
     report = reports.report_rows(usage, resellers)
     _, rejected = loadable_rows(report)
-    set_aside = [r.asDict() for r in rejected.select("Market", "SubscriptionId", "OffendingColumn").collect()]
+    if args.rejects:
+        rejected.write.mode("errorifexists").parquet(args.rejects)
     rows = report_load_rows(report)
     props = json.loads(args.properties) if args.properties else {}
     count = load_report_table(rows, args.url, args.table, props, replace=args.replace)
-    return {"loaded_rows": count, "loaded_columns": len(rows.columns), "set_aside": set_aside}
+    return {"loaded_rows": count, "loaded_columns": len(rows.columns), "set_aside_rows": rejected.count()}
 
 
 def cmd_watch(spark, args) -> dict:
@@ -136,6 +137,7 @@ def main(argv=None) -> int:
             p.add_argument("--table", required=True)
             p.add_argument("--properties", help="JSON object of connection properties")
             p.add_argument("--replace", action="store_true")
+            p.add_argument("--rejects", help="write rows too long for the table here, with the offending column")
         else:
             p.add_argument("--output", required=True, help="output root; one folder per market")
             p.add_argument("--overwrite", action="store_true")

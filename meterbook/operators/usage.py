@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.functions import (
@@ -122,13 +122,15 @@ def latest_usage_lines(usage: DataFrame) -> DataFrame:
     """The current version of each line id: greatest ArrivedAt, then greatest SourceFile.
 
     Copies of a line within one file are identical, so the choice is unique
-    and the result does not change when a delivery is read twice.
+    and the result does not change when a delivery is read twice. The
+    ``row_number() = 1`` filter lets Spark keep one row per line id in each
+    task before the shuffle, and only the columns used downstream are read.
     """
-    cols = usage.columns
-    latest = usage.groupBy("LineId").agg(
-        F.max_by(F.struct(*cols), F.struct(*_VERSION_ORDER)).alias("_v")
+    newest_first = Window.partitionBy("LineId").orderBy(
+        F.col("ArrivedAt").desc(), F.col("SourceFile").desc()
     )
-    return latest.select(*[F.col(f"_v.{c}").alias(c) for c in cols])
+    ranked = usage.withColumn("_version", F.row_number().over(newest_first))
+    return ranked.where(F.col("_version") == 1).drop("_version")
 
 
 def merge_latest_lines(current: DataFrame, delivery: DataFrame) -> DataFrame:

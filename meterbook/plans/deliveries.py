@@ -27,8 +27,9 @@ _EXACT = "decimal(38,12)"
 
 
 def _contributions(usage: DataFrame, service: str) -> DataFrame:
-    versions = usage.groupBy("LineId", "SourceFile").agg(F.any_value(F.struct(*usage.columns)).alias("_v"))
-    versions = versions.select("_v.*")
+    needed = ["LineId", "SourceFile", "ArrivedAt", "Market", "ServiceName", *REPORT_KEYS, "UsageDate", "ConsumedQuantity"]
+    # Copies of a line within one file are identical: keep one per file.
+    versions = usage.select(*needed).dropDuplicates(["LineId", "SourceFile"])
     qualifies = (
         (F.col("ServiceName") == F.lit(service)) & keys_present(REPORT_KEYS) & F.col("UsageDate").isNotNull()
     )

@@ -96,9 +96,8 @@ def delivery_completeness(usage: DataFrame, resellers: DataFrame, settings: Data
     """Whether each market and month received both a usage workbook and a reseller export.
 
     Every market of ``settings`` gets a row for every month seen in either
-    table. Both sides of the expansion are bounded: markets by the settings
-    table, months by the calendar of deliveries; they are combined by
-    exploding one array of markets over the distinct months.
+    table. The distinct delivery months (a calendar-bounded list, not data
+    rows) are brought to the driver and exploded over the settings rows.
     """
     correction = F.col("SourceFile").endswith("_correction.xlsx")
     usage_files = (
@@ -114,11 +113,11 @@ def delivery_completeness(usage: DataFrame, resellers: DataFrame, settings: Data
         .groupBy("Market", "Month")
         .agg(F.count_distinct("ExportFile").alias("ExportFiles"))
     )
-    months = usage_files.select("Month").union(export_files.select("Month")).distinct()
-    markets = settings.agg(F.collect_set("Market").alias("_markets"))
-    grid = months.join(F.broadcast(markets), how="cross").select(
-        F.explode("_markets").alias("Market"), "Month"
+    months = sorted(
+        r[0] for r in usage_files.select("Month").union(export_files.select("Month")).distinct().collect()
+        if r[0] is not None
     )
+    grid = settings.select("Market", F.explode(F.array(*[F.lit(m) for m in months])).alias("Month"))
     out = grid.join(usage_files, on=["Market", "Month"], how="left").join(
         export_files, on=["Market", "Month"], how="left"
     )

@@ -51,3 +51,35 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/meterbook/{purpose}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the package importable by Python workers (once per SparkContext).
+
+    Jobs that decode or write files run package code inside executor tasks.
+    When the application was not submitted with the package in
+    ``--py-files`` (or installed on the executors), the package's source is
+    zipped on the driver and distributed with ``addPyFile``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    import meterbook
+
+    sc = spark.sparkContext
+    if getattr(sc, "_meterbook_shipped", False):
+        return
+    submitted = sc.getConf().get("spark.submit.pyFiles", "") or ""
+    if "meterbook" not in submitted:
+        pkg_dir = os.path.dirname(os.path.abspath(meterbook.__file__))
+        base = os.path.dirname(pkg_dir)
+        archive = os.path.join(tempfile.mkdtemp(prefix="meterbook-pyfiles-"), "meterbook.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+            for folder, _, names in os.walk(pkg_dir):
+                for name in names:
+                    if name.endswith(".py"):
+                        full = os.path.join(folder, name)
+                        z.write(full, os.path.relpath(full, base))
+        sc.addPyFile(archive)
+    sc._meterbook_shipped = True

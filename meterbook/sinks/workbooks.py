@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from meterbook.operators.ordered import with_positions
 from meterbook.plans.reports import report_order
 from meterbook.schemas import REPORT_COLUMNS
+from meterbook.session import ship_package
 from meterbook.sources.xlsx import SHEET_ROW_LIMIT
 
 DATA_ROW_LIMIT = SHEET_ROW_LIMIT - 1
@@ -82,6 +83,7 @@ def export_workbooks(
     The manifest is computed by the writing tasks, so evaluating it performs
     the export.
     """
+    ship_package(report.sparkSession)
     columns = list(columns or REPORT_COLUMNS)
     positioned = with_positions(report, report_order(("Market",)), scope=("Market",))
     chunks = positioned.select(

@@ -10,6 +10,12 @@ Commands
   land        decode a landing folder's workbooks and archives into tables
               partitioned by Market, with the rejected files and reasons
   load        load the report into a relational table through JDBC, all or nothing
+  first-available  publish the report of the first market, by priority, whose
+              newest landed delivery holds both inputs (fails if none does)
+  monthly     write the monthly report partitioned by Market and UsageMonth
+  merge       merge usage deliveries one by one into a monthly report table
+              (resumes after the last merged delivery)
+  validate    split usage lines into a clean table and a quarantine table with reasons
   watch       copy newly arrived landing files to storage every minute
 """
 
@@ -116,6 +122,44 @@ def cmd_load(spark, args) -> dict:
     return {"loaded_rows": count, "loaded_columns": len(rows.columns), "set_aside_rows": rejected.count()}
 
 
+def cmd_first_available(spark, args) -> dict:
+    from meterbook.plans.first_market import first_available_market_report
+
+    report, choice = first_available_market_report(
+        landing.read_landing(spark, args.landing), tables.market_settings(spark, args.tables)
+    )
+    written = publish_markets(report, args.output, order=reports.report_order(()), overwrite=args.overwrite)
+    return {"chosen": choice.chosen, "incomplete": choice.incomplete, "published": written}
+
+
+def cmd_monthly(spark, args) -> dict:
+    from meterbook.operators.usage import latest_usage_lines
+    from meterbook.plans.monthly import monthly_instance_report
+
+    usage, resellers = _inputs(spark, args)
+    rows = monthly_instance_report(latest_usage_lines(usage), resellers)
+    rows.write.partitionBy("Market", "UsageMonth").mode("errorifexists").parquet(args.output)
+    return {"written": args.output}
+
+
+def cmd_merge(spark, args) -> dict:
+    from meterbook.plans.delivery_merge import merge_deliveries
+
+    usage, resellers = _inputs(spark, args)
+    merge_deliveries(spark, usage, resellers, args.output)
+    return {"state": args.output}
+
+
+def cmd_validate(spark, args) -> dict:
+    from meterbook.plans.quality import split_valid_lines
+
+    usage, _ = _inputs(spark, args)
+    clean, quarantined = split_valid_lines(usage, tables.market_settings(spark, args.tables))
+    clean.write.partitionBy("Market").mode("errorifexists").parquet(f"{args.output}/clean")
+    quarantined.write.partitionBy("Market").mode("errorifexists").parquet(f"{args.output}/quarantine")
+    return {"written": args.output}
+
+
 def cmd_watch(spark, args) -> dict:
     stream = stream_file_arrivals(spark, args.landing)
     query = stream_landing.run_file_landing(
@@ -128,7 +172,7 @@ def cmd_watch(spark, args) -> dict:
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="meterbook", description=__doc__, formatter_class=argparse.RawTextHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("report", "legacy", "reconcile", "load"):
+    for name in ("report", "legacy", "reconcile", "load", "monthly", "merge", "validate"):
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True, help="folder of the landed tables")
         p.add_argument("--markets", help="comma-separated markets (default: all)")
@@ -140,11 +184,17 @@ def main(argv=None) -> int:
             p.add_argument("--rejects", help="write rows too long for the table here, with the offending column")
         else:
             p.add_argument("--output", required=True, help="output root; one folder per market")
+        if name in ("report", "legacy", "reconcile"):
             p.add_argument("--overwrite", action="store_true")
             p.add_argument("--resume", action="store_true", help="skip markets already published")
         if name == "report":
             p.add_argument("--units", type=int, default=585, help="usage units per instance")
             p.add_argument("--workbooks", help="also export workbooks below this folder")
+    p = sub.add_parser("first-available")
+    p.add_argument("--landing", required=True)
+    p.add_argument("--tables", required=True, help="folder holding market_settings")
+    p.add_argument("--output", required=True)
+    p.add_argument("--overwrite", action="store_true")
     p = sub.add_parser("land")
     p.add_argument("--landing", required=True)
     p.add_argument("--output", required=True)
@@ -161,6 +211,10 @@ def main(argv=None) -> int:
         "reconcile": cmd_reconcile,
         "land": cmd_land,
         "load": cmd_load,
+        "first-available": cmd_first_available,
+        "monthly": cmd_monthly,
+        "merge": cmd_merge,
+        "validate": cmd_validate,
         "watch": cmd_watch,
     }[args.command]
     print(json.dumps(handler(spark, args), default=str))

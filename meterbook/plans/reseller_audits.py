@@ -259,3 +259,43 @@ SELECT r.Market, CustomerCompanyName, r.SubscriptionId, ServiceType, ResourceNam
 FROM {_REPORT} r LEFT JOIN (SELECT * FROM reseller_lines WHERE MemberIndex = 0) x
   ON r.Market = x.Market AND r.SubscriptionId IS NOT DISTINCT FROM x.SubscriptionId
 """
+
+
+def monthly_reseller_choice(resellers: DataFrame) -> DataFrame:
+    """The reseller chosen per market, export month and subscription key."""
+    return _monthly_pairs(resellers).groupBy("Market", "SubscriptionKey", "ExportMonth").agg(
+        F.min("ResellerCompanyName").alias("ResellerCompanyName")
+    )
+
+
+def extend_assignment_history(history: DataFrame, choices: DataFrame) -> DataFrame:
+    """Fold one newer export month's choices into a history of reseller runs.
+
+    A run that ended in the month before and keeps its reseller is extended;
+    any other choice opens a new run, which leaves the previous run closed.
+    ``choices`` holds Market, SubscriptionKey, ExportMonth and
+    ResellerCompanyName for a single month later than every run.
+    """
+    keys = ["Market", "SubscriptionKey"]
+    prev_month = F.date_format(F.add_months(F.to_date(F.concat("ExportMonth", F.lit("-01"))), -1), "yyyy-MM")
+    c = choices.select(*keys, "ExportMonth", "ResellerCompanyName", prev_month.alias("_prev"))
+    extended = history.join(
+        c.withColumnRenamed("ResellerCompanyName", "_name"),
+        on=keys,
+    ).where((F.col("ToMonth") == F.col("_prev")) & (F.col("ResellerCompanyName") == F.col("_name")))
+    extended = extended.select(
+        *keys,
+        "ResellerCompanyName",
+        "FromMonth",
+        F.col("ExportMonth").alias("ToMonth"),
+        (F.col("Months") + 1).cast("int").alias("Months"),
+    )
+    untouched = history.join(extended.select(*keys, "FromMonth"), on=[*keys, "FromMonth"], how="left_anti")
+    opened = c.join(extended.select(*keys), on=keys, how="left_anti").select(
+        *keys,
+        "ResellerCompanyName",
+        F.col("ExportMonth").alias("FromMonth"),
+        F.col("ExportMonth").alias("ToMonth"),
+        F.lit(1).cast("int").alias("Months"),
+    )
+    return untouched.unionByName(extended).unionByName(opened)

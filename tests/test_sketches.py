@@ -91,3 +91,24 @@ def test_components_match_union_find(spark, data_root):
         for name in resellers:
             market = members[0][1]
             assert got[(market, name)] == (resellers[0], len(resellers), len(subs))
+
+
+def test_history_folded_month_by_month_equals_batch(spark, data_root):
+    from meterbook.plans.reseller_audits import (
+        extend_assignment_history,
+        monthly_reseller_choice,
+        reseller_assignment_history,
+    )
+
+    resellers = tables.reseller_lines(spark, f"{data_root}/sf0.001")
+    choices = monthly_reseller_choice(resellers).persist()
+    months = sorted(r[0] for r in choices.select("ExportMonth").distinct().collect())
+    history = spark.createDataFrame(
+        [], "Market string, SubscriptionKey string, ResellerCompanyName string, FromMonth string, ToMonth string, Months int"
+    )
+    for m in months:
+        history = extend_assignment_history(history, choices.where(F.col("ExportMonth") == m)).checkpoint()
+    want = reseller_assignment_history(resellers)
+    cols = want.columns
+    assert history.select(*cols).exceptAll(want).count() == 0
+    assert want.exceptAll(history.select(*cols)).count() == 0

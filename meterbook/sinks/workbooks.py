@@ -77,15 +77,19 @@ def export_workbooks(
     sheet: str = "Sheet1",
     max_rows: int = DATA_ROW_LIMIT,
     columns: list[str] | None = None,
+    positioned: DataFrame | None = None,
 ) -> DataFrame:
     """Write each market's report as numbered workbooks; return the manifest.
 
-    The manifest is computed by the writing tasks, so evaluating it performs
-    the export.
+    ``positioned`` may give rows that already carry their position ``_pos``
+    within the market (as outlined reports do); otherwise positions follow
+    report order. The manifest is computed by the writing tasks, so
+    evaluating it performs the export.
     """
     ship_package(report.sparkSession)
     columns = list(columns or REPORT_COLUMNS)
-    positioned = with_positions(report, report_order(("Market",)), scope=("Market",))
+    if positioned is None:
+        positioned = with_positions(report, report_order(("Market",)), scope=("Market",))
     chunks = positioned.select(
         "Market",
         *columns,
@@ -93,3 +97,13 @@ def export_workbooks(
         (F.floor((F.col("_pos") - 1) / F.lit(max_rows)) + 1).cast("int").alias("FileIndex"),
     )
     return chunks.groupBy("Market", "FileIndex").applyInArrow(_writer(root, columns, sheet), MANIFEST)
+
+
+def export_outline_workbooks(report: DataFrame, root: str, sheet: str = "Report", max_rows: int = DATA_ROW_LIMIT) -> DataFrame:
+    """Write the report with repeated leading labels left blank, as an outline sheet shows them."""
+    from meterbook.plans.outline import OUTLINE_LABELS, SCOPE, positioned_report
+    from meterbook.operators.ordered import suppress_repeated_labels
+    from meterbook.schemas import REPORT_KEYS
+
+    outlined = suppress_repeated_labels(positioned_report(report), REPORT_KEYS, OUTLINE_LABELS, SCOPE)
+    return export_workbooks(report, root, sheet=sheet, max_rows=max_rows, positioned=outlined)

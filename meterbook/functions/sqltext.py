@@ -1,6 +1,6 @@
-"""Fragments for the reference SQL kept beside the queries.
+"""Fragments for the expected-result SQL kept beside the queries.
 
-The reference SQL states what a query returns in plain SQL over the landed
+The expected-result SQL states what a query returns in plain SQL over the landed
 tables (registered as views under their names); tests run it on DuckDB and
 compare with the Spark job.
 """

@@ -4,7 +4,8 @@ Each market's rows are numbered in report order and cut into chunks at the
 sheet row limit; one task builds one workbook from one chunk (a chunk is
 bounded by the limit, so a task never holds more than one sheet of rows) and
 streams it to storage under a temporary name before moving it into place, so
-a retried task never leaves a partial workbook visible.
+a retried task never leaves a partial workbook visible. Export is create-only:
+a market whose workbooks exist below the root is refused.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from meterbook.operators.ordered import with_positions
 from meterbook.plans.reports import report_order
 from meterbook.schemas import REPORT_COLUMNS
 from meterbook.session import ship_package
+from meterbook.sinks.files import glob_exists
 from meterbook.sources.xlsx import SHEET_ROW_LIMIT
 
 DATA_ROW_LIMIT = SHEET_ROW_LIMIT - 1
@@ -86,7 +88,12 @@ def export_workbooks(
     report order. The manifest is computed by the writing tasks, so
     evaluating it performs the export.
     """
-    ship_package(report.sparkSession)
+    spark = report.sparkSession
+    ship_package(spark)
+    markets = [r[0] for r in report.select("Market").distinct().collect()]  # one row per market
+    existing = [m for m in markets if glob_exists(spark, f"{root.rstrip('/')}/{m}_COMP_FILE/{m}_CompletedFile_*.xlsx")]
+    if existing:
+        raise FileExistsError(f"workbooks already exported for: {', '.join(sorted(existing))}")
     columns = list(columns or REPORT_COLUMNS)
     if positioned is None:
         positioned = with_positions(report, report_order(("Market",)), scope=("Market",))

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from meterbook.plans.deliveries import report_upsert_by_delivery
-from meterbook.plans.delivery_merge import merge_deliveries, merge_delivery
+from meterbook.plans.delivery_merge import current_table, merge_deliveries, merge_delivery
 from tests.builders import reseller_rows, usage_rows
 
 
@@ -42,8 +42,8 @@ def test_incremental_merge_equals_batch_and_is_idempotent(spark, scratch):
     regions = {r.Region for r in got.collect()}
     assert "west" not in regions and "north" in regions
     before = sorted(tuple(r) for r in got.select(*cols).collect())
-    merge_delivery(spark, scratch, usage.where(F.col("SourceFile").endswith("a_correction.xlsx")), resellers)
-    after = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/report").select(*cols).collect())
+    merge_delivery(spark, scratch, usage.where(F.col("SourceFile").endswith("a_correction.xlsx")), resellers, 99)
+    after = sorted(tuple(r) for r in current_table(spark, scratch, "report").select(*cols).collect())
     assert before == after
     # resuming skips what was merged
     again = merge_deliveries(spark, usage, resellers, scratch)

@@ -58,3 +58,10 @@ def test_load_rows_skip_long_rows_and_number_densely(spark):
     assert all(len(r.CustomerCompanyName) <= 255 for r in rows)
     assert len(rows) == 2 * 6
     assert rows[0].Market == "UK" and rows[0].ConsumedQuantity == "300"
+
+
+def test_export_refuses_existing_workbooks(spark, scratch):
+    report = _report(spark, ("US",))
+    export_workbooks(report, scratch).collect()
+    with pytest.raises(FileExistsError):
+        export_workbooks(report, scratch)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.functions import clean_double, is_present, utc_month
+from meterbook.functions.sqltext import present
 from meterbook.operators.usage import DEFAULT_SERVICE, filter_service
 
 # Relative standard deviation of the distinct-count sketch; 1% keeps every
@@ -59,3 +60,12 @@ def top_subscriptions(usage: DataFrame, k: int = 20) -> DataFrame:
     ranked = counts.withColumn("Rank", F.row_number().over(w)).where(F.col("Rank") <= k)
     return ranked.select("Market", F.col("Rank").cast("int"), "SubscriptionId", "Lines")
 
+
+
+APPROX_TOP_SUBSCRIPTIONS_SQL = f"""
+WITH c AS (SELECT Market, SubscriptionId, COUNT(*) AS Lines FROM usage_lines
+           WHERE {present('SubscriptionId')} GROUP BY Market, SubscriptionId)
+SELECT Market, CAST(Rank AS INT) AS Rank, SubscriptionId, Lines FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY Market ORDER BY Lines DESC, SubscriptionId) AS Rank FROM c)
+WHERE Rank <= 20
+"""

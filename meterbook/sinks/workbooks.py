@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterbook.operators.ordered import with_positions
-from meterbook.plans.reports import report_order
+from meterbook.plans.reports import INSTANCE_REPORT_ALL_MARKETS_SQL, report_order
 from meterbook.schemas import REPORT_COLUMNS
 from meterbook.session import ship_package
 from meterbook.sinks.files import glob_exists
@@ -114,3 +114,23 @@ def export_outline_workbooks(report: DataFrame, root: str, sheet: str = "Report"
 
     outlined = suppress_repeated_labels(positioned_report(report), REPORT_KEYS, OUTLINE_LABELS, SCOPE)
     return export_workbooks(report, root, sheet=sheet, max_rows=max_rows, positioned=outlined)
+
+
+_REPORT_SQL_KEYS = "ConsumedQuantity DESC, CustomerCompanyName, SubscriptionId, ServiceType, ResourceName, Region"
+
+
+REPORT_WORKBOOK_EXPORT_SQL = f"""
+WITH n AS (SELECT Market, COUNT(*) AS n FROM ({INSTANCE_REPORT_ALL_MARKETS_SQL}) r GROUP BY Market)
+SELECT Market, CAST(k + 1 AS INT) AS FileIndex, CAST(k * {DATA_ROW_LIMIT} + 1 AS BIGINT) AS FirstRow,
+       CAST(LEAST({DATA_ROW_LIMIT}, n - k * {DATA_ROW_LIMIT}) AS BIGINT) AS RowCount
+FROM n JOIN range(0, 100000) AS t(k) ON k * {DATA_ROW_LIMIT} < n
+"""
+
+REPORT_SHEET_POSITIONAL_SCAN_SQL = f"""
+WITH r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY Market ORDER BY {_REPORT_SQL_KEYS}) AS pos
+           FROM ({INSTANCE_REPORT_ALL_MARKETS_SQL}) x)
+SELECT Market, CAST(1 + (pos - 1) // {DATA_ROW_LIMIT} AS INT) AS FileIndex,
+       CAST((pos - 1) % {DATA_ROW_LIMIT} + 2 AS BIGINT) AS SheetRow,
+       {", ".join(f"COALESCE(CAST({c} AS VARCHAR), '') AS {c}" for c in REPORT_COLUMNS)}
+FROM r
+"""

@@ -16,9 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterbook.functions import clean_double, instance_count, is_present, round_quantity
 from meterbook.functions.scalar import DEFAULT_UNITS_PER_INSTANCE
-from meterbook.operators.resellers import _pair_rows, attach_reseller, first_reseller, has_numeric
+from meterbook.functions.sqltext import present
+from meterbook.operators.resellers import FIRST_RESELLER_SQL, _pair_rows, attach_reseller, first_reseller, has_numeric
 from meterbook.functions.missing import MISSING_TOKENS
 from meterbook.operators.usage import DEFAULT_SERVICE, drop_null_keys, filter_service
+from meterbook.plans.reports import INSTANCE_REPORT_ALL_MARKETS_SQL
 from meterbook.schemas import REPORT_COLUMNS, REPORT_KEYS
 from meterbook.streaming.changelog import ChangeLog
 
@@ -111,3 +113,16 @@ def run_reseller_lookup(
         log.write(batch, batch_id)
 
     return _start(reseller_lookup(reseller_stream), handle, checkpoint, trigger)
+
+
+STREAMING_USAGE_TOTALS_SQL = f"""
+SELECT Market, SubscriptionId, COUNT(*) AS Lines,
+       COALESCE(SUM(CASE WHEN isnan(ConsumedQuantity) THEN NULL ELSE ConsumedQuantity END), 0)
+         AS ConsumedQuantity
+FROM usage_lines WHERE ServiceName = 'Virtual Machines' AND {present('SubscriptionId')}
+GROUP BY Market, SubscriptionId
+"""
+
+STREAMING_INSTANCE_REPORT_SQL = INSTANCE_REPORT_ALL_MARKETS_SQL
+
+STREAMING_RESELLER_LOOKUP_SQL = FIRST_RESELLER_SQL

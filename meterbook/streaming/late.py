@@ -22,7 +22,8 @@ from meterbook.streaming.changelog import ChangeLog
 
 
 def _day_end(day):
-    return F.to_timestamp(F.date_add(day, 1))
+    """The instant a UTC calendar day ends, whatever the session time zone."""
+    return F.timestamp_seconds((F.unix_date(day) + F.lit(1)).cast("long") * F.lit(86400))
 
 
 def run_late_usage_watermark(

@@ -53,9 +53,14 @@ def _markets(value: str | None):
 
 
 def _inputs(spark, args):
+    markets = _markets(args.markets)
+    if getattr(args, "landing", None):
+        from meterbook.sources.files import scan_markets
+
+        usage, resellers = scan_markets(spark, args.landing, markets)
+        return usage, resellers.withColumn("MemberIndex", F.lit(0))
     usage = tables.usage_lines(spark, args.tables)
     resellers = tables.reseller_lines(spark, args.tables)
-    markets = _markets(args.markets)
     if markets:
         usage = usage.where(F.col("Market").isin(*markets))
         resellers = resellers.where(F.col("Market").isin(*markets))
@@ -174,7 +179,10 @@ def main(argv=None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("report", "legacy", "reconcile", "load", "monthly", "merge", "validate"):
         p = sub.add_parser(name)
-        p.add_argument("--tables", required=True, help="folder of the landed tables")
+        inputs = p.add_mutually_exclusive_group(required=True)
+        inputs.add_argument("--tables", help="folder of the landed tables")
+        if name in ("report", "legacy", "load"):
+            inputs.add_argument("--landing", help="folder of raw <M>_RAW_FILE deliveries instead of tables")
         p.add_argument("--markets", help="comma-separated markets (default: all)")
         if name == "load":
             p.add_argument("--url", required=True)

@@ -35,6 +35,8 @@ def test_hot_subscription_is_combined_before_the_shuffle(spark, data_root):
     plan = _formatted(jobs.subscription_reconciliation(spark, f"{data_root}/sf0.01"))
     tree = plan.split("\n\n")[0]
     # Printed top-down: final aggregate, the shuffle by subscription, the map-side partial aggregate.
-    final, shuffle, partial = tree.index("HashAggregate"), tree.index("Exchange hashpartitioning") if "Exchange hashpartitioning" in tree else tree.rindex("Exchange"), tree.rindex("HashAggregate")
+    final = tree.index("HashAggregate")
+    shuffle = tree.index("Exchange", final)
+    partial = tree.rindex("HashAggregate")
     assert final < shuffle < partial
     assert "partial_sum" in plan

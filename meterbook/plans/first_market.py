@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from meterbook.functions import delivery_month, file_name, market_from_path
 from meterbook.plans.reports import report_order, report_rows
 from meterbook.schemas import REPORT_COLUMNS
+from meterbook.session import checkpoint_root
 from meterbook.sources import landing
 
 
@@ -70,6 +71,7 @@ def first_available_market_report(files: DataFrame, settings: DataFrame) -> tupl
 
     Raises NoCompleteMarket when no market is complete.
     """
+    checkpoint_root(files.sparkSession)
     newest = _newest_delivery(landing.latest_versions(files))
     names = file_name("path")
     books_in = newest.where(F.col("path").endswith(".xlsx") & ~names.startswith("~$"))

@@ -31,7 +31,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from the SparkContext, else from ``spark.checkpoint.dir``; the
-    context is pointed at the setting when it was not yet.
+    context is pointed at the setting when it was not yet. A session in
+    local mode that names no folder gets a scratch folder on this machine
+    (all its executors are here); on a cluster the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -41,11 +43,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise CheckpointDirUnset(
-            "set spark.checkpoint.dir to a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise CheckpointDirUnset("set spark.checkpoint.dir to a folder shared by all executors")
+        import tempfile
+
+        configured = tempfile.mkdtemp(prefix="meterbook-local-checkpoints-")
     sc.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

@@ -32,7 +32,8 @@ def has_numeric(measures: Sequence[str] = RESELLER_MEASURES) -> Column:
     return cond
 
 
-def _pair_rows(resellers: DataFrame, tokens: tuple[str, ...]) -> DataFrame:
+def pair_rows(resellers: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
+    """First-member rows with both subscription and reseller present, keyed by the lower-cased id."""
     rows = first_member_rows(resellers).where(
         is_present("SubscriptionId", tokens) & is_present("ResellerCompanyName", tokens)
     )
@@ -49,7 +50,7 @@ def reseller_pivot_mean(
 
     Groups whose means are all null are dropped; repeated rows count.
     """
-    rows = _pair_rows(resellers, tokens)
+    rows = pair_rows(resellers, tokens)
     means = rows.groupBy(*by, "SubscriptionKey", "ResellerCompanyName").agg(
         *[F.avg(clean_double(F.col(m))).alias(m) for m in measures]
     )
@@ -67,7 +68,7 @@ def reseller_pairs(
     A pair survives when one of its rows has a numeric value, so the pivot is
     never materialised: rows without values are filtered before the distinct.
     """
-    rows = _pair_rows(resellers, tokens).where(has_numeric(measures))
+    rows = pair_rows(resellers, tokens).where(has_numeric(measures))
     return rows.select(*by, "SubscriptionKey", "ResellerCompanyName").distinct()
 
 
@@ -84,7 +85,7 @@ def first_reseller(
     the rows with a numeric value, since the smallest name of the surviving
     pairs is the smallest name among those rows.
     """
-    rows = _pair_rows(resellers, tokens).where(has_numeric(measures))
+    rows = pair_rows(resellers, tokens).where(has_numeric(measures))
     aggs = [F.min("ResellerCompanyName").alias("ResellerCompanyName")]
     if with_count:
         aggs.append(F.count_distinct("ResellerCompanyName").alias("ResellerCount"))

@@ -9,7 +9,7 @@ from meterbook.functions import delivery_month, is_present
 from meterbook.functions.sqltext import present
 from meterbook.operators.resellers import (
     FIRST_RESELLER_SQL,
-    _pair_rows,
+    pair_rows,
     first_member_rows,
     first_reseller,
     has_numeric,
@@ -117,7 +117,7 @@ def unmatched_subscriptions(report: DataFrame, resellers: DataFrame) -> DataFram
 
 
 def _monthly_pairs(resellers: DataFrame) -> DataFrame:
-    rows = _pair_rows(resellers, MISSING_TOKENS).where(has_numeric())
+    rows = pair_rows(resellers, MISSING_TOKENS).where(has_numeric())
     return rows.withColumn("ExportMonth", delivery_month("ExportFile"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterbook.functions import MISSING_TOKENS, market_from_path, null_if_token
+from meterbook.functions import MISSING_TOKENS, null_if_token
 from meterbook.schemas import RESELLER_CSV, WORKBOOK_USAGE
 from meterbook.sources import landing
 from meterbook.tables import bind_by_name
@@ -94,6 +94,3 @@ def scan_first_available_market(spark: SparkSession, root: str, settings: DataFr
 
     return first_available_market_report(landing.read_landing(spark, root), settings)
 
-
-def tag_market(df: DataFrame, path_column: str = "path") -> DataFrame:
-    return df.withColumn("Market", market_from_path(path_column))

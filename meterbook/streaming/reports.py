@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterbook.functions import clean_double, instance_count, is_present, round_quantity
 from meterbook.functions.scalar import DEFAULT_UNITS_PER_INSTANCE
 from meterbook.functions.sqltext import present
-from meterbook.operators.resellers import FIRST_RESELLER_SQL, _pair_rows, attach_reseller, first_reseller, has_numeric
+from meterbook.operators.resellers import FIRST_RESELLER_SQL, pair_rows, attach_reseller, first_reseller, has_numeric
 from meterbook.functions.missing import MISSING_TOKENS
 from meterbook.operators.usage import DEFAULT_SERVICE, drop_null_keys, filter_service
 from meterbook.plans.reports import INSTANCE_REPORT_ALL_MARKETS_SQL
@@ -112,7 +112,7 @@ def reseller_lookup(reseller_stream: DataFrame) -> DataFrame:
 
     The per-key name set kept in state is bounded by the resellers of a market.
     """
-    rows = _pair_rows(reseller_stream, MISSING_TOKENS).where(has_numeric())
+    rows = pair_rows(reseller_stream, MISSING_TOKENS).where(has_numeric())
     return rows.groupBy(*LOOKUP_KEYS).agg(
         F.min("ResellerCompanyName").alias("ResellerCompanyName"),
         F.size(F.collect_set("ResellerCompanyName")).cast("long").alias("ResellerCount"),

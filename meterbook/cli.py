@@ -96,7 +96,7 @@ def cmd_reconcile(spark, args) -> dict:
 
 def cmd_land(spark, args) -> dict:
     files = landing.read_landing(spark, args.landing)
-    decoded = landing.decode_workbooks(landing._usage_workbooks(files)).withColumn(
+    decoded = landing.decode_workbooks(landing._usage_workbooks(files, versions=False)).withColumn(
         "Market", landing.market_from_path("path")
     )
     decoded.where(F.col("_reject").isNull()).drop("_reject").write.partitionBy("Market").mode(
@@ -105,7 +105,7 @@ def cmd_land(spark, args) -> dict:
     decoded.where(F.col("_reject").isNotNull()).select("path", F.col("_reject").alias("Reason")).write.mode(
         "errorifexists"
     ).parquet(f"{args.output}/rejected_workbooks")
-    archives = landing.decode_reseller_archives(files)
+    archives = landing.decode_reseller_archives(files, versions=False)
     archives.where(F.col("_reject").isNull()).drop("_reject").write.partitionBy("Market").mode(
         "errorifexists"
     ).parquet(f"{args.output}/reseller_archive_rows")

@@ -3,7 +3,8 @@
 Deliveries live as ``<root>/<M>_RAW_FILE/<delivery>/<file>``. These scans list
 files with Spark's ``binaryFile`` source (a glob per market folder, so
 unneeded markets are never listed) and decode them in tasks; rows carry the
-source path and their market.
+source path and their market. A listing has one row per path, so file bytes
+go straight from the scan to the decoding task without any shuffle.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def scan_workbooks(spark: SparkSession, pattern: str, schema: T.StructType = WOR
 def scan_zipped_csv(spark: SparkSession, pattern: str) -> DataFrame:
     """CSV rows of the first stored member of every archive matching ``pattern``."""
     files = list_files(spark, pattern).where(F.col("path").endswith(".zip"))
-    return landing.reseller_archive_unpack(files)
+    return landing.reseller_archive_unpack(files, versions=False)
 
 
 def scan_csv(
@@ -83,8 +84,8 @@ def scan_markets(
     folders = ",".join(markets) if markets else "*"
     glob = f"{root}/{{{folders}}}_RAW_FILE/*/*" if markets else f"{root}/*_RAW_FILE/*/*"
     files = list_files(spark, glob)
-    usage = landing.usage_workbook_scan(files)
-    resellers = landing.reseller_archive_unpack(files)
+    usage = landing.usage_workbook_scan(files, versions=False)
+    resellers = landing.reseller_archive_unpack(files, versions=False)
     return usage, resellers
 
 

@@ -40,3 +40,22 @@ def test_hot_subscription_is_combined_before_the_shuffle(spark, data_root):
     partial = tree.rindex("HashAggregate")
     assert final < shuffle < partial
     assert "partial_sum" in plan
+
+
+def test_folder_decoding_does_not_shuffle_file_bytes(spark, data_root, scratch):
+    import os
+
+    from meterbook import tables
+    from meterbook.sources import files as scans
+    from meterbook.sources import landing
+
+    for r in landing.latest_versions(tables.file_arrivals(spark, f"{data_root}/sf0.001")).collect():
+        dest = os.path.join(scratch, r.path.removeprefix("landing/"))
+        os.makedirs(os.path.dirname(dest), exist_ok=True)
+        with open(dest, "wb") as f:
+            f.write(bytes(r.content))
+    usage, resellers = scans.scan_markets(spark, scratch)
+    for df in (usage, resellers):
+        plan = _formatted(df)
+        assert "MapInArrow" in plan
+        assert "Exchange" not in plan

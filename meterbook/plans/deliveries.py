@@ -44,15 +44,17 @@ def _contributions(usage: DataFrame, service: str) -> DataFrame:
     # Versions of one line: a handful of rows per window partition.
     w = Window.partitionBy("LineId").orderBy("ArrivedAt", "SourceFile")
     v = v.withColumn("_prev", F.lag(F.struct("_ok", "_g", "_q")).over(w))
-    plus = v.where("_ok").select("_g", "ArrivedAt", "SourceFile", F.col("_q").alias("_dq"), F.lit(1).alias("_dn"))
-    minus = v.where(F.col("_prev._ok")).select(
-        F.col("_prev._g").alias("_g"),
-        "ArrivedAt",
-        "SourceFile",
-        (-F.col("_prev._q")).alias("_dq"),
-        F.lit(-1).alias("_dn"),
+    # Each version adds itself to its group and takes the version it replaces
+    # out of that version's group: both contributions come from one pass.
+    plus = F.when(F.col("_ok"), F.struct(F.col("_g").alias("_g"), F.col("_q").alias("_dq"), F.lit(1).alias("_dn")))
+    minus = F.when(
+        F.coalesce(F.col("_prev._ok"), F.lit(False)),
+        F.struct(F.col("_prev._g").alias("_g"), (-F.col("_prev._q")).alias("_dq"), F.lit(-1).alias("_dn")),
+    )
+    events = v.select("ArrivedAt", "SourceFile", F.explode(F.array(plus, minus)).alias("_e")).where(
+        F.col("_e").isNotNull()
     )
-    return plus.unionByName(minus)
+    return events.select("_e._g", "ArrivedAt", "SourceFile", "_e._dq", "_e._dn")
 
 
 def report_upsert_by_delivery(

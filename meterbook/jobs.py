@@ -14,6 +14,22 @@ from pyspark.sql import functions as F
 
 from meterbook import tables
 from meterbook.operators import components, loading, sketches
+from meterbook.operators import resellers as rs
+from meterbook.operators import usage as us
+from meterbook.plans import (
+    billing,
+    deliveries,
+    first_market,
+    forecasting,
+    monthly,
+    outline,
+    profiles,
+    quality,
+    report_rollups,
+    reports,
+    reseller_audits,
+    segments,
+)
 from meterbook.schemas import REPORT_COLUMNS
 from meterbook.session import fresh_folder
 from meterbook.sinks.tables import publish_markets
@@ -24,10 +40,6 @@ from meterbook.streaming import late as stream_late
 from meterbook.streaming import reports as stream_reports
 from meterbook.streaming.changelog import ChangeLog
 from meterbook.streaming.sources import stream_table
-from meterbook.operators import resellers as rs
-from meterbook.operators import usage as us
-from meterbook.plans import billing, deliveries, first_market, forecasting, monthly, outline, segments, profiles, quality, report_rollups, reports, reseller_audits
-
 
 def _usage(spark: SparkSession, root: str) -> DataFrame:
     return tables.usage_lines(spark, root)

@@ -21,7 +21,7 @@ from meterbook.functions import (
     null_if_token,
     utc_month_text,
 )
-from meterbook.functions.sqltext import REPORT_KEYS_PRESENT, TOKENS_SQL, token_null
+from meterbook.functions.sqltext import REPORT_KEYS_PRESENT, token_null
 from meterbook.schemas import REPORT_KEYS, USAGE_LINES
 
 DEFAULT_SERVICE = "Virtual Machines"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterbook.functions import clean_double, delivery_month, is_missing, is_present
+from meterbook.functions import clean_double, delivery_month, is_missing
 from meterbook.functions.sqltext import TOKENS_SQL, present
 from meterbook.operators.usage import DEFAULT_SERVICE, keys_present
 from meterbook.schemas import REPORT_KEYS

@@ -17,6 +17,7 @@ Commands
               (resumes after the last merged delivery)
   validate    split usage lines into a clean table and a quarantine table with reasons
   watch       copy newly arrived landing files to storage every minute
+  watch-report  keep the instance report current from workbooks landing in a folder
 """
 
 from __future__ import annotations
@@ -174,6 +175,18 @@ def cmd_watch(spark, args) -> dict:
     return {}
 
 
+def cmd_watch_report(spark, args) -> dict:
+    from meterbook.streaming.reports import run_landing_report
+
+    resellers = tables.reseller_lines(spark, args.tables)
+    stream = stream_file_arrivals(spark, args.landing)
+    query = run_landing_report(
+        stream, resellers, f"{args.state}/report", f"{args.state}/checkpoint", {"processingTime": args.every}
+    )
+    query.awaitTermination()
+    return {}
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="meterbook", description=__doc__, formatter_class=argparse.RawTextHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)
@@ -211,6 +224,11 @@ def main(argv=None) -> int:
     p.add_argument("--storage", required=True)
     p.add_argument("--state", required=True)
     p.add_argument("--every", default="1 minute")
+    p = sub.add_parser("watch-report")
+    p.add_argument("--landing", required=True)
+    p.add_argument("--tables", required=True, help="folder holding reseller_lines")
+    p.add_argument("--state", required=True)
+    p.add_argument("--every", default="1 minute")
     args = parser.parse_args(argv)
     spark = session()
     handler = {
@@ -224,6 +242,7 @@ def main(argv=None) -> int:
         "merge": cmd_merge,
         "validate": cmd_validate,
         "watch": cmd_watch,
+        "watch-report": cmd_watch_report,
     }[args.command]
     print(json.dumps(handler(spark, args), default=str))
     return 0

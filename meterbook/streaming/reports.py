@@ -147,3 +147,31 @@ GROUP BY Market, SubscriptionId
 STREAMING_INSTANCE_REPORT_SQL = INSTANCE_REPORT_ALL_MARKETS_SQL
 
 STREAMING_RESELLER_LOOKUP_SQL = FIRST_RESELLER_SQL
+
+
+def usage_rows_from_arrivals(files_stream: DataFrame) -> DataFrame:
+    """Decoded usage rows of the workbooks in a stream of arriving files.
+
+    Each arriving file is decoded once, in the micro-batch that lists it;
+    unreadable workbooks give no rows.
+    """
+    from meterbook.functions import file_name, market_from_path
+    from meterbook.sources.landing import decode_workbooks
+
+    books = files_stream.where(F.col("path").endswith(".xlsx") & ~file_name("path").startswith("~$"))
+    decoded = decode_workbooks(books.select("path", "content"))
+    return decoded.where(F.col("_reject").isNull()).withColumn("Market", market_from_path("path"))
+
+
+def run_landing_report(
+    files_stream: DataFrame,
+    resellers: DataFrame,
+    target: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    units_per_instance: int = DEFAULT_UNITS_PER_INSTANCE,
+) -> StreamingQuery:
+    """Keep the instance report current straight from workbooks landing in a watched folder."""
+    return run_instance_report(
+        usage_rows_from_arrivals(files_stream), resellers, target, checkpoint, trigger, units_per_instance
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions import clean_double, is_present, utc_month_text
 from meterbook.operators.usage import DEFAULT_SERVICE, filter_service
+from meterbook.session import checkpoint_root
 
 
 def _shares(rows: DataFrame, column: str, prefix: str) -> DataFrame:
@@ -55,6 +56,9 @@ def customer_usage_clustering(
         for i, c in enumerate(share_cols)
     ]
     data = features.select("Market", "CustomerCompanyName", "TotalQuantity", "DominantFamily", "DominantRegion", *norm)
+    # One row per customer: frozen once so fitting and scoring do not rebuild the features.
+    checkpoint_root(current_lines.sparkSession)
+    data = data.checkpoint(eager=True)
     assembled = VectorAssembler(inputCols=[f"_x{i}" for i in range(len(share_cols))], outputCol="features").transform(data)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="Cluster").fit(assembled)
     clustered = model.transform(assembled)

@@ -80,3 +80,38 @@ def test_segments_separate_distinct_profiles(spark):
     assert len({got["C0"], got["C1"], got["C2"]}) == 1
     assert len({got["C3"], got["C4"], got["C5"]}) == 1
     assert got["C0"] != got["C3"]
+
+
+def test_watermark_sets_aside_lines_for_closed_days(spark, scratch):
+    import os
+
+    from meterbook.schemas import USAGE_LINES
+    from meterbook.streaming import late as stream_late
+
+    t1, t2 = dt.datetime(2026, 2, 1), dt.datetime(2026, 2, 15)
+    first = [{"UsageDate": dt.datetime(2026, 1, d), "ArrivedAt": t1, "ConsumedQuantity": 1.0} for d in range(1, 32)]
+    second = [
+        {"UsageDate": dt.datetime(2026, 1, 2), "ArrivedAt": t2, "ConsumedQuantity": 5.0, "SourceFile": "late.xlsx"},
+        {"UsageDate": dt.datetime(2026, 1, 30), "ArrivedAt": t2, "ConsumedQuantity": 7.0, "SourceFile": "late.xlsx"},
+    ]
+    for name, rows in (("a", first), ("b", second)):
+        usage_rows(spark, rows).coalesce(1).write.parquet(os.path.join(scratch, "src", name))
+    stream = spark.readStream.schema(USAGE_LINES).option("recursiveFileLookup", "true") \
+        .option("pathGlobFilter", "*.parquet").option("maxFilesPerTrigger", 1).parquet(os.path.join(scratch, "src"))
+    q = stream_late.run_late_usage_watermark(stream, f"{scratch}/state", f"{scratch}/ckpt", 3, {"availableNow": True})
+    q.awaitTermination()
+    days = {r.UsageDay: r for r in stream_late.read_daily_totals(spark, f"{scratch}/state", 3).collect()}
+    assert days[dt.date(2026, 1, 2)].LateLines == 1 and days[dt.date(2026, 1, 2)].ConsumedQuantity == 1.0
+    assert days[dt.date(2026, 1, 30)].LateLines == 0 and days[dt.date(2026, 1, 30)].ConsumedQuantity == 8.0
+    assert days[dt.date(2026, 1, 2)].Closed and not days[dt.date(2026, 1, 30)].Closed
+
+
+def test_exported_workbook_summary_counts_report_rows(spark, data_root):
+    from meterbook import jobs
+
+    root = f"{data_root}/sf0.01"
+    summary = {r.Market: (r.DataRows, r.DataColumns) for r in jobs.workbook_load_summary(spark, root).collect()}
+    per_market = {r.Market: r["count"] for r in reports.report_rows(
+        tables.usage_lines(spark, root), tables.reseller_lines(spark, root)).groupBy("Market").count().collect()}
+    assert {m: rows for m, (rows, _) in summary.items()} == per_market
+    assert all(cols == 8 for _, cols in summary.values())

@@ -16,6 +16,8 @@ Commands
   merge       merge usage deliveries one by one into a monthly report table
               (resumes after the last merged delivery)
   validate    split usage lines into a clean table and a quarantine table with reasons
+  history     write each subscription's reseller ownership runs across monthly exports
+  history-extend  fold one newer export month into an existing ownership history
   watch       copy newly arrived landing files to storage every minute
   watch-report  keep the instance report current from workbooks landing in a folder
 """
@@ -166,6 +168,28 @@ def cmd_validate(spark, args) -> dict:
     return {"written": args.output}
 
 
+def cmd_history(spark, args) -> dict:
+    from meterbook.plans.reseller_audits import reseller_assignment_history
+
+    history = reseller_assignment_history(tables.reseller_lines(spark, args.tables))
+    history.write.partitionBy("Market").mode("errorifexists").parquet(args.output)
+    return {"written": args.output}
+
+
+def cmd_history_extend(spark, args) -> dict:
+    from meterbook.plans.reseller_audits import extend_assignment_history, monthly_reseller_choice
+
+    choices = monthly_reseller_choice(tables.reseller_lines(spark, args.tables))
+    month = choices.where(F.col("ExportMonth") == args.month)
+    history = spark.read.parquet(args.history)
+    newest = history.agg(F.max("ToMonth")).first()[0]
+    if newest is not None and newest >= args.month:
+        raise ValueError(f"history already covers {newest}; only a later month can be added")
+    extended = extend_assignment_history(history, month)
+    extended.write.partitionBy("Market").mode("errorifexists").parquet(args.output)
+    return {"written": args.output}
+
+
 def cmd_watch(spark, args) -> dict:
     stream = stream_file_arrivals(spark, args.landing)
     query = stream_landing.run_file_landing(
@@ -224,6 +248,14 @@ def main(argv=None) -> int:
     p.add_argument("--storage", required=True)
     p.add_argument("--state", required=True)
     p.add_argument("--every", default="1 minute")
+    p = sub.add_parser("history")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--output", required=True)
+    p = sub.add_parser("history-extend")
+    p.add_argument("--history", required=True, help="an existing history table")
+    p.add_argument("--tables", required=True, help="folder holding reseller_lines")
+    p.add_argument("--month", required=True, help="the export month to add, YYYY-MM")
+    p.add_argument("--output", required=True, help="where the extended history is written")
     p = sub.add_parser("watch-report")
     p.add_argument("--landing", required=True)
     p.add_argument("--tables", required=True, help="folder holding reseller_lines")
@@ -241,6 +273,8 @@ def main(argv=None) -> int:
         "monthly": cmd_monthly,
         "merge": cmd_merge,
         "validate": cmd_validate,
+        "history": cmd_history,
+        "history-extend": cmd_history_extend,
         "watch": cmd_watch,
         "watch-report": cmd_watch_report,
     }[args.command]

@@ -56,3 +56,20 @@ def test_land_writes_tables_and_rejects(spark, data_root, scratch):
     rows = spark.read.parquet(f"{out}/usage_workbook_rows")
     assert rows.select("Market").distinct().count() == 5
     assert spark.read.parquet(f"{out}/rejected_archives").count() == 3
+
+
+def test_history_built_and_extended_by_month(spark, data_root, scratch):
+    from meterbook.plans.reseller_audits import monthly_reseller_choice, reseller_assignment_history
+
+    root = f"{data_root}/sf0.001"
+    resellers = tables.reseller_lines(spark, root)
+    months = sorted(r[0] for r in monthly_reseller_choice(resellers).select("ExportMonth").distinct().collect())
+    last = months[-1]
+    partial = reseller_assignment_history(resellers.where(~F.col("ExportFile").contains(f"/{last}/")))
+    partial.write.parquet(os.path.join(scratch, "h0"))
+    main(["history-extend", "--history", os.path.join(scratch, "h0"), "--tables", root, "--month", last,
+          "--output", os.path.join(scratch, "h1")])
+    got = spark.read.parquet(os.path.join(scratch, "h1"))
+    want = reseller_assignment_history(resellers)
+    cols = want.columns
+    assert got.select(*cols).exceptAll(want).count() == 0 and want.exceptAll(got.select(*cols)).count() == 0

@@ -1,7 +1,7 @@
 """Approximate aggregates that stay cheap at scale.
 
-Distinct counts use HyperLogLog sketches and percentiles use Spark's
-mergeable quantile summaries; both aggregate partially on each task, so a hot
+Distinct counts use mergeable HyperLogLog sketches (storable per delivery)
+and percentiles use Spark's mergeable quantile summaries; both aggregate partially on each task, so a hot
 key costs one sketch per task, not one row per line. Heavy hitters are exact
 counts (a partial/final hash aggregation) cut to the top k with a per-task
 limit before the shuffle, which meets any stated error.
@@ -16,22 +16,45 @@ from meterbook.functions import clean_double, is_present, utc_month
 from meterbook.functions.sqltext import present
 from meterbook.operators.usage import DEFAULT_SERVICE, filter_service
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps every
-# estimate far inside a 5% error bound.
-DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most 1/accuracy of the group size.
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_distinct_subscriptions(usage: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct subscriptions and exact lines per market and usage month."""
+# HyperLogLog precision of stored sketches: 2^14 registers, about 0.8% error.
+SKETCH_LG_K = 14
+
+
+def subscription_sketches(usage: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """One mergeable distinct-subscription sketch and a line count per market, usage month and delivery.
+
+    Sketches of later deliveries merge with stored ones, so monthly
+    estimates never need the lines again.
+    """
     rows = usage.where(F.col("UsageDate").isNotNull() & is_present("SubscriptionId"))
-    return rows.groupBy("Market", utc_month("UsageDate").alias("UsageMonth")).agg(
-        F.approx_count_distinct("SubscriptionId", rsd).cast("double").alias("Subscriptions"),
+    return rows.groupBy("Market", utc_month("UsageDate").alias("UsageMonth"), "SourceFile").agg(
+        F.hll_sketch_agg("SubscriptionId", lg_k).alias("Sketch"),
         F.count(F.lit(1)).alias("Lines"),
     )
 
 
+def estimate_distinct_subscriptions(sketches: DataFrame) -> DataFrame:
+    """Merge sketches per market and month and estimate the distinct subscriptions."""
+    merged = sketches.groupBy("Market", "UsageMonth").agg(
+        F.hll_union_agg("Sketch").alias("_s"), F.sum("Lines").alias("Lines")
+    )
+    return merged.select(
+        "Market",
+        "UsageMonth",
+        F.hll_sketch_estimate("_s").cast("double").alias("Subscriptions"),
+        F.col("Lines").cast("long").alias("Lines"),
+    )
+
+
+def approx_distinct_subscriptions(usage: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct subscriptions and exact lines per market and usage month."""
+    return estimate_distinct_subscriptions(subscription_sketches(usage, lg_k))
+
+
 def approx_quantity_percentiles(
     usage: DataFrame, service: str = DEFAULT_SERVICE, accuracy: int = PERCENTILE_ACCURACY
 ) -> DataFrame:

@@ -112,3 +112,15 @@ def test_history_folded_month_by_month_equals_batch(spark, data_root):
     cols = want.columns
     assert history.select(*cols).exceptAll(want).count() == 0
     assert want.exceptAll(history.select(*cols)).count() == 0
+
+
+def test_sketches_merge_across_deliveries(spark, data_root):
+    from meterbook.operators.sketches import estimate_distinct_subscriptions, subscription_sketches
+
+    usage = tables.usage_lines(spark, f"{data_root}/sf0.01")
+    files = sorted(r[0] for r in usage.select("SourceFile").distinct().collect())
+    first = subscription_sketches(usage.where(F.col("SourceFile").isin(*files[::2])))
+    second = subscription_sketches(usage.where(F.col("SourceFile").isin(*files[1::2])))
+    merged = {(r.Market, r.UsageMonth): r.Subscriptions for r in estimate_distinct_subscriptions(first.unionByName(second)).collect()}
+    whole = {(r.Market, r.UsageMonth): r.Subscriptions for r in jobs.approx_distinct_subscriptions(spark, f"{data_root}/sf0.01").collect()}
+    assert merged == whole

@@ -53,7 +53,7 @@ def _byte_alphabet() -> dict[str, int]:
 class Codec:
     """Encoder and decoder of one byte-level BPE file of the tokenizers library."""
 
-    def __init__(self, path: str, most_known: int = 500_000):
+    def __init__(self, path: str, cache_bytes: int = 48 << 20):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -73,7 +73,7 @@ class Codec:
         self.numerals = [b"%d" % k for k in range(self.size)]
         self.fallback = Tokenizer.from_file(path)
         self.known: dict[int, np.ndarray] = {}
-        self.most_known = most_known
+        self.cache_bytes = self.room = cache_bytes
 
     def _ids(self, chunk: bytes) -> np.ndarray:
         text = chunk.decode("utf-8", "replace")
@@ -90,14 +90,15 @@ class Codec:
 
     def _known_ids(self, keys: list[int], raw: bytes, starts: np.ndarray, ends: np.ndarray, free: np.ndarray) -> list[np.ndarray]:
         """Ids of distinct chunks, each encoded when it is first met; ``free`` chunks start and end where tokens agree."""
-        if len(self.known) > self.most_known:
-            self.known = {}
+        if self.room < 0:
+            self.known, self.room = {}, self.cache_bytes
         out = [self.known.get(key) for key in keys]
         new = [k for k, ids in enumerate(out) if ids is None]
         together = [k for k in new if free[k]]
         chunks = [raw[a:b] for a, b in zip(starts[together].tolist(), ends[together].tolist())]
         for k, ids in zip(together, self._new_ids(chunks) if chunks else []):
             out[k] = self.known[keys[k]] = ids.copy()
+            self.room -= ids.nbytes + 250  # with what Python keeps for an entry
         for k in new:
             if out[k] is None:
                 out[k] = self._ids(raw[starts[k] : ends[k]])

@@ -541,13 +541,18 @@ def rejected_landing_files(spark: SparkSession, root: str) -> DataFrame:
     return books.unionByName(archives).select("path", "Kind", "Reason")
 
 
+def unread_landing_values(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of landed files that should hold a number but do not."""
+    return landing.unread_values(_files(spark, root))
+
+
 def workbook_load_summary(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Export the report workbooks, read them back by position and count data rows and columns per file."""
     out = output_root or fresh_folder(spark, "report-workbooks")
     report = reports.report_rows(_usage(spark, root), _resellers(spark, root))
     export_workbooks(report, out).checkpoint(eager=True)
     files = landing.read_landing(spark, out).where(F.col("path").endswith(".xlsx"))
-    scanned = positional.scan_sheet_positional(files, list(REPORT_COLUMNS), sheet="Sheet1")
+    scanned = positional.scan_sheet_positional(files, list(REPORT_COLUMNS), sheet="Sheet1", skip_rows=0)
     summary = positional.load_summary(scanned)
     return summary.select(
         F.regexp_extract("path", r"/([^/]+)_COMP_FILE/", 1).alias("Market"),

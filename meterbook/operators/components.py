@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meterbook.session import checkpoint_root
 
 
-def label_components(edges: DataFrame, scope: str = "Market", max_rounds: int = 100) -> DataFrame:
+def label_components(edges: DataFrame, scope: str = "Market") -> DataFrame:
     """Label each reseller with the smallest reseller name of its component.
 
     ``edges`` has ``scope``, ``SubscriptionKey`` and ``ResellerCompanyName``.
@@ -30,7 +30,7 @@ def label_components(edges: DataFrame, scope: str = "Market", max_rounds: int =
     labels = edges.select(scope, "ResellerCompanyName").distinct().withColumn(
         "Component", F.col("ResellerCompanyName")
     )
-    for _ in range(max_rounds):
+    while True:
         sub = (
             edges.join(labels, on=[scope, "ResellerCompanyName"])
             .groupBy(scope, "SubscriptionKey")

@@ -33,9 +33,15 @@ from meterbook.sinks.files import path_exists
 from meterbook.streaming.changelog import ChangeLog
 
 PARTS = ("Market", "UsageMonth")
+# Lines without a date are kept under this month: they may replace dated versions.
+UNDATED = "1900-01-01"
 _LINE_COLUMNS = [f.name for f in USAGE_LINES.fields]
 
 
+def _state_month():
+    return F.coalesce(utc_month("UsageDate"), F.lit(UNDATED).cast("date"))
+
+
 def _manifest(state_root: str) -> ChangeLog:
     return ChangeLog(f"{state_root}/manifest", ["Table", *PARTS])
 
@@ -57,16 +63,16 @@ def merge_delivery(
 ) -> list:
     """Merge one delivery's usage lines as merge number ``sequence``; return the partitions touched."""
     lines = current_table(spark, state_root, "lines")
-    delivery = delivery.select(*_LINE_COLUMNS).where(F.col("UsageDate").isNotNull())
+    delivery = delivery.select(*_LINE_COLUMNS)
     if lines is not None:
         previous = lines.join(delivery.select("LineId").distinct(), "LineId", "left_semi").select(*_LINE_COLUMNS)
         candidates = previous.unionByName(delivery)
     else:
         previous, candidates = None, delivery
-    current = latest_usage_lines(candidates).withColumn("UsageMonth", utc_month("UsageDate")).persist()
+    current = latest_usage_lines(candidates).withColumn("UsageMonth", _state_month()).persist()
     touched = current.select(*PARTS)
     if previous is not None:
-        touched = touched.union(previous.select("Market", utc_month("UsageDate").alias("UsageMonth")))
+        touched = touched.union(previous.select("Market", _state_month().alias("UsageMonth")))
     parts = sorted({(r[0], r[1]) for r in touched.distinct().collect()})  # months of one delivery
     if not parts:
         current.unpersist()

@@ -67,8 +67,9 @@ def usage_anomaly_detection(
 ) -> DataFrame:
     """Subscription-days whose usage is far from the subscription's own days or from its peers.
 
-    Own history: z-score of the day's quantity against the subscription's
-    daily mean and standard deviation (needs ``min_days`` days). Peers: the
+    Own history: z-score of the day's quantity against the mean and standard
+    deviation of the subscription's other days (needs ``min_days`` of them; a
+    history that hardly varies counts as varying by 5 % of its mean). Peers: the
     median daily quantity of all subscriptions of the market that day
     (a mergeable quantile summary). A day is flagged when the z-score
     reaches ``z_threshold`` or the quantity exceeds ``peer_ratio`` times the
@@ -84,9 +85,15 @@ def usage_anomaly_detection(
     )
     peers = daily.groupBy("Market", "UsageDay").agg(F.percentile_approx("Quantity", 0.5, 1000).alias("PeerMedian"))
     scored = daily.join(own, on=["Market", "SubscriptionId"]).join(peers, on=["Market", "UsageDay"])
-    z = F.when(
-        (F.col("Days") >= min_days) & (F.col("OwnStd") > 0), (F.col("Quantity") - F.col("OwnMean")) / F.col("OwnStd")
-    )
+    # Mean and deviation of the other days, from those of all days.
+    days, apart = F.col("Days"), F.col("Quantity") - F.col("OwnMean")
+    others_mean = F.when(days > 1, F.col("OwnMean") - apart / (days - 1))
+    squares = F.greatest(F.col("OwnStd") ** 2 * (days - 1) - apart**2 * days / (days - 1), F.lit(0.0))
+    others_std = F.when(days > 2, F.sqrt(squares / (days - 2)))
+    scored = scored.select("*", others_mean.alias("_mean"), others_std.alias("_std"))
+    scored = scored.withColumn("OwnMean", F.col("_mean")).withColumn("OwnStd", F.col("_std"))
+    spread = F.greatest(F.col("OwnStd"), 0.05 * F.abs("OwnMean"))
+    z = F.when((days > min_days) & (spread > 0), (F.col("Quantity") - F.col("OwnMean")) / spread)
     ratio = F.when(F.col("PeerMedian") > 0, F.col("Quantity") / F.col("PeerMedian"))
     scored = scored.withColumn("ZScore", z).withColumn("PeerRatio", ratio)
     flag = F.coalesce(F.abs(F.col("ZScore")) >= z_threshold, F.lit(False)) | F.coalesce(

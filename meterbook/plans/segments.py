@@ -40,12 +40,21 @@ def customer_usage_clustering(
         .withColumn("_q", F.greatest(F.coalesce(clean_double(F.col("ConsumedQuantity")), F.lit(0.0)), F.lit(0.0)))
         .withColumn("_month", utc_month_text("UsageDate"))
     )
-    totals = rows.groupBy("Market", "CustomerCompanyName").agg(
-        F.sum("_q").alias("TotalQuantity"),
-        F.max_by("ServiceType", "_q").alias("DominantFamily"),
-        F.max_by("Region", "_q").alias("DominantRegion"),
+    # Everything below works on these sums, which are made once.
+    checkpoint_root(current_lines.sparkSession)
+    customer = ["Market", "CustomerCompanyName"]
+    rows = rows.groupBy(*customer, "ServiceType", "Region", "_month").agg(F.sum("_q").alias("_q")).checkpoint(eager=True)
+
+    def dominant(column: str, name: str) -> DataFrame:
+        sums = rows.groupBy(*customer, column).agg(F.sum("_q").alias("_q"))
+        return sums.groupBy(*customer).agg(F.max_by(column, F.struct("_q", column)).alias(name))
+
+    features = (
+        rows.groupBy(*customer)
+        .agg(F.sum("_q").alias("TotalQuantity"))
+        .join(dominant("ServiceType", "DominantFamily"), customer)
+        .join(dominant("Region", "DominantRegion"), customer)
     )
-    features = totals
     for column, prefix in (("ServiceType", "f_"), ("Region", "r_"), ("_month", "m_")):
         features = features.join(_shares(rows, column, prefix), on=["Market", "CustomerCompanyName"], how="left")
     share_cols = [c for c in features.columns if c[:2] in ("f_", "r_", "m_")]
@@ -57,7 +66,6 @@ def customer_usage_clustering(
     ]
     data = features.select("Market", "CustomerCompanyName", "TotalQuantity", "DominantFamily", "DominantRegion", *norm)
     # One row per customer: frozen once so fitting and scoring do not rebuild the features.
-    checkpoint_root(current_lines.sparkSession)
     data = data.checkpoint(eager=True)
     assembled = VectorAssembler(inputCols=[f"_x{i}" for i in range(len(share_cols))], outputCol="features").transform(data)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="Cluster").fit(assembled)

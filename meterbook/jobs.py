@@ -541,6 +541,16 @@ def rejected_landing_files(spark: SparkSession, root: str) -> DataFrame:
     return books.unionByName(archives).select("path", "Kind", "Reason")
 
 
+def reseller_lookup_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Changes of the chosen reseller between a subscription's monthly exports."""
+    return reseller_audits.reseller_lookup_changes(_resellers(spark, root))
+
+
+def steady_instance_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Instances kept running month after month, as a basis for reserving them."""
+    return monthly.steady_instance_counts(monthly_instance_report(spark, root))
+
+
 def unread_landing_values(spark: SparkSession, root: str) -> DataFrame:
     """Cells of landed files that should hold a number but do not."""
     return landing.unread_values(_files(spark, root))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions import delivery_month, utc_month
-from meterbook.functions.scalar import DEFAULT_UNITS_PER_INSTANCE
+from meterbook.functions.scalar import DEFAULT_UNITS_PER_INSTANCE, instance_count
 from meterbook.functions.sqltext import TOKENS_SQL
 from meterbook.operators.usage import DEFAULT_SERVICE, LATEST_USAGE_LINES_SQL, latest_usage_lines
 from meterbook.plans.reports import _report_sql, report_order, report_rows
@@ -144,3 +144,46 @@ SELECT j.Market, j.UsageMonth, CustomerCompanyName, SubscriptionId, ServiceType,
 FROM j JOIN months m ON j.Market = m.Market AND j.UsageMonth = m.UsageMonth
 WHERE PreviousCount IS NULL OR CurrentCount IS NULL OR PreviousCount <> CurrentCount
 """
+
+
+def steady_instance_counts(monthly_report: DataFrame) -> DataFrame:
+    """Instances that each subscription, family and region kept running in every month since its first.
+
+    A month without usage counts as 0, up to the market's latest month.
+    """
+    group = ["Market", "SubscriptionId", "ServiceType", "Region"]
+    counts = monthly_report.groupBy(*group, "UsageMonth").agg(instance_count(F.sum("ConsumedQuantity")).alias("_count"))
+    latest = monthly_report.groupBy("Market").agg(F.max("UsageMonth").alias("_latest"))
+    seen = counts.groupBy(*group).agg(
+        F.min("UsageMonth").alias("FromMonth"),
+        F.count(F.lit(1)).alias("_seen"),
+        F.min("_count").alias("_least"),
+        F.max("_count").alias("_most"),
+    )
+    # One row per market.
+    out = seen.join(F.broadcast(latest), "Market").withColumn(
+        "Months", F.months_between("_latest", "FromMonth").cast("long") + 1
+    )
+    gap = F.when(F.col("_seen") < F.col("Months"), F.lit(0).cast("long"))  # null without one, which least and greatest skip
+    return out.select(
+        *group,
+        "FromMonth",
+        "Months",
+        F.least("_least", gap).alias("SteadyCount"),
+        F.greatest("_most", gap).alias("HighestCount"),
+    )
+
+
+STEADY_INSTANCE_COUNTS_SQL = f"""
+WITH r AS ({MONTHLY_INSTANCE_REPORT_SQL}),
+g AS (SELECT Market, SubscriptionId, ServiceType, Region, MIN(UsageMonth) AS FromMonth FROM r GROUP BY ALL),
+m AS (SELECT g.*, CAST(unnest(generate_series(FromMonth, (SELECT MAX(UsageMonth) FROM r WHERE r.Market = g.Market), INTERVAL 1 MONTH)) AS DATE) AS Mo FROM g),
+c AS (
+  SELECT m.Market, m.SubscriptionId, m.ServiceType, m.Region, m.FromMonth, m.Mo,
+         CAST(round_even(COALESCE(SUM(ConsumedQuantity), 0) / 585.0, 0) AS BIGINT) AS n
+  FROM m LEFT JOIN r ON r.Market = m.Market AND r.SubscriptionId = m.SubscriptionId AND r.ServiceType = m.ServiceType
+                    AND r.Region = m.Region AND r.UsageMonth = m.Mo
+  GROUP BY ALL)
+SELECT Market, SubscriptionId, ServiceType, Region, FromMonth, COUNT(*) AS Months, MIN(n) AS SteadyCount, MAX(n) AS HighestCount
+FROM c GROUP BY ALL
+"""

@@ -17,27 +17,28 @@ MAX_TEXT_LENGTH = 255
 def usage_quality_report(usage: DataFrame, service: str = DEFAULT_SERVICE) -> DataFrame:
     """Per delivered workbook: the defects that change report results.
 
-    Exact repeats are collapsed first (one partial aggregation), then each
-    distinct row's flags are weighted by its number of copies.
+    Rows of one workbook with an equal LineId are copies, so a line is reduced
+    to its defects and its number of copies before anything is shuffled.
     """
-    distinct = usage.groupBy(*usage.columns).agg(F.count(F.lit(1)).alias("_copies"))
     q = clean_double(F.col("ConsumedQuantity"))
-    weight = F.col("_copies")
-
-    def weighted(cond):
-        return F.sum(F.when(cond, weight).otherwise(F.lit(0))).cast("long")
 
     variant = (F.col("ServiceName") != F.lit(service)) & (
         F.lower(F.trim("ServiceName")) == F.lit(service.lower())
     )
-    return distinct.groupBy("SourceFile").agg(
-        F.sum(weight).cast("long").alias("Rows"),
-        weighted(~keys_present(REPORT_KEYS)).alias("MissingKey"),
-        weighted(q.isNull()).alias("MissingQuantity"),
-        weighted(F.col("ConsumedQuantity") < 0).alias("NegativeQuantity"),
-        weighted(F.coalesce(variant, F.lit(False))).alias("ServiceVariant"),
-        weighted(F.coalesce(F.col("SubscriptionId").rlike(r"\p{Lu}"), F.lit(False))).alias("UpperCaseId"),
-        (F.sum(weight) - F.count(F.lit(1))).cast("long").alias("RepeatedRows"),
+    defects = {
+        "MissingKey": ~keys_present(REPORT_KEYS),
+        "MissingQuantity": q.isNull(),
+        "NegativeQuantity": F.col("ConsumedQuantity") < 0,
+        "ServiceVariant": variant,
+        "UpperCaseId": F.col("SubscriptionId").rlike(r"\p{Lu}"),
+    }
+    lines = usage.groupBy("SourceFile", "LineId").agg(
+        F.count(F.lit(1)).alias("Rows"), *[F.count_if(defect).alias(name) for name, defect in defects.items()]
+    )
+    return lines.groupBy("SourceFile").agg(
+        F.sum("Rows").alias("Rows"),
+        *[F.sum(name).alias(name) for name in defects],
+        (F.sum("Rows") - F.count(F.lit(1))).alias("RepeatedRows"),
     )
 
 

@@ -165,14 +165,32 @@ def reseller_assignment_history(resellers: DataFrame) -> DataFrame:
     ).drop("_run")
 
 
+def reseller_lookup_changes(resellers: DataFrame) -> DataFrame:
+    """Subscriptions whose chosen reseller differs from the one of their latest earlier export.
+
+    Months that lack the subscription are passed over. Names compare exactly.
+    """
+    chosen = _monthly_pairs(resellers).groupBy("Market", "SubscriptionKey", "ExportMonth").agg(
+        F.min("ResellerCompanyName").alias("ResellerCompanyName")
+    )
+    by_month = Window.partitionBy("Market", "SubscriptionKey").orderBy("ExportMonth")
+    earlier = chosen.select(
+        "*",
+        F.lag("ExportMonth").over(by_month).alias("PreviousMonth"),
+        F.lag("ResellerCompanyName").over(by_month).alias("PreviousReseller"),
+    )
+    return earlier.where(F.col("ResellerCompanyName") != F.col("PreviousReseller"))
+
+
 def reseller_lookup_raw(report: DataFrame, resellers: DataFrame) -> DataFrame:
     """Report rows joined to every first-member export row by the raw subscription id.
 
     No case folding or de-duplication: repeats and several resellers fan out,
-    null ids match each other, and unmatched rows keep a null reseller.
+    and unmatched rows keep a null reseller. Report ids are never null, so
+    export rows without one, a crowded key, stay out of the join.
     """
     left = report.drop("ResellerCompanyName")
-    right = first_member_rows(resellers)
+    right = first_member_rows(resellers).where(F.col("SubscriptionId").isNotNull())
     joined = left_lookup(
         left, right, on=["Market", "SubscriptionId"], columns=["ResellerCompanyName"], exact_keys=["Market"]
     )
@@ -253,6 +271,15 @@ SELECT Market, SubscriptionKey, any_value(ResellerCompanyName) AS ResellerCompan
 FROM r GROUP BY Market, SubscriptionKey, run
 """
 
+RESELLER_LOOKUP_CHANGES_SQL = f"""
+WITH c AS (SELECT Market, SubscriptionKey, ExportMonth, MIN(ResellerCompanyName) AS ResellerCompanyName
+           FROM ({_MONTHLY_PAIRS_SQL}) p GROUP BY ALL)
+SELECT * FROM (
+  SELECT *, LAG(ExportMonth) OVER w AS PreviousMonth, LAG(ResellerCompanyName) OVER w AS PreviousReseller
+  FROM c WINDOW w AS (PARTITION BY Market, SubscriptionKey ORDER BY ExportMonth))
+WHERE ResellerCompanyName <> PreviousReseller
+"""
+
 RESELLER_LOOKUP_RAW_SQL = f"""
 SELECT r.Market, CustomerCompanyName, r.SubscriptionId, ServiceType, ResourceName, Region,
        ConsumedQuantity, InstanceCount, x.ResellerCompanyName

@@ -31,9 +31,9 @@ from meterbook.plans import (
     segments,
 )
 from meterbook.schemas import REPORT_COLUMNS
-from meterbook.session import fresh_folder
+from meterbook.session import checkpoint_root, fresh_folder
 from meterbook.sinks.tables import publish_markets
-from meterbook.sinks.workbooks import export_workbooks
+from meterbook.sinks.workbooks import export_reconciliations, export_workbooks
 from meterbook.sources import landing, positional
 from meterbook.streaming import landing as stream_landing
 from meterbook.streaming import late as stream_late
@@ -551,6 +551,15 @@ def steady_instance_counts(spark: SparkSession, root: str) -> DataFrame:
     return monthly.steady_instance_counts(monthly_instance_report(spark, root))
 
 
+def landed_workbook_reconciliation(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Reconcile every landed delivery from its raw workbooks; also write the totals as workbooks."""
+    files = tables.file_arrivals(spark, root).unionByName(tables.read_table(spark, root, "later_arrivals"))
+    checkpoint_root(spark)
+    totals = billing.landed_reconciliation(files).checkpoint(eager=True)
+    export_reconciliations(totals, output_root or fresh_folder(spark, "reconciliations")).checkpoint(eager=True)
+    return totals
+
+
 def unread_landing_values(spark: SparkSession, root: str) -> DataFrame:
     """Cells of landed files that should hold a number but do not."""
     return landing.unread_values(_files(spark, root))

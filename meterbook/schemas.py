@@ -120,5 +120,6 @@ TABLE_SCHEMAS = {
     "usage_lines": USAGE_LINES,
     "reseller_lines": RESELLER_LINES,
     "file_arrivals": FILE_ARRIVALS,
+    "later_arrivals": FILE_ARRIVALS,
     "market_settings": MARKET_SETTINGS,
 }

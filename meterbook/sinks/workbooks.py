@@ -41,7 +41,13 @@ def workbook_path(root: str, market: str, index: int) -> str:
     return f"{root.rstrip('/')}/{market}_COMP_FILE/{market}_CompletedFile_{index:04d}.xlsx"
 
 
+def reconciliation_path(root: str, market: str, delivery: str, index: int) -> str:
+    return f"{root.rstrip('/')}/{market}_COMP_FILE/{delivery}/{market}_Reconciliation_{index:04d}.xlsx"
+
+
 def _writer(root: str, columns: list[str], sheet: str):
+    """Writes one chunk of rows; those with a ``Delivery`` go to that delivery's reconciliation."""
+
     def write(table: pa.Table) -> pa.Table:
         from meterbook.sinks.files import task_filesystem
         from meterbook.sources.xlsx import write_workbook
@@ -49,7 +55,10 @@ def _writer(root: str, columns: list[str], sheet: str):
         table = table.sort_by("_pos")
         market = table.column("Market")[0].as_py()
         index = int(table.column("FileIndex")[0].as_py())
-        final = workbook_path(root, market, index)
+        if "Delivery" in table.column_names:
+            final = reconciliation_path(root, market, table.column("Delivery")[0].as_py(), index)
+        else:
+            final = workbook_path(root, market, index)
         fs, final_path = task_filesystem(final)
         folder = final_path.rsplit("/", 1)[0]
         fs.create_dir(folder, recursive=True)
@@ -106,6 +115,24 @@ def export_workbooks(
     return chunks.groupBy("Market", "FileIndex").applyInArrow(_writer(root, columns, sheet), MANIFEST)
 
 
+def export_reconciliations(totals: DataFrame, root: str, max_rows: int = DATA_ROW_LIMIT) -> DataFrame:
+    """Write one reconciliation workbook per market and delivery, ordered by subscription; return the manifest.
+
+    Totals beyond a sheet's row limit continue in further workbooks.
+    """
+    ship_package(totals.sparkSession)
+    scope, columns = ["Market", "Delivery"], ["SubscriptionId", "PostTaxTotal", "ResellerCost"]
+    positioned = with_positions(totals, [F.col(c) for c in (*scope, "SubscriptionId")], scope=scope)
+    chunks = positioned.select(
+        *scope,
+        "SubscriptionId",
+        *[F.col(c).cast("double").alias(c) for c in columns[1:]],
+        "_pos",
+        (F.floor((F.col("_pos") - 1) / F.lit(max_rows)) + 1).cast("int").alias("FileIndex"),
+    )
+    return chunks.groupBy(*scope, "FileIndex").applyInArrow(_writer(root, columns, "Sheet1"), MANIFEST)
+
+
 def export_outline_workbooks(report: DataFrame, root: str, sheet: str = "Report", max_rows: int = DATA_ROW_LIMIT) -> DataFrame:
     """Write the report with repeated leading labels left blank, as an outline sheet shows them."""
     from meterbook.plans.outline import OUTLINE_LABELS, SCOPE, positioned_report

@@ -65,3 +65,25 @@ def test_export_refuses_existing_workbooks(spark, scratch):
     export_workbooks(report, scratch).collect()
     with pytest.raises(FileExistsError):
         export_workbooks(report, scratch)
+
+
+def test_landed_reconciliation_keeps_every_amount_and_writes_it(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from meterbook import jobs, tables
+    from meterbook.sources import landing
+    from meterbook.sources.xlsx import iter_sheet_rows
+
+    root = f"{data_root}/sf0.01"
+    got = jobs.landed_workbook_reconciliation(spark, root, scratch).collect()
+    assert len({(r.Market, r.Delivery, r.SubscriptionId) for r in got}) == len(got) > 0
+    files = tables.file_arrivals(spark, root).union(tables.read_table(spark, root, "later_arrivals"))
+    lines = landing.usage_workbook_scan(files).where("SubscriptionId IS NOT NULL")
+    want = {r.Delivery: r.total for r in lines.groupBy(F.regexp_extract("path", "_RAW_FILE/([^/]+)/", 1).alias("Delivery")).agg(F.sum("PostTaxTotal").alias("total")).collect()}
+    assert {d: sum(r.PostTaxTotal for r in got if r.Delivery == d) for d in want} == want
+    # CA delivered no usage in 2027-02, and every NL workbook of that month is damaged.
+    assert {r.Market for r in got if r.Delivery == "2027-02"} == {"US", "UK", "BR"}
+    with open(f"{scratch}/BR_COMP_FILE/2027-01/BR_Reconciliation_0001.xlsx", "rb") as file:
+        rows = [cells for _, cells in iter_sheet_rows(file.read())]
+    own = sorted((r.SubscriptionId, float(r.PostTaxTotal)) for r in got if (r.Market, r.Delivery) == ("BR", "2027-01"))
+    assert [(r[0], r[1]) for r in rows[1:]] == own

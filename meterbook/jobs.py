@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook import tables
+from meterbook.functions import file_name
 from meterbook.operators import components, loading, sketches
 from meterbook.operators import resellers as rs
 from meterbook.operators import usage as us
@@ -560,6 +561,14 @@ def landed_workbook_reconciliation(spark: SparkSession, root: str, output_root:
     return totals
 
 
+def finished_report_load(spark: SparkSession, root: str) -> DataFrame:
+    """The numbered text rows that a database table receives from finished report workbooks."""
+    files = landing.latest_versions(tables.read_table(spark, root, "finished_reports"))
+    reports_only = files.where(~file_name("path").startswith("~$"))
+    rows, _ = loading.finished_report_rows(positional.decode_sheet_positional(reports_only, list(REPORT_COLUMNS)))
+    return rows
+
+
 def unread_landing_values(spark: SparkSession, root: str) -> DataFrame:
     """Cells of landed files that should hold a number but do not."""
     return landing.unread_values(_files(spark, root))

@@ -121,5 +121,6 @@ TABLE_SCHEMAS = {
     "reseller_lines": RESELLER_LINES,
     "file_arrivals": FILE_ARRIVALS,
     "later_arrivals": FILE_ARRIVALS,
+    "finished_reports": FILE_ARRIVALS,
     "market_settings": MARKET_SETTINGS,
 }

@@ -87,3 +87,23 @@ def test_landed_reconciliation_keeps_every_amount_and_writes_it(spark, data_root
         rows = [cells for _, cells in iter_sheet_rows(file.read())]
     own = sorted((r.SubscriptionId, float(r.PostTaxTotal)) for r in got if (r.Market, r.Delivery) == ("BR", "2027-01"))
     assert [(r[0], r[1]) for r in rows[1:]] == own
+
+
+def test_finished_reports_load_in_order_without_damaged_workbooks(spark):
+    from meterbook.operators.loading import finished_report_rows
+    from meterbook.schemas import REPORT_COLUMNS
+    from meterbook.sources.positional import decode_sheet_positional
+    from tests.test_sources import _files, _inline, hand_workbook
+
+    # Made-up reports: one with a too long name, one that breaks off.
+    row = lambda n, name: f'<row r="{n}">{_inline(f"A{n}", name)}<c r="F{n}"><v>1170.0</v></c></row>'
+    book = lambda data: hand_workbook([("Notes", "worksheets/n.xml", row(5, "no")), ("Sheet1", "worksheets/s.xml", data)])
+    files = _files(spark, [
+        ("b.xlsx", book(row(1, "head") + row(2, "NA") + row(3, "x" * 256) + row(4, "last"))),
+        ("a.xlsx", book(row(1, "head") + row(2, "first"))),
+        ("c.xlsx", book(row(1, "head") + row(2, "lost") + "<row><broken")),
+    ])
+    rows, aside = finished_report_rows(decode_sheet_positional(files, list(REPORT_COLUMNS)))
+    assert [(r.id, r.path, r.CustomerCompanyName, r.SubscriptionId, r.ConsumedQuantity) for r in rows.orderBy("id").collect()] == [
+        (1, "a.xlsx", "first", "", "1170"), (2, "b.xlsx", "NA", "", "1170"), (3, "b.xlsx", "last", "", "1170")]
+    assert sorted((r.path, r.SheetRow) for r in aside.collect()) == [("b.xlsx", 3), ("c.xlsx", None)]

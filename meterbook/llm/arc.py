@@ -82,7 +82,7 @@ _HTTP_END = re.compile(rb"\r?\n\r?\n")
 _RECORD = [
     ("url", pa.string()), ("ip", pa.string()), ("date", pa.string()), ("number", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
     ("http", pa.binary()), ("payload", pa.binary()),
-]
+]
 _RECORD_SQL = "url string, ip string, date string, number long, payload_bytes long, payload_digest string, http binary, payload binary"
 
 

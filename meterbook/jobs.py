@@ -20,6 +20,7 @@ from meterbook.operators import usage as us
 from meterbook.plans import (
     billing,
     deliveries,
+    delivery_reports,
     first_market,
     forecasting,
     monthly,
@@ -34,8 +35,9 @@ from meterbook.plans import (
 from meterbook.schemas import REPORT_COLUMNS
 from meterbook.session import checkpoint_root, fresh_folder
 from meterbook.sinks.tables import publish_markets
-from meterbook.sinks.workbooks import export_reconciliations, export_workbooks
+from meterbook.sinks.workbooks import export_outline_workbooks, export_reconciliations, export_workbooks
 from meterbook.sources import landing, positional
+from meterbook.streaming import deliveries as stream_deliveries
 from meterbook.streaming import landing as stream_landing
 from meterbook.streaming import late as stream_late
 from meterbook.streaming import reports as stream_reports
@@ -405,6 +407,12 @@ def report_workbook_export(spark: SparkSession, root: str, output_root: str | No
     return manifest.select("Market", "FileIndex", "FirstRow", "RowCount")
 
 
+def outline_report_workbooks(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Export each market's usage totals as outline workbooks; return their merged cell ranges."""
+    out = output_root or fresh_folder(spark, "outline-workbooks")
+    return export_outline_workbooks(_report(spark, root), out).checkpoint(eager=True)
+
+
 def report_sheet_positional_scan(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Export the report workbooks, then read them back by cell position as text."""
     out = output_root or fresh_folder(spark, "report-workbooks")
@@ -552,9 +560,37 @@ def steady_instance_counts(spark: SparkSession, root: str) -> DataFrame:
     return monthly.steady_instance_counts(monthly_instance_report(spark, root))
 
 
+def _all_files(spark: SparkSession, root: str) -> DataFrame:
+    return _files(spark, root).unionByName(tables.read_table(spark, root, "later_arrivals"))
+
+
+def newest_delivery_reports(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Publish and return every market's report on its newest complete delivery of raw files."""
+    out = output_root or fresh_folder(spark, "newest-deliveries")
+    return delivery_reports.publish_newest_deliveries(_all_files(spark, root), out)
+
+
+def streaming_delivery_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Stream landed files into a report per complete delivery; return the deliveries with their totals."""
+    base = fresh_folder(spark, "delivery-reports")
+    first, later = (stream_table(spark, root, name, max_files_per_trigger=1) for name in ("file_arrivals", "later_arrivals"))
+    stream = first.unionByName(later)
+    _run_to_end(stream_deliveries.run_delivery_reports(stream, f"{base}/state", f"{base}/checkpoint", _AVAILABLE_NOW))
+    return stream_deliveries.read_deliveries(spark, f"{base}/state").select(
+        "Market",
+        "Delivery",
+        "CompletedAt",
+        "UsageFiles",
+        "ExportFiles",
+        "ReportRows",
+        "ConsumedQuantity",
+        "InstanceCount",
+    )
+
+
 def landed_workbook_reconciliation(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Reconcile every landed delivery from its raw workbooks; also write the totals as workbooks."""
-    files = tables.file_arrivals(spark, root).unionByName(tables.read_table(spark, root, "later_arrivals"))
+    files = _all_files(spark, root)
     checkpoint_root(spark)
     totals = billing.landed_reconciliation(files).checkpoint(eager=True)
     export_reconciliations(totals, output_root or fresh_folder(spark, "reconciliations")).checkpoint(eager=True)

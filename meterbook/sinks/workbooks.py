@@ -19,10 +19,10 @@ from pyspark.sql import types as T
 
 from meterbook.operators.ordered import with_positions
 from meterbook.plans.reports import INSTANCE_REPORT_ALL_MARKETS_SQL, report_order
-from meterbook.schemas import REPORT_COLUMNS
+from meterbook.schemas import REPORT_COLUMNS, REPORT_KEYS
 from meterbook.session import ship_package
-from meterbook.sinks.files import glob_exists
-from meterbook.sources.xlsx import SHEET_ROW_LIMIT
+from meterbook.sinks.files import glob_exists, task_filesystem
+from meterbook.sources.xlsx import SHEET_ROW_LIMIT, column_letters, write_workbook
 
 DATA_ROW_LIMIT = SHEET_ROW_LIMIT - 1
 
@@ -45,13 +45,22 @@ def reconciliation_path(root: str, market: str, delivery: str, index: int) -> st
     return f"{root.rstrip('/')}/{market}_COMP_FILE/{delivery}/{market}_Reconciliation_{index:04d}.xlsx"
 
 
+def _store_workbook(final: str, columns: list[str], rows, sheet: str, merged=()) -> int:
+    """Write a workbook under a temporary name, then move it to ``final``; return its data rows."""
+    fs, path = task_filesystem(final)
+    folder = path.rsplit("/", 1)[0]
+    fs.create_dir(folder, recursive=True)
+    tmp = f"{folder}/.{uuid.uuid4().hex}.tmp"
+    with fs.open_output_stream(tmp) as out:
+        count = write_workbook(out, columns, rows, sheet, merged)
+    fs.move(tmp, path)
+    return count
+
+
 def _writer(root: str, columns: list[str], sheet: str):
     """Writes one chunk of rows; those with a ``Delivery`` go to that delivery's reconciliation."""
 
     def write(table: pa.Table) -> pa.Table:
-        from meterbook.sinks.files import task_filesystem
-        from meterbook.sources.xlsx import write_workbook
-
         table = table.sort_by("_pos")
         market = table.column("Market")[0].as_py()
         index = int(table.column("FileIndex")[0].as_py())
@@ -59,15 +68,8 @@ def _writer(root: str, columns: list[str], sheet: str):
             final = reconciliation_path(root, market, table.column("Delivery")[0].as_py(), index)
         else:
             final = workbook_path(root, market, index)
-        fs, final_path = task_filesystem(final)
-        folder = final_path.rsplit("/", 1)[0]
-        fs.create_dir(folder, recursive=True)
-        tmp = f"{folder}/.{uuid.uuid4().hex}.tmp"
-        cols = [table.column(c).to_pylist() for c in columns]
-        rows = zip(*cols)
-        with fs.open_output_stream(tmp) as out:
-            n = write_workbook(out, columns, rows, sheet_name=sheet)
-        fs.move(tmp, final_path)
+        rows = zip(*[table.column(c).to_pylist() for c in columns])
+        n = _store_workbook(final, columns, rows, sheet)
         first = int(table.column("_pos")[0].as_py())
         return pa.table(
             {
@@ -87,32 +89,34 @@ def export_workbooks(
     root: str,
     sheet: str = "Sheet1",
     max_rows: int = DATA_ROW_LIMIT,
-    columns: list[str] | None = None,
-    positioned: DataFrame | None = None,
 ) -> DataFrame:
-    """Write each market's report as numbered workbooks; return the manifest.
+    """Write each market's report, in report order, as numbered workbooks; return the manifest.
+
+    The manifest is computed by the writing tasks, so evaluating it performs
+    the export.
+    """
+    chunks = _workbook_chunks(report, root, list(REPORT_COLUMNS), max_rows)
+    return chunks.groupBy("Market", "FileIndex").applyInArrow(_writer(root, list(REPORT_COLUMNS), sheet), MANIFEST)
+
+
+def _workbook_chunks(report: DataFrame, root: str, columns: list[str], max_rows: int) -> DataFrame:
+    """Report rows with their position in the market and the number of their workbook.
 
-    ``positioned`` may give rows that already carry their position ``_pos``
-    within the market (as outlined reports do); otherwise positions follow
-    report order. The manifest is computed by the writing tasks, so
-    evaluating it performs the export.
+    Refuses a market whose workbooks exist below ``root``.
     """
     spark = report.sparkSession
     ship_package(spark)
-    markets = [r[0] for r in report.select("Market").distinct().collect()]  # one row per market
+    positioned = with_positions(report, report_order(("Market",)), scope=("Market",))
+    markets = [r[0] for r in positioned.select("Market").distinct().collect()]  # one row per market
     existing = [m for m in markets if glob_exists(spark, f"{root.rstrip('/')}/{m}_COMP_FILE/{m}_CompletedFile_*.xlsx")]
     if existing:
         raise FileExistsError(f"workbooks already exported for: {', '.join(sorted(existing))}")
-    columns = list(columns or REPORT_COLUMNS)
-    if positioned is None:
-        positioned = with_positions(report, report_order(("Market",)), scope=("Market",))
-    chunks = positioned.select(
+    return positioned.select(
         "Market",
         *columns,
         "_pos",
         (F.floor((F.col("_pos") - 1) / F.lit(max_rows)) + 1).cast("int").alias("FileIndex"),
     )
-    return chunks.groupBy("Market", "FileIndex").applyInArrow(_writer(root, columns, sheet), MANIFEST)
 
 
 def export_reconciliations(totals: DataFrame, root: str, max_rows: int = DATA_ROW_LIMIT) -> DataFrame:
@@ -133,14 +137,66 @@ def export_reconciliations(totals: DataFrame, root: str, max_rows: int = DATA_RO
     return chunks.groupBy(*scope, "FileIndex").applyInArrow(_writer(root, columns, "Sheet1"), MANIFEST)
 
 
-def export_outline_workbooks(report: DataFrame, root: str, sheet: str = "Report", max_rows: int = DATA_ROW_LIMIT) -> DataFrame:
-    """Write the report with repeated leading labels left blank, as an outline sheet shows them."""
-    from meterbook.plans.outline import OUTLINE_LABELS, SCOPE, positioned_report
-    from meterbook.operators.ordered import suppress_repeated_labels
-    from meterbook.schemas import REPORT_KEYS
+MERGED_RANGES = "Market string, FileIndex int, ColumnName string, FirstSheetRow long, LastSheetRow long, Label string"
+
+
+def merged_runs(rows: list[tuple], depth: int) -> list[tuple[int, int, int]]:
+    """(column, first row, last row) of each run of two or more rows that agree up to that column.
+
+    Only the first ``depth`` columns are looked at; rows count from 0.
+    """
+    runs, start = [], [0] * depth
+    for i in range(1, len(rows) + 1):
+        agree = 0
+        while i < len(rows) and agree < depth and rows[i][agree] == rows[i - 1][agree]:
+            agree += 1
+        for column in range(agree, depth):
+            if i - start[column] > 1:
+                runs.append((column, start[column], i - 1))
+            start[column] = i
+    return runs
+
+
+def _outline_writer(root: str, columns: list[str], depth: int, sheet: str):
+    def write(table: pa.Table) -> pa.Table:
+        table = table.sort_by("_pos")
+        market, index = table.column("Market")[0].as_py(), table.column("FileIndex")[0].as_py()
+        rows = list(zip(*[table.column(c).to_pylist() for c in columns]))
+        runs = merged_runs(rows, depth)
+        labels = [rows[first][column] for column, first, _ in runs]
+        # A merged cell shows its first row's value; the cells under it stay empty.
+        cells = [list(column) for column in zip(*rows)]
+        for column, first, last in runs:
+            cells[column][first + 1 : last + 1] = [None] * (last - first)
+        merged = [f"{column_letters(c)}{first + 2}:{column_letters(c)}{last + 2}" for c, first, last in runs]
+        _store_workbook(workbook_path(root, market, index), columns, zip(*cells), sheet, merged)
+        return pa.table(
+            {
+                "Market": pa.array([market] * len(runs), pa.string()),
+                "FileIndex": pa.array([index] * len(runs), pa.int32()),
+                "ColumnName": pa.array([columns[column] for column, _, _ in runs], pa.string()),
+                "FirstSheetRow": pa.array([first + 2 for _, first, _ in runs], pa.int64()),
+                "LastSheetRow": pa.array([last + 2 for _, _, last in runs], pa.int64()),
+                "Label": pa.array(labels, pa.string()),
+            }
+        )
+
+    return write
+
+
+def export_outline_workbooks(
+    report: DataFrame, root: str, sheet: str = "Sheet1", max_rows: int = DATA_ROW_LIMIT
+) -> DataFrame:
+    """Write each market's usage totals with repeated leading labels as merged cells; return the merged ranges.
 
-    outlined = suppress_repeated_labels(positioned_report(report), REPORT_KEYS, OUTLINE_LABELS, SCOPE)
-    return export_workbooks(report, root, sheet=sheet, max_rows=max_rows, positioned=outlined)
+    Sheets hold the report's keys and ConsumedQuantity in report order. The
+    last key is never merged, and no range reaches into the next workbook.
+    Evaluating the result performs the export.
+    """
+    columns = [*REPORT_KEYS, "ConsumedQuantity"]
+    chunks = _workbook_chunks(report, root, columns, max_rows)
+    writer = _outline_writer(root, columns, len(REPORT_KEYS) - 1, sheet)
+    return chunks.groupBy("Market", "FileIndex").applyInArrow(writer, MERGED_RANGES)
 
 
 _REPORT_SQL_KEYS = "ConsumedQuantity DESC, CustomerCompanyName, SubscriptionId, ServiceType, ResourceName, Region"
@@ -161,3 +217,20 @@ SELECT Market, CAST(1 + (pos - 1) // {DATA_ROW_LIMIT} AS INT) AS FileIndex,
        {", ".join(f"COALESCE(CAST({c} AS VARCHAR), '') AS {c}" for c in REPORT_COLUMNS)}
 FROM r
 """
+
+_OUTLINE_LABELS = " UNION ALL ".join(
+    f"SELECT Market, FileIndex, SheetRow, '{c}' AS ColumnName, {c} AS Label, [{', '.join(REPORT_KEYS[: i + 1])}] AS Labels FROM r"
+    for i, c in enumerate(REPORT_KEYS[:-1])
+)
+
+OUTLINE_REPORT_WORKBOOKS_SQL = f"""
+WITH p AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY Market ORDER BY {_REPORT_SQL_KEYS}) - 1 AS pos
+           FROM ({INSTANCE_REPORT_ALL_MARKETS_SQL}) x),
+r AS (SELECT *, pos // {DATA_ROW_LIMIT} + 1 AS FileIndex, pos % {DATA_ROW_LIMIT} + 2 AS SheetRow FROM p),
+c AS ({_OUTLINE_LABELS}),
+g AS (SELECT *, SheetRow - ROW_NUMBER() OVER (
+        PARTITION BY Market, FileIndex, ColumnName, Labels ORDER BY SheetRow) AS run FROM c)
+SELECT Market, CAST(FileIndex AS INT) AS FileIndex, ColumnName, CAST(MIN(SheetRow) AS BIGINT) AS FirstSheetRow,
+       CAST(MAX(SheetRow) AS BIGINT) AS LastSheetRow, MIN(Label) AS Label
+FROM g GROUP BY Market, FileIndex, ColumnName, Labels, run HAVING COUNT(*) > 1
+"""

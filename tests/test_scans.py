@@ -2,6 +2,7 @@
 
 import io
 import os
+import re
 import zipfile
 
 import pytest
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from meterbook import tables
 from meterbook.operators.frames import project_columns, union_extracts
 from meterbook.plans import reports
-from meterbook.plans.outline import outline_report_labels
-from meterbook.sinks.workbooks import export_outline_workbooks
+from meterbook.schemas import REPORT_KEYS
+from meterbook.sinks.workbooks import export_outline_workbooks, merged_runs
 from meterbook.sources import files as scans
 from meterbook.sources import landing
+from meterbook.sources.xlsx import iter_sheet_rows
 from meterbook.tables import MissingColumnError
 
 
@@ -86,16 +88,32 @@ def test_union_and_projection(spark):
         project_columns(a, ["k", "absent"])
 
 
-def test_outline_workbooks_keep_blank_labels(spark, data_root, scratch):
+def test_outline_workbooks_merge_repeated_labels(spark, data_root, scratch):
     root = f"{data_root}/sf0.01"
     report = reports.report_rows(tables.usage_lines(spark, root), tables.reseller_lines(spark, root))
-    manifest = export_outline_workbooks(report, scratch, sheet="Report").collect()
-    assert sum(r.RowCount for r in manifest) == report.count()
-    files = landing.read_landing(spark, scratch).where(F.col("path").endswith(".xlsx"))
-    from meterbook.sources.positional import scan_sheet_positional
-    from meterbook.schemas import REPORT_COLUMNS
-
-    back = scan_sheet_positional(files, list(REPORT_COLUMNS), sheet="Report")
-    blanks = back.where(F.col("CustomerCompanyName") == "").count()
-    want = outline_report_labels(report).where(F.col("CustomerCompanyName").isNull()).count()
-    assert blanks == want > 0
+    ranges = export_outline_workbooks(report, scratch, sheet="Report", max_rows=50).collect()
+    files = landing.read_landing(spark, scratch).where(F.col("path").endswith(".xlsx")).collect()
+    restored, merged = [], 0
+    for f in files:
+        market, index = re.search(r"/([^/]+)_COMP_FILE/.*_(\d+)[.]xlsx$", f.path).groups()
+        rows = {n: [cells.get(c) for c in range(6)] for n, cells in iter_sheet_rows(bytes(f.content), "Report")}
+        assert 2 <= len(rows) <= 51
+        for r in ranges:
+            if (r.Market, r.FileIndex) == (market, int(index)):
+                column = REPORT_KEYS.index(r.ColumnName)
+                under = range(r.FirstSheetRow + 1, r.LastSheetRow + 1)
+                assert rows[r.FirstSheetRow][column] == r.Label and {rows[n][column] for n in under} == {None}
+                for n in under:
+                    rows[n][column] = r.Label
+        restored += [(market, *cells) for n, cells in rows.items() if n > 1]
+        with zipfile.ZipFile(io.BytesIO(f.content)) as z:
+            merged += z.read("xl/worksheets/sheet1.xml").count(b"<mergeCell ref=")
+    assert merged == len(ranges) > 0
+    want = report.select("Market", *REPORT_KEYS, "ConsumedQuantity").collect()
+    assert sorted(restored) == sorted(tuple(r) for r in want)
+
+
+def test_merged_runs_end_where_a_label_to_the_left_changes():
+    rows = [("a", "x"), ("a", "x"), ("a", "y"), ("b", "y"), ("b", "y")]
+    assert sorted(merged_runs(rows, 2)) == [(0, 0, 2), (0, 3, 4), (1, 0, 1), (1, 3, 4)]
+    assert merged_runs([], 2) == [] == merged_runs(rows[:1], 2)

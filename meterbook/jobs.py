@@ -17,6 +17,7 @@ from meterbook.functions import file_name
 from meterbook.operators import components, loading, sketches
 from meterbook.operators import resellers as rs
 from meterbook.operators import usage as us
+from meterbook.operators.frames import union_extracts
 from meterbook.plans import (
     billing,
     deliveries,
@@ -561,7 +562,7 @@ def steady_instance_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _all_files(spark: SparkSession, root: str) -> DataFrame:
-    return _files(spark, root).unionByName(tables.read_table(spark, root, "later_arrivals"))
+    return union_extracts(_files(spark, root), tables.read_table(spark, root, "later_arrivals"))
 
 
 def newest_delivery_reports(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:

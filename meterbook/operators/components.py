@@ -1,13 +1,11 @@
 """Connected components of the reseller/subscription graph, by label propagation.
 
-Resellers and subscription keys are nodes and each surviving pair is an
-edge. Every node starts labelled (resellers with their own name,
-subscriptions unlabelled); each round gives a subscription the smallest label
-among its resellers and a reseller the smallest label among its
-subscriptions. Both steps are hash aggregations over the edge list, so a
-reseller with very many subscriptions is combined per task before the
-shuffle. Rounds stop when no label changes; lineage is cut by a checkpoint
-every round, so a lost executor recomputes one round only.
+Resellers are linked when they share a subscription. Each subscription is
+first reduced to links from its smallest reseller name to its others; as a
+market has few resellers, the distinct links stay few however many
+subscriptions there are. Labels then spread over those links only: every
+round gives a reseller the smallest label among its neighbours, until none
+changes. Lineage is cut by a checkpoint every round.
 """
 
 from __future__ import annotations
@@ -18,57 +16,41 @@ from pyspark.sql import functions as F
 from meterbook.session import checkpoint_root
 
 
-def label_components(edges: DataFrame, scope: str = "Market") -> DataFrame:
+def label_components(links: DataFrame, scope: str = "Market") -> DataFrame:
     """Label each reseller with the smallest reseller name of its component.
 
-    ``edges`` has ``scope``, ``SubscriptionKey`` and ``ResellerCompanyName``.
-    Returns ``scope, ResellerCompanyName, Component`` and the subscription
-    labels as ``scope, SubscriptionKey, Component``.
+    ``links`` has ``scope``, ``First`` and ``ResellerCompanyName``, the names of
+    two linked resellers; a reseller without others is linked to itself.
     """
-    checkpoint_root(edges.sparkSession)
-    edges = edges.select(scope, "SubscriptionKey", "ResellerCompanyName").distinct().checkpoint(eager=True)
-    labels = edges.select(scope, "ResellerCompanyName").distinct().withColumn(
-        "Component", F.col("ResellerCompanyName")
-    )
+    turned = links.select(scope, F.col("ResellerCompanyName").alias("First"), F.col("First").alias("ResellerCompanyName"))
+    links = links.union(turned).distinct().checkpoint(eager=True)
+    labels = links.groupBy(scope, "ResellerCompanyName").agg(F.min("First").alias("Component"))
+    labels = labels.withColumn("Component", F.least("Component", "ResellerCompanyName")).checkpoint(eager=True)
     while True:
-        sub = (
-            edges.join(labels, on=[scope, "ResellerCompanyName"])
-            .groupBy(scope, "SubscriptionKey")
-            .agg(F.min("Component").alias("Component"))
+        known = labels.select(scope, F.col("ResellerCompanyName").alias("First"), "Component")
+        spread = links.join(known, [scope, "First"]).groupBy(scope, "ResellerCompanyName").agg(F.min("Component").alias("_new"))
+        spread = labels.join(spread, [scope, "ResellerCompanyName"]).select(
+            scope,
+            "ResellerCompanyName",
+            F.least("Component", "_new").alias("Component"),
+            (F.col("_new") < F.col("Component")).alias("_changed"),
         )
-        new = (
-            edges.join(sub, on=[scope, "SubscriptionKey"])
-            .groupBy(scope, "ResellerCompanyName")
-            .agg(F.min("Component").alias("Component"))
-        )
-        new = new.checkpoint(eager=True)
-        changed = (
-            new.join(labels.withColumnRenamed("Component", "_old"), on=[scope, "ResellerCompanyName"])
-            .where(F.col("Component") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            break
-    subs = (
-        edges.join(labels, on=[scope, "ResellerCompanyName"])
-        .groupBy(scope, "SubscriptionKey")
-        .agg(F.min("Component").alias("Component"))
-    )
-    return labels, subs
+        spread = spread.checkpoint(eager=True)
+        labels = spread.drop("_changed")
+        if spread.where("_changed").isEmpty():
+            return labels
 
 
 def reseller_subscription_components(pairs: DataFrame, scope: str = "Market") -> DataFrame:
     """Per reseller: its component's smallest name and the component's node counts."""
-    labels, subs = label_components(pairs, scope)
-    resellers_per = labels.groupBy(scope, "Component").agg(F.count(F.lit(1)).alias("ComponentResellers"))
-    subs_per = subs.groupBy(scope, "Component").agg(F.count(F.lit(1)).alias("ComponentSubscriptions"))
-    out = labels.join(resellers_per, on=[scope, "Component"]).join(subs_per, on=[scope, "Component"], how="left")
-    return out.select(
-        scope,
-        "ResellerCompanyName",
-        "Component",
-        "ComponentResellers",
-        F.coalesce("ComponentSubscriptions", F.lit(0).cast("long")).alias("ComponentSubscriptions"),
-    )
+    checkpoint_root(pairs.sparkSession)
+    subscriptions = pairs.groupBy(scope, "SubscriptionKey").agg(F.collect_set("ResellerCompanyName").alias("_names"))
+    # Subscriptions with the same resellers are alike: only their number matters from here.
+    alike = subscriptions.groupBy(scope, F.array_sort("_names").alias("_names")).agg(F.count(F.lit(1)).alias("_n"))
+    alike = alike.withColumn("First", F.col("_names")[0]).checkpoint(eager=True)
+    labels = label_components(alike.select(scope, "First", F.explode("_names").alias("ResellerCompanyName")), scope)
+    sizes = labels.groupBy(scope, "Component").agg(F.count(F.lit(1)).alias("ComponentResellers"))
+    first = labels.select(scope, F.col("ResellerCompanyName").alias("First"), "Component")
+    counts = alike.join(first, [scope, "First"]).groupBy(scope, "Component").agg(F.sum("_n").alias("ComponentSubscriptions"))
+    out = labels.join(sizes, [scope, "Component"]).join(counts, [scope, "Component"])
+    return out.select(scope, "ResellerCompanyName", "Component", "ComponentResellers", "ComponentSubscriptions")

@@ -1,4 +1,4 @@
-"""Generic frame operations: combining extracts, projections and report sorts."""
+"""Generic frame operations: combining extracts and projections."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.schemas import REPORT_KEYS
 from meterbook.tables import MissingColumnError
 
 
@@ -25,13 +24,3 @@ def project_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     if missing:
         raise MissingColumnError(f"missing column(s): {', '.join(missing)}")
     return df.select(*[F.col(f"`{c}`") for c in columns])
-
-
-def sort_by_usage(df: DataFrame, by: Sequence[str] = ("Market",), keys: Sequence[str] = REPORT_KEYS) -> DataFrame:
-    """Largest rounded quantity first within each scope; ties by the keys ascending."""
-    return df.orderBy(*[F.col(b).asc() for b in by], F.col("ConsumedQuantity").desc(), *[F.col(k).asc() for k in keys])
-
-
-def sort_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Grouped output ordered by its keys ascending."""
-    return df.orderBy(*[F.col(k).asc() for k in keys])

@@ -28,8 +28,9 @@ _EXACT = "decimal(38,12)"
 
 def _contributions(usage: DataFrame, service: str) -> DataFrame:
     needed = ["LineId", "SourceFile", "ArrivedAt", "Market", "ServiceName", *REPORT_KEYS, "UsageDate", "ConsumedQuantity"]
-    # Copies of a line within one file are identical: keep one per file.
-    versions = usage.select(*needed).dropDuplicates(["LineId", "SourceFile"])
+    # Copies of a line within one file are identical: keep one per file. All rows
+    # of a line are brought together once, for this step and the window below.
+    versions = usage.select(*needed).repartition("LineId").dropDuplicates(["LineId", "SourceFile"])
     qualifies = (
         (F.col("ServiceName") == F.lit(service)) & keys_present(REPORT_KEYS) & F.col("UsageDate").isNotNull()
     )

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions import utc_month
-from meterbook.operators.usage import latest_usage_lines
+from meterbook.operators.usage import latest_usage_lines, merge_latest_lines
 from meterbook.plans.monthly import monthly_instance_report
 from meterbook.schemas import REPORT_KEYS, USAGE_LINES
 from meterbook.sinks.files import path_exists
@@ -66,10 +66,10 @@ def merge_delivery(
     delivery = delivery.select(*_LINE_COLUMNS)
     if lines is not None:
         previous = lines.join(delivery.select("LineId").distinct(), "LineId", "left_semi").select(*_LINE_COLUMNS)
-        candidates = previous.unionByName(delivery)
+        current = merge_latest_lines(previous, delivery)
     else:
-        previous, candidates = None, delivery
-    current = latest_usage_lines(candidates).withColumn("UsageMonth", _state_month()).persist()
+        previous, current = None, latest_usage_lines(delivery)
+    current = current.withColumn("UsageMonth", _state_month()).persist()
     touched = current.select(*PARTS)
     if previous is not None:
         touched = touched.union(previous.select("Market", _state_month().alias("UsageMonth")))

@@ -1,10 +1,9 @@
 """Report for the first market, by priority, whose newest delivery is complete.
 
 A delivery is complete when its folder holds a readable usage workbook and a
-reseller archive whose first member is safe to read. The choice is made on a
-per-market summary (one row per market), the only thing brought to the
-driver; the report itself is computed from the decoded files by the usual
-report plan.
+reseller archive whose first member is safe to read. Markets are tried in
+priority order and the first complete one ends the search, so the files of
+markets after it are never decoded.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions import delivery_month, file_name, market_from_path
+from meterbook.plans.delivery_reports import delivery_inputs
 from meterbook.plans.reports import report_order, report_rows
 from meterbook.schemas import REPORT_COLUMNS
 from meterbook.session import checkpoint_root
@@ -29,41 +28,7 @@ class NoCompleteMarket(RuntimeError):
 class MarketChoice:
     chosen: str
     incomplete: dict[str, str] = field(default_factory=dict)
-
-
-def _newest_delivery(files: DataFrame) -> DataFrame:
-    tagged = files.withColumn("Market", market_from_path("path")).withColumn("Delivery", delivery_month("path"))
-    newest = tagged.groupBy("Market").agg(F.max("Delivery").alias("Delivery"))
-    return tagged.join(newest, on=["Market", "Delivery"], how="left_semi")
-
-
-def market_completeness(decoded_books: DataFrame, audits: DataFrame, settings: DataFrame) -> DataFrame:
-    """Per market of ``settings``: whether its newest delivery has both readable inputs."""
-    books = (
-        decoded_books.where(F.col("_reject").isNull())
-        .select("path")
-        .distinct()
-        .withColumn("Market", market_from_path("path"))
-        .where(file_name("path").startswith(F.concat(F.col("Market"), F.lit("_PartnerCenter"))))
-        .groupBy("Market")
-        .agg(F.count(F.lit(1)).alias("Workbooks"))
-    )
-    archives = (
-        audits.where(F.col("Status") == "ok")
-        .withColumn("Market", market_from_path("path"))
-        .where(file_name("path").startswith(F.concat(F.col("Market"), F.lit("_CMPFile"))))
-        .groupBy("Market")
-        .agg(F.count(F.lit(1)).alias("Archives"))
-    )
-    out = settings.select("Market", "Priority").join(books, "Market", "left").join(archives, "Market", "left")
-    zero = F.lit(0).cast("long")
-    out = out.select(
-        "Market",
-        "Priority",
-        F.coalesce("Workbooks", zero).alias("Workbooks"),
-        F.coalesce("Archives", zero).alias("Archives"),
-    )
-    return out.withColumn("Complete", (F.col("Workbooks") > 0) & (F.col("Archives") > 0))
+    """The markets that come before the chosen one, with what they lack."""
 
 
 def first_available_market_report(files: DataFrame, settings: DataFrame) -> tuple[DataFrame, MarketChoice]:
@@ -72,29 +37,22 @@ def first_available_market_report(files: DataFrame, settings: DataFrame) -> tupl
     Raises NoCompleteMarket when no market is complete.
     """
     checkpoint_root(files.sparkSession)
-    newest = _newest_delivery(landing.latest_versions(files))
-    names = file_name("path")
-    books_in = newest.where(F.col("path").endswith(".xlsx") & ~names.startswith("~$"))
-    decoded = landing.decode_workbooks(books_in.select("path", "content")).checkpoint(eager=True)
-    audits = landing.archive_member_audit(newest.select("path", "modificationTime", "length", "content"))
-    summary = market_completeness(decoded, audits, settings).orderBy("Priority", "Market").collect()
-    complete = [r for r in summary if r["Complete"]]
-    incomplete = {
-        r["Market"]: ("no readable usage workbook" if r["Workbooks"] == 0 else "no readable reseller archive")
-        for r in summary
-        if not r["Complete"]
-    }
-    if not complete:
-        raise NoCompleteMarket(f"no market has a complete newest delivery: {incomplete}")
-    chosen = complete[0]["Market"]
-    usage = (
-        decoded.where(F.col("_reject").isNull())
-        .withColumn("Market", market_from_path("path"))
-        .where((F.col("Market") == chosen) & file_name("path").startswith(f"{chosen}_PartnerCenter"))
-    )
-    archive_paths = newest.where(
-        (F.col("Market") == chosen) & names.startswith(f"{chosen}_CMPFile") & F.col("path").endswith(".zip")
-    )
-    resellers = landing.reseller_archive_unpack(archive_paths).withColumn("MemberIndex", F.lit(0))
-    rows = report_rows(usage, resellers, by=("Market",)).orderBy(*report_order(("Market",)))
-    return rows.select("Market", *REPORT_COLUMNS), MarketChoice(chosen, incomplete)
+    inputs = delivery_inputs(landing.latest_versions(files))
+    newest = dict(inputs.groupBy("Market").agg(F.max("Delivery")).collect())  # one row per market
+    incomplete = {}
+    for (market,) in settings.orderBy("Priority", "Market").select("Market").collect():
+        delivered = inputs.where((F.col("Market") == market) & (F.col("Delivery") == newest.get(market, "")))
+        archives = delivered.where((F.col("Kind") == "reseller") & F.col("path").endswith(".zip"))
+        if landing.archive_member_audit(archives, versions=False).where(F.col("Status") == "ok").isEmpty():
+            incomplete[market] = "no readable reseller archive"
+            continue
+        books = delivered.where(F.col("Kind") == "usage")
+        decoded = landing.decode_workbooks(books).checkpoint(eager=True)
+        if books.select("path").join(decoded.where(F.col("_reject").isNotNull()), "path", "left_anti").isEmpty():
+            incomplete[market] = "no readable usage workbook"
+            continue
+        usage = decoded.where(F.col("_reject").isNull()).withColumn("Market", F.lit(market))
+        resellers = landing.reseller_archive_unpack(archives, versions=False).withColumn("MemberIndex", F.lit(0))
+        rows = report_rows(usage, resellers, by=("Market",)).orderBy(*report_order(("Market",)))
+        return rows.select("Market", *REPORT_COLUMNS), MarketChoice(market, incomplete)
+    raise NoCompleteMarket(f"no market has a complete newest delivery: {incomplete}")

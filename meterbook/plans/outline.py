@@ -26,7 +26,8 @@ def positioned_report(report: DataFrame) -> DataFrame:
 
 
 def _ordered(df: DataFrame) -> DataFrame:
-    return df.orderBy("Market", "_pos").select("Market", *REPORT_COLUMNS)
+    # Ranges follow report order, market by market.
+    return df.orderBy("_range", "_index").select("Market", *REPORT_COLUMNS)
 
 
 def outline_report_labels(report: DataFrame) -> DataFrame:

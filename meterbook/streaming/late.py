@@ -42,7 +42,8 @@ def run_late_usage_watermark(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = filter_service(batch, service).where(F.col("UsageDate").isNotNull())
+        # Read once for the marks, the totals and the late lines.
+        rows = filter_service(batch, service).where(F.col("UsageDate").isNotNull()).persist()
         # One row per market and delivery in the batch: a bounded table.
         per_delivery = rows.groupBy("Market", "ArrivedAt").agg(F.max("UsageDate").alias("_max"))
         if marks.exists(spark):
@@ -75,6 +76,7 @@ def run_late_usage_watermark(
         late.write(late_rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
         batch_max = rows.groupBy("Market").agg(F.max("UsageDate").alias("MaxUsage"))
         marks.write(batch_max.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        rows.unpersist()
 
     writer = usage_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()

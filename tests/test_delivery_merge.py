@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from meterbook.operators.usage import latest_usage_lines
 from meterbook.plans.deliveries import report_upsert_by_delivery
 from meterbook.plans.delivery_merge import current_table, merge_deliveries, merge_delivery
 from tests.builders import reseller_rows, usage_rows
@@ -22,6 +23,8 @@ def _usage(spark):
         {"LineId": 1, "SourceFile": f2, "ArrivedAt": t2, "UsageDate": jan, "ConsumedQuantity": 1200.0},
         {"LineId": 3, "SourceFile": f2, "ArrivedAt": t2, "UsageDate": jan, "ConsumedQuantity": 5.0, "Region": "north"},
         {"LineId": 4, "SourceFile": f3, "ArrivedAt": t3, "UsageDate": feb, "ConsumedQuantity": 585.0},
+        # a line without a date has no month, yet belongs to the current lines
+        {"LineId": 6, "SourceFile": f3, "ArrivedAt": t3, "UsageDate": None, "ConsumedQuantity": 9.0},
         {"LineId": 5, "SourceFile": f3, "ArrivedAt": t3, "UsageDate": jan, "ConsumedQuantity": 0.25, "ResourceName": "D4"},
     ])
 
@@ -45,6 +48,8 @@ def test_incremental_merge_equals_batch_and_is_idempotent(spark, scratch):
     merge_delivery(spark, scratch, usage.where(F.col("SourceFile").endswith("a_correction.xlsx")), resellers, 99)
     after = sorted(tuple(r) for r in current_table(spark, scratch, "report").select(*cols).collect())
     assert before == after
+    lines = current_table(spark, scratch, "lines").select(*usage.columns)
+    assert sorted(map(str, lines.collect())) == sorted(map(str, latest_usage_lines(usage).collect()))
     # resuming skips what was merged
     again = merge_deliveries(spark, usage, resellers, scratch)
     assert sorted(tuple(r) for r in again.select(*cols).collect()) == before

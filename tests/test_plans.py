@@ -59,3 +59,23 @@ def test_folder_decoding_does_not_shuffle_file_bytes(spark, data_root, scratch):
         plan = _formatted(df)
         assert "MapInArrow" in plan
         assert "Exchange" not in plan
+
+
+def test_wide_rows_are_shuffled_once(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    # Copies of a line and its versions are found from the same shuffle by line.
+    upserts = _plan(jobs.report_upsert_by_delivery(spark, root))
+    assert upserts.count("hashpartitioning(LineId") == 1
+    # Rows brought together by range are already in report order.
+    legacy = _plan(jobs.instance_report_legacy(spark, root))
+    assert legacy.count("rangepartitioning(") == 1
+    assert "hashpartitioning(_range" not in legacy.split("BroadcastExchange")[0]
+
+
+def test_replaced_versions_are_left_out_without_shuffling_file_bytes(spark, data_root):
+    from meterbook import tables
+    from meterbook.sources import landing
+
+    plan = _plan(landing.latest_versions(tables.file_arrivals(spark, f"{data_root}/sf0.01")))
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan.split("InMemoryTableScan")[0]

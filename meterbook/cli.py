@@ -6,10 +6,15 @@ Commands
               published, ``--overwrite`` replaces them); ``--workbooks`` also
               exports spreadsheet workbooks
   legacy      publish the report as originally emitted (blank repeated resource names)
-  reconcile   publish billed totals and reseller costs per subscription, per market
+  outline     write usage totals as workbooks with repeated labels in merged cells
+  reconcile   publish billed totals and reseller costs per subscription, per market;
+              with ``--landing``, write them as workbooks per raw delivery
+  deliveries  publish each market's report on its newest complete raw delivery, with
+              the unreadable files and the newer deliveries passed over
   land        decode a landing folder's workbooks and archives into tables
               partitioned by Market, with the rejected files and reasons
-  load        load the report into a relational table through JDBC, all or nothing
+  load        load the report into a relational table through JDBC, all or nothing;
+              ``--reports`` loads finished report workbooks instead of building one
   first-available  publish the report of the first market, by priority, whose
               newest landed delivery holds both inputs (fails if none does)
   monthly     write the monthly report partitioned by Market and UsageMonth
@@ -19,6 +24,7 @@ Commands
   history     write each subscription's reseller ownership runs across monthly exports
   history-extend  fold one newer export month into an existing ownership history
   watch       copy newly arrived landing files to storage every minute
+  watch-deliveries  report on a delivery as soon as both its inputs have landed
   watch-report  keep the instance report current from workbooks landing in a folder
 """
 
@@ -32,14 +38,18 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from meterbook import tables
-from meterbook.operators.loading import loadable_rows, report_load_rows
+from meterbook.operators.loading import finished_report_rows, loadable_rows, report_load_rows
 from meterbook.plans import billing, outline, reports
+from meterbook.plans.delivery_reports import publish_newest_deliveries
+from meterbook.schemas import REPORT_COLUMNS
 from meterbook.session import RECOMMENDED_CONF
 from meterbook.sinks.database import load_report_table
 from meterbook.sinks.tables import publish_markets
-from meterbook.sinks.workbooks import export_workbooks
+from meterbook.sinks.workbooks import export_outline_workbooks, export_reconciliations, export_workbooks
 from meterbook.sources import landing
+from meterbook.sources.positional import decode_sheet_positional
 from meterbook.streaming import landing as stream_landing
+from meterbook.streaming.deliveries import run_delivery_reports
 from meterbook.streaming.sources import stream_file_arrivals
 
 
@@ -91,7 +101,26 @@ def cmd_legacy(spark, args) -> dict:
     return {"published": written}
 
 
+def cmd_outline(spark, args) -> dict:
+    usage, resellers = _inputs(spark, args)
+    ranges = export_outline_workbooks(reports.report_rows(usage, resellers), args.output)
+    return {"merged_ranges": ranges.count()}
+
+
+def cmd_deliveries(spark, args) -> dict:
+    files = landing.read_landing(spark, args.landing)
+    report = publish_newest_deliveries(files, args.output.rstrip("/"), overwrite=args.overwrite)
+    return {"published": dict(report.select("Market", "Delivery").distinct().collect())}
+
+
 def cmd_reconcile(spark, args) -> dict:
+    if args.landing:
+        files = landing.read_landing(spark, args.landing)
+        markets = _markets(args.markets)
+        if markets:
+            files = files.where(landing.market_from_path("path").isin(*markets))
+        written = export_reconciliations(billing.landed_reconciliation(files), args.output)
+        return {"workbooks": [r.path for r in written.collect()]}
     usage, _ = _inputs(spark, args)
     recon = billing.subscription_reconciliation(usage)
     return {"published": publish_markets(recon, args.output, overwrite=args.overwrite, skip_existing=args.resume)}
@@ -118,13 +147,22 @@ def cmd_land(spark, args) -> dict:
     return {"landed": args.output}
 
 
-def cmd_load(spark, args) -> dict:
-    usage, resellers = _inputs(spark, args)
-    report = reports.report_rows(usage, resellers)
+def rows_to_load(spark, args):
+    """(numbered text rows for the table, what is set aside)."""
+    if args.reports:
+        files = landing.read_landing(spark, args.reports)
+        books = files.where(F.col("path").endswith(".xlsx") & ~landing.file_name("path").startswith("~$"))
+        rows, rejected = finished_report_rows(decode_sheet_positional(books, list(REPORT_COLUMNS)))
+        return rows.drop("path"), rejected
+    report = reports.report_rows(*_inputs(spark, args))
     _, rejected = loadable_rows(report)
+    return report_load_rows(report), rejected
+
+
+def cmd_load(spark, args) -> dict:
+    rows, rejected = rows_to_load(spark, args)
     if args.rejects:
         rejected.write.mode("errorifexists").parquet(args.rejects)
-    rows = report_load_rows(report)
     props = json.loads(args.properties) if args.properties else {}
     count = load_report_table(rows, args.url, args.table, props, replace=args.replace)
     return {"loaded_rows": count, "loaded_columns": len(rows.columns), "set_aside_rows": rejected.count()}
@@ -199,6 +237,13 @@ def cmd_watch(spark, args) -> dict:
     return {}
 
 
+def cmd_watch_deliveries(spark, args) -> dict:
+    stream = stream_file_arrivals(spark, args.landing)
+    query = run_delivery_reports(stream, args.state, f"{args.state}/checkpoint", {"processingTime": args.every})
+    query.awaitTermination()
+    return {}
+
+
 def cmd_watch_report(spark, args) -> dict:
     from meterbook.streaming.reports import run_landing_report
 
@@ -214,14 +259,15 @@ def cmd_watch_report(spark, args) -> dict:
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="meterbook", description=__doc__, formatter_class=argparse.RawTextHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("report", "legacy", "reconcile", "load", "monthly", "merge", "validate"):
+    for name in ("report", "legacy", "outline", "reconcile", "load", "monthly", "merge", "validate"):
         p = sub.add_parser(name)
         inputs = p.add_mutually_exclusive_group(required=True)
         inputs.add_argument("--tables", help="folder of the landed tables")
-        if name in ("report", "legacy", "load"):
+        if name in ("report", "legacy", "outline", "reconcile", "load"):
             inputs.add_argument("--landing", help="folder of raw <M>_RAW_FILE deliveries instead of tables")
         p.add_argument("--markets", help="comma-separated markets (default: all)")
         if name == "load":
+            inputs.add_argument("--reports", help="folder of finished report workbooks to load as they are")
             p.add_argument("--url", required=True)
             p.add_argument("--table", required=True)
             p.add_argument("--properties", help="JSON object of connection properties")
@@ -240,6 +286,14 @@ def main(argv=None) -> int:
     p.add_argument("--tables", required=True, help="folder holding market_settings")
     p.add_argument("--output", required=True)
     p.add_argument("--overwrite", action="store_true")
+    p = sub.add_parser("deliveries")
+    p.add_argument("--landing", required=True)
+    p.add_argument("--output", required=True)
+    p.add_argument("--overwrite", action="store_true")
+    p = sub.add_parser("watch-deliveries")
+    p.add_argument("--landing", required=True)
+    p.add_argument("--state", required=True)
+    p.add_argument("--every", default="1 minute")
     p = sub.add_parser("land")
     p.add_argument("--landing", required=True)
     p.add_argument("--output", required=True)
@@ -266,7 +320,10 @@ def main(argv=None) -> int:
     handler = {
         "report": cmd_report,
         "legacy": cmd_legacy,
+        "outline": cmd_outline,
         "reconcile": cmd_reconcile,
+        "deliveries": cmd_deliveries,
+        "watch-deliveries": cmd_watch_deliveries,
         "land": cmd_land,
         "load": cmd_load,
         "first-available": cmd_first_available,

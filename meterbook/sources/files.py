@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterbook.functions import MISSING_TOKENS, null_if_token
+from meterbook.functions import MISSING_TOKENS, file_name, market_from_path, null_if_token
 from meterbook.schemas import RESELLER_CSV, WORKBOOK_USAGE
 from meterbook.sources import landing
 from meterbook.tables import bind_by_name
@@ -76,17 +76,19 @@ def scan_csv(
 def scan_markets(
     spark: SparkSession, root: str, markets: Sequence[str] | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """(usage workbook rows, reseller archive rows) of all market folders below ``root``.
+    """(usage workbook rows, reseller export rows) of all market folders below ``root``.
 
-    Each row carries its Market, read from the ``<M>_RAW_FILE`` folder.
+    Exports may be plain CSV files or archives. Each row carries its Market,
+    read from the ``<M>_RAW_FILE`` folder.
     """
     root = root.rstrip("/")
     folders = ",".join(markets) if markets else "*"
     glob = f"{root}/{{{folders}}}_RAW_FILE/*/*" if markets else f"{root}/*_RAW_FILE/*/*"
     files = list_files(spark, glob)
     usage = landing.usage_workbook_scan(files, versions=False)
-    resellers = landing.reseller_archive_unpack(files, versions=False)
-    return usage, resellers
+    kind = landing.file_kind(market_from_path("path"), file_name("path"), exports=(".zip", ".csv"))
+    exports = landing.decode_reseller_exports(files.where(kind == "reseller"))
+    return usage, landing.readable_exports(exports)
 
 
 def scan_first_available_market(spark: SparkSession, root: str, settings: DataFrame):

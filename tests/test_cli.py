@@ -1,16 +1,19 @@
 """Command-line entry points on the small tables."""
 
+import argparse
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterbook import tables
-from meterbook.cli import main
+from meterbook.cli import main, rows_to_load
 from meterbook.sinks.tables import ReportExists
 from meterbook.sources import landing
 from meterbook.tables import MissingColumnError, bind_by_name
 from meterbook.schemas import USAGE_LINES
+from tests.test_deliveries import FILES
 
 
 def test_missing_required_column_fails(spark, data_root):
@@ -73,3 +76,29 @@ def test_history_built_and_extended_by_month(spark, data_root, scratch):
     want = reseller_assignment_history(resellers)
     cols = want.columns
     assert got.select(*cols).exceptAll(want).count() == 0 and want.exceptAll(got.select(*cols)).count() == 0
+
+
+def test_raw_deliveries_are_reported_reconciled_and_loaded(spark, scratch, capsys):
+    raw = os.path.join(scratch, "raw")
+    # Later versions of a path replace earlier ones, as in a landing folder.
+    for path, _, _, content in FILES:
+        dest = os.path.join(raw, path.removeprefix("landing/"))
+        os.makedirs(os.path.dirname(dest), exist_ok=True)
+        with open(dest, "wb") as f:
+            f.write(content)
+    main(["deliveries", "--landing", raw, "--output", f"{scratch}/deliveries"])
+    assert json.loads(capsys.readouterr().out) == {"published": {"BR": "2026-12", "US": "2027-01"}}
+    assert spark.read.parquet(f"{scratch}/deliveries/passed_over_deliveries").count() == 2
+
+    main(["reconcile", "--landing", raw, "--output", f"{scratch}/reconciled", "--markets", "US"])
+    assert len(json.loads(capsys.readouterr().out)["workbooks"]) == 2
+
+    # Plain CSV exports name the reseller; the report's workbooks then load as they are.
+    main(["report", "--landing", raw, "--output", f"{scratch}/report", "--workbooks", f"{scratch}/books", "--markets", "US"])
+    rows, aside = rows_to_load(spark, argparse.Namespace(reports=f"{scratch}/books"))
+    assert [(r.id, r.CustomerCompanyName, r.ConsumedQuantity, r.ResellerCompanyName) for r in rows.collect()] == [(1, "Acme", "1272", "North")]
+    assert aside.count() == 0
+
+    capsys.readouterr()
+    main(["outline", "--landing", raw, "--output", f"{scratch}/outline"])
+    assert json.loads(capsys.readouterr().out) == {"merged_ranges": 0}

@@ -5,7 +5,8 @@ labelled text. A document is parsed greedily into the longest phrases that a
 language's sample contains; fewer phrases mean lower cross-entropy, and the
 language with the fewest, normalised by its sample's size, wins.
 
-Characters are letters in lower case; all else counts as one space. Texts are
+Characters are letters in lower case, of any script; all else counts as one
+space. A letter that a language's sample lacks is a phrase of its own. Texts are
 parsed in pieces of ``PIECE`` characters, so that many pieces take each step
 together; a phrase also ends where its piece ends.
 
@@ -18,7 +19,6 @@ gives an empty result; columns besides those named are ignored.
 from __future__ import annotations
 
 import functools
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,8 +29,7 @@ from pyspark.sql import functions as F
 from meterbook.llm import texts
 
 PIECE = 512
-SYMBOLS = 64
-UNKNOWN, SPACE, END = 0, 1, SYMBOLS - 1
+UNKNOWN, SPACE, END = 0, 1, -1
 
 
 @functools.cache
@@ -69,54 +68,96 @@ def suffix_automaton(sequence: list[int]) -> list[dict[int, int]]:
     return following
 
 
+def interleaved(rows: list[list[int]], width: int) -> np.ndarray:
+    """A place for each row of symbols below ``width``, so that no two rows share a ``place + symbol``.
+
+    Places differ from each other; rows without symbols share place 0.
+    """
+    by_length: dict[int, list[int]] = {}
+    for k, row in enumerate(rows):
+        by_length.setdefault(len(row), []).append(k)
+    size = 4 * sum(map(len, rows)) + 2
+    taken, used = np.zeros(size + width, bool), np.zeros(size, bool)
+    places = np.zeros(len(rows), np.int32)
+    draw = np.random.default_rng(7)
+    for length in sorted(by_length.keys() - {0}, reverse=True):
+        left = np.array(by_length[length])
+        symbols = np.array([rows[k] for k in left])
+        tries = 0
+        while len(left):
+            tries += 1
+            if tries % 32 == 0:
+                taken, used, size = np.pad(taken, (0, size)), np.pad(used, (0, size)), 2 * size
+            place = draw.integers(1, size, len(left))
+            cells = place[:, None] + symbols
+            free = np.flatnonzero(~used[place] & ~taken[cells].any(axis=1))
+            # Of rows drawn onto each other, only those that come first everywhere stay.
+            first = np.zeros((len(free), length), bool)
+            first.ravel()[np.unique(cells[free], return_index=True)[1]] = True
+            alone = np.zeros(len(free), bool)
+            alone[np.unique(place[free], return_index=True)[1]] = True
+            settled = free[alone & first.all(axis=1)]
+            places[left[settled]] = place[settled]
+            used[place[settled]] = True
+            taken[cells[settled]] = True
+            left, symbols = np.delete(left, settled), np.delete(symbols, settled, axis=0)
+    return places
+
+
 @dataclass
 class LanguageModel:
-    """Parsing tables of all languages in one array.
+    """Parsing tables of all languages in common arrays, with a symbol for every letter of the samples.
 
-    An entry at ``state * SYMBOLS + symbol`` is the next state times SYMBOLS,
-    plus 1 where a phrase ends. ``starts`` are the languages' start states.
+    The transition of a state for a symbol stands at ``state + symbol`` where
+    ``owner`` names the state, and leads to ``following``. Without one the
+    phrase ends, and the next begins at the language's row of ``roots``. A letter
+    that the language's sample lacks is a phrase of its own. State 0 has no
+    transitions.
     """
 
     languages: list[str]
     symbols: np.ndarray
-    table: np.ndarray
-    starts: np.ndarray
+    owner: np.ndarray
+    following: np.ndarray
+    roots: np.ndarray
     weights: np.ndarray
 
     @classmethod
     def fit(cls, samples: dict[str, list[str]]) -> LanguageModel:
         """``samples``: pieces of text by language."""
-        counts = Counter(c for pieces in samples.values() for text in pieces for c in text.lower() if c.isalpha())
-        symbols = np.full(0x110000, SPACE, np.uint8)
+        letters = sorted({c for pieces in samples.values() for text in pieces for c in text.lower() if c.isalpha()})
+        symbols = np.full(0x110000, SPACE, np.int32)
         symbols[_letters()] = UNKNOWN
-        for k, (c, _) in enumerate(counts.most_common(SYMBOLS - 3), 2):
-            for form in {c, c.upper()}:
-                if len(form) == 1:
-                    symbols[ord(form)] = k
-        tables, starts, weights = [], [], []
+        for k, c in enumerate(letters, 2):
+            symbols[ord(c)] = k
+            if len(c.upper()) == 1 and c.upper().lower() == c:
+                symbols[ord(c.upper())] = k
+        width = len(letters) + 2
+        moves: list[dict[int, int]] = []
+        starts, weights = [], []
         for language in sorted(samples):
             sequence: list[int] = []
             for text in samples[language]:
                 sequence += [*_symbols(text, symbols).tolist(), END]
-            start = sum(map(len, tables))
-            states = suffix_automaton(sequence)
-            root = np.zeros(SYMBOLS, np.int32)
-            for symbol, state in states[0].items():
-                root[symbol] = state
-            table = np.tile(root, (len(states), 1))
-            table = (table + start) * SYMBOLS + 1
-            table[0] -= 1
-            for state, moves in enumerate(states):
-                for symbol, to in moves.items():
-                    table[state, symbol] = (to + start) * SYMBOLS
-            # What no sample holds ends a phrase and leads back to the start.
-            table[:, [UNKNOWN, END]] = start * SYMBOLS + 1
-            table[0, [UNKNOWN, END]] = start * SYMBOLS
-            tables.append(table.astype(np.int32))
+            start = len(moves)
+            for state in suffix_automaton(sequence):
+                moves.append({symbol: to + start for symbol, to in state.items() if symbol != END})
             starts.append(start)
             weights.append(np.log2(len(sequence) + 1))
-        table = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
-        return cls(sorted(samples), symbols, table, np.array(starts, np.int32), np.array(weights))
+        first = [moves[start] for start in starts]
+        for start in starts:
+            moves[start] = {}
+        places = interleaved([list(m) for m in moves], width)
+        roots = np.zeros((len(starts), width), np.int32)
+        for row, m in zip(roots, first):
+            row[list(m)] = places[list(m.values())]
+        state = np.repeat(places, [len(m) for m in moves])
+        cells = state + np.array([symbol for m in moves for symbol in m], np.int32)
+        owner = np.full(int(places.max(initial=0)) + width, -1, np.int32)
+        following = np.zeros(len(owner), np.int32)
+        owner[cells] = state
+        following[cells] = places[np.array([to for m in moves for to in m.values()], np.int64)]
+        return cls(sorted(samples), symbols, owner, following, roots, np.array(weights))
 
     def phrases(self, sequence: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Phrases per text and language; text k is ``sequence[offsets[k]:offsets[k + 1]]``."""
@@ -125,23 +166,23 @@ class LanguageModel:
         within = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         start = offsets[owner] + within * PIECE
         sizes = np.minimum(offsets[owner + 1] - start, PIECE)
-        lanes = np.full((PIECE + 1, len(owner)), END, np.int32)
+        lanes = np.zeros((PIECE, len(owner)), np.int32)
         order = np.argsort(-sizes, kind="stable")
         start, sizes, owner = start[order], sizes[order], owner[order]
-        steps = np.arange(PIECE + 1)[:, None]
+        steps = np.arange(PIECE)[:, None]
         inside = steps < sizes
         lanes[inside] = sequence[(start + steps)[inside]]
-        alive = np.searchsorted(-sizes, -np.arange(PIECE + 1), side="right")
-        at = np.repeat(self.starts[:, None] * SYMBOLS, len(owner), axis=1).astype(np.int32)
+        alive = np.searchsorted(-sizes, -np.arange(1, PIECE + 1), side="right")
+        at = np.zeros((len(self.languages), len(owner)), np.int32)
         found = np.zeros(at.shape, np.int32)
-        for step in range(PIECE + 1):
-            n = alive[step]  # a piece takes part until the step after its last character
+        for step, n in enumerate(alive):
             if not n:
                 break
-            reached = self.table[at[:, :n] + lanes[step, :n]]
-            ended = reached & 1
-            found[:, :n] += ended
-            at[:, :n] = reached - ended
+            symbol, state = lanes[step, :n], at[:, :n]
+            cells = state + symbol
+            goes_on = self.owner[cells] == state
+            found[:, :n] += ~goes_on
+            at[:, :n] = np.where(goes_on, self.following[cells], self.roots[:, symbol])
         return np.stack([np.bincount(owner, weights=row, minlength=len(pieces)) for row in found], axis=1)
 
     def predict(self, part: texts.TextSlice) -> tuple[list[str], np.ndarray]:

@@ -32,6 +32,24 @@ def test_held_out_texts_get_their_language(spark):
     assert language_id.identify(asked, labelled.limit(0)).select("lang_pred").distinct().count() == 1
 
 
+def test_languages_of_many_scripts_are_told_apart(spark):
+    # Made-up words; some languages share their script with another one.
+    scripts = {
+        "ar": ("سل", "ام", "كت", "اب"),
+        "el": ("κα", "λη", "μέ", "ρα"),
+        "ja": tuple("かきくけこさしすせそ"),
+        "ru": ("при", "вет", "ска", "ж"),
+        "ya": ("ља", "њег", "ска", "о"),
+        "zh": tuple(map(chr, range(0x4E00, 0x4F00))),
+        "zi": tuple(map(chr, range(0x4EC0, 0x5000))),
+    } | LANGUAGES
+    rows = [(" ".join(prose(k, 40, s)), lang) for lang, s in scripts.items() for k in range(20)]
+    asked = documents(spark, [" ".join(prose(900, 30, s)).upper() for s in scripts.values()])
+    found = language_id.identify(asked, spark.createDataFrame(rows, "text string, lang string")).collect()
+    got = {lang: r.lang_pred for lang, r in zip(scripts, sorted(found))}
+    assert got == {lang: lang for lang in scripts}
+
+
 def test_rules_separate_held_out_quality(spark):
     draw = random.Random(4)
     good = [" ".join(prose(k, draw.randint(20, 200))) + "." for k in range(150)]

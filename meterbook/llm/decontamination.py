@@ -116,14 +116,14 @@ class FMIndex:
 class Phrases:
     """The distinct test phrases of a block of benchmark items."""
 
-    def __init__(self, item_ids: list[int], item_texts: list[str | None]):
+    def __init__(self, item_ids: list[int], item_texts: list[str | None], fewest_words: int = 1):
         found: dict[bytes, tuple[np.ndarray, set[int]]] = {}
         for part in texts.text_slices(pa.array(item_texts, pa.string())):
             starts, ends, first = texts.word_spans(part, texts.LETTERS_AND_DIGITS)
             hashes = texts.word_hashes(part, starts, ends)
             for item, a, b in zip(item_ids[part.first :], first, first[1:]):
                 n = min(PHRASE_WORDS, b - a)
-                for k in range(a, b - n + 1 if n else a):
+                for k in range(a, b - n + 1 if n >= fewest_words else a):
                     found.setdefault(hashes[k : k + n].tobytes(), (hashes[k : k + n], set()))[1].add(item)
         self.items = [np.array(sorted(items), np.int64) for _, items in found.values()]
         runs = [run for run, _ in found.values()]
@@ -219,8 +219,11 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> list[list[int]]:
 _FOUND = "doc_id long, text string, n_words long, spans array<array<long>>, items array<long>"
 
 
-def benchmark_spans(documents: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """doc_id, n_words, spans ([first word, word after the last]) and items (item_ids found) of each document."""
+def benchmark_spans(documents: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS, fewest_words: int = 1) -> DataFrame:
+    """doc_id, n_words, spans ([first word, word after the last]) and items (item_ids found) of each document.
+
+    Items with less than ``fewest_words`` words are not looked for.
+    """
     spark = documents.sparkSession
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
@@ -228,7 +231,7 @@ def benchmark_spans(documents: DataFrame, benchmark: DataFrame, block_chars: int
     found = documents.select(F.col("doc_id").cast("long"), "text", F.lit(0).cast("long").alias("n_words"), *nothing)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        phrases = spark.sparkContext.broadcast(Phrases([r["item_id"] for r in rows], [r["text"] for r in rows]))
+        phrases = spark.sparkContext.broadcast(Phrases([r["item_id"] for r in rows], [r["text"] for r in rows], fewest_words))
         found = found.mapInArrow(_searching(phrases, last=block == blocks - 1), _FOUND)
     return found.drop("text")
 
@@ -281,6 +284,13 @@ def contamination(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_documents(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """The documents that hold no benchmark passage, with their columns."""
-    found = benchmark_spans(documents, texts.read_table(spark, root, "benchmark"))
-    return documents.join(found.where(F.size("spans") > 0).select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    """The documents that hold no ten consecutive words of a benchmark item, with their columns.
+
+    A shorter item, such as an answer of one word, also stands in texts that
+    have nothing to do with the benchmark. It removes no document;
+    ``contamination`` reports where it occurs.
+    """
+    marked = documents.select(texts.row_mark().alias("doc_id"), "text")
+    found = benchmark_spans(marked, texts.read_table(spark, root, "benchmark"), fewest_words=PHRASE_WORDS)
+    leaks = found.where(F.size("spans") > 0).select(F.col("doc_id").alias("mark"))
+    return texts.with_marks(documents, leaks, "left_anti").select("document.*")

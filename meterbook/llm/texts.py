@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.session import fresh_folder, ship_package
@@ -157,6 +157,16 @@ def keep_table(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def row_mark() -> Column:
+    """Identity of a row by its doc_id, which can be null or repeated, and its text."""
+    return F.xxhash64("doc_id", "text")
+
+
+def with_marks(documents: DataFrame, marks: DataFrame, how: str) -> DataFrame:
+    """(mark, document): the rows with (``left_semi``) or without (``left_anti``) their mark in ``marks``."""
+    return documents.select(row_mark().alias("mark"), F.struct("*").alias("document")).join(marks, "mark", how)
+
+
 def streamed_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Runs of rows with an equal ``key`` from batches that are sorted by it."""
     held: list[pa.RecordBatch] = []

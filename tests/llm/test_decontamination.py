@@ -1,8 +1,9 @@
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from meterbook.llm.decontamination import FMIndex, benchmark_spans
+from meterbook.llm.decontamination import FMIndex, benchmark_spans, clean_documents
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
 
@@ -46,3 +47,15 @@ def test_empty_tables(spark):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_spans(documents(spark, []), nothing).count() == 0
     assert benchmark_spans(documents(spark, ["a b"]), nothing).first().spans == []
+
+
+def test_only_ten_words_in_a_row_remove_a_document(spark, scratch):
+    item = prose(1, 30)
+    items = [(1, " ".join(item)), (2, "common"), (3, " ".join(item[:9]))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = ["a common word", " ".join(["so", *item[:9], "so"]), " ".join(["so", *item[4:14], "so"]), None]
+    table = documents(spark, texts)
+    unnumbered = table.withColumn("doc_id", F.lit(None).cast("long"))
+    kept = clean_documents(spark, table.union(unnumbered), scratch)
+    assert kept.columns == table.columns
+    assert sorted((r.doc_id is None, r.text or "") for r in kept.collect()) == sorted((n, t or "") for n in (False, True) for t in (texts[0], texts[1], None))

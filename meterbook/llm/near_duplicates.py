@@ -235,6 +235,14 @@ def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """The documents that stand for their component, with their columns."""
-    kept = near_duplicates(documents).where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi")
+    """One document of each component, with its columns: the one with the smallest doc_id.
+
+    Of repeated rows one is kept. A row whose doc_id is null takes part like any
+    other and stands for its component only if no row there has a doc_id.
+    """
+    rows = documents.select("doc_id", texts.row_mark().alias("mark"))
+    parts = near_duplicates(documents.select(texts.row_mark().alias("doc_id"), "text"))
+    parts = parts.select(F.col("doc_id").alias("mark"), "component_id").distinct()
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "mark"))
+    kept = rows.join(parts, "mark").groupBy("component_id").agg(smallest.alias("first")).select("first.mark")
+    return texts.with_marks(documents, kept, "left_semi").dropDuplicates(["mark"]).select("document.*")

@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from meterbook.llm.near_duplicates import Sketch, near_duplicates
+from meterbook.llm.near_duplicates import Sketch, near_duplicates, one_of_each
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
 
@@ -43,6 +43,21 @@ def test_components_equal_a_comparison_of_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_one_row_stays_of_each_group(spark):
+    group, alone, unnumbered, repeated = (" ".join(prose(k, 60)) for k in range(4))
+    rows = [
+        (None, group), (7, group + " end"), (3, group), (3, group), (9, group),
+        (None, alone),
+        (None, unnumbered), (None, unnumbered), (None, unnumbered + " end"),
+        (5, repeated), (5, repeated), (5, "another text under the same number"),
+    ]
+    table = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, mark string")
+    kept = one_of_each(spark, table, "")
+    assert kept.columns == table.columns
+    got = sorted((r.doc_id or 0, r.text.removesuffix(" end")) for r in kept.collect())
+    assert got == sorted([(3, group), (0, alone), (0, unnumbered), (5, repeated), (5, rows[-1][1])])
+
+
 def test_no_documents(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 

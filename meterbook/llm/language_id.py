@@ -19,6 +19,7 @@ gives an empty result; columns besides those named are ignored.
 from __future__ import annotations
 
 import functools
+import random
 from dataclasses import dataclass
 
 import numpy as np
@@ -185,33 +186,66 @@ class LanguageModel:
             at[:, :n] = np.where(goes_on, self.following[cells], self.roots[:, symbol])
         return np.stack([np.bincount(owner, weights=row, minlength=len(pieces)) for row in found], axis=1)
 
-    def predict(self, part: texts.TextSlice) -> tuple[list[str], np.ndarray]:
-        """Language and score of each text of a slice."""
+    def parse(self, part: texts.TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Phrases per text and language, characters of each text, and whether it has a letter."""
         points = np.frombuffer(part.data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
         heads = np.concatenate([[0], np.cumsum((part.data & 0xC0) != 0x80)])[part.offsets]
-        seen = np.concatenate([[0], np.cumsum(_letters()[points])])[heads]
         sequence = self.symbols[points]
+        seen = np.concatenate([[0], np.cumsum(sequence != SPACE)])[heads]
         kept = np.ones(len(sequence), bool)
         kept[1:] = (sequence[1:] != SPACE) | (sequence[:-1] != SPACE)
         places = np.concatenate([[0], np.cumsum(kept)])[heads]
+        return self.phrases(sequence[kept], places), np.diff(places), np.diff(seen) > 0
+
+    def predict(self, part: texts.TextSlice) -> tuple[list[str], np.ndarray]:
+        """Language and score of each text of a slice."""
         if not self.languages:
             return ["und"] * len(part), np.zeros(len(part))
-        cost = self.phrases(sequence[kept], places) * self.weights
+        phrases, _, known = self.parse(part)
+        cost = phrases * self.weights
         best = np.argmin(cost, axis=1)
         lowest = cost[np.arange(len(cost)), best]
         cost[np.arange(len(cost)), best] = np.inf
         second = cost.min(axis=1)
-        known = np.diff(seen) > 0
         score = np.where(known & (second > 0), 1 - lowest / np.maximum(second, 1e-9), 0.0)
         return [self.languages[b] if k else "und" for b, k in zip(best, known)], score
 
+    def limits(self, samples: dict[str, list[str]]) -> np.ndarray:
+        """Phrases per character up to which a text counts as written in each language.
+
+        The limit lies halfway between the rate of ``samples``, texts that the
+        model has not seen, and the rate of the same texts with their characters
+        shuffled. A language without such texts has no limit.
+        """
+        limits = np.full(len(self.languages), np.inf)
+        draw = random.Random(0)
+        for k, language in enumerate(self.languages):
+            written = samples.get(language, [])
+            rates = []
+            for some in (written, ["".join(draw.sample(text, len(text))) for text in written]):
+                parsed = [self.parse(part) for part in texts.text_slices(pa.array(some, pa.string()))]
+                rates.append(sum(p[:, k].sum() for p, _, _ in parsed) / max(1, sum(n.sum() for _, n, _ in parsed)))
+            if written:
+                limits[k] = sum(rates) / 2
+        return limits
+
+    def recognised(self, part: texts.TextSlice, limits: np.ndarray) -> np.ndarray:
+        """Whether each text has a letter and keeps to the limit of its language.
+
+        Short texts vary more, so three standard deviations of a count are allowed on top.
+        """
+        phrases, size, known = self.parse(part)
+        best = np.argmin(phrases * self.weights, axis=1)
+        allowed = limits[best] * np.maximum(size, 1)
+        return known & (phrases[np.arange(len(best)), best] <= allowed + 3 * np.sqrt(allowed))
+
 
 def _symbols(text: str, symbols: np.ndarray) -> np.ndarray:
     found = symbols[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
     return found[np.concatenate([[True], (found[1:] != SPACE) | (found[:-1] != SPACE)])] if len(found) else found
 
 
-def labelled_sample(documents: DataFrame, pieces: int, piece_chars: int) -> dict[str, list[str]]:
+def labelled_sample(documents: DataFrame, pieces: int = 48, piece_chars: int = 500) -> dict[str, list[str]]:
     """At most ``pieces`` different texts of each language, ``piece_chars`` characters of each."""
     mark = F.xxhash64("text")
     known = documents.where("lang IS NOT NULL AND length(text) > 0")
@@ -254,6 +288,20 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """The documents with a recognised language, with their columns."""
-    unknown = identify(documents, documents.where(~held_out())).where("lang_pred = 'und'").select("doc_id")
-    return documents.join(unknown, "doc_id", "left_anti").select(documents.columns)
+    """The documents written in a language that the labelled ones teach, with their columns.
+
+    Texts without a letter go, and texts that take more phrases per character
+    than ``LanguageModel.limits`` allows: noise and languages without labelled
+    text. Without any labelled text to learn from, all documents stay.
+    """
+    model = LanguageModel.fit(labelled_sample(documents.where(~held_out())))
+    if not model.languages:
+        return documents
+    shared = spark.sparkContext.broadcast((model, model.limits(labelled_sample(documents.where(held_out())))))
+
+    def run(batches):
+        for batch in batches:
+            for part in texts.text_slices(batch.column("text")):
+                yield batch.slice(part.first, len(part)).filter(pa.array(shared.value[0].recognised(part, shared.value[1])))
+
+    return documents.mapInArrow(run, documents.schema)

@@ -50,6 +50,19 @@ def test_languages_of_many_scripts_are_told_apart(spark):
     assert got == {lang: lang for lang in scripts}
 
 
+def test_only_texts_in_a_learned_language_stay(spark):
+    parts = [documents(spark, [" ".join(prose(k, 60, s)) for k in range(60)], lang, 100 * n) for n, (lang, s) in enumerate(LANGUAGES.items())]
+    draw = random.Random(5)
+    # Made-up noise, and a made-up language without labelled text.
+    others = ["".join(draw.choices("abcdefghijklmnoprstu ", k=400)), " ".join(prose(8, 60, ("gil", "wex", "dra", "oph"))), "!!!", None]
+    clean = parts[0].union(parts[1])
+    table = clean.union(documents(spark, others, None, 1000))
+    kept = language_id.known_language(spark, table, "")
+    assert kept.columns == table.columns and sorted(kept.collect()) == sorted(clean.collect())
+    unlabelled = table.withColumn("lang", F.lit(None).cast("string"))
+    assert language_id.known_language(spark, unlabelled, "").count() == table.count()
+
+
 def test_rules_separate_held_out_quality(spark):
     draw = random.Random(4)
     good = [" ".join(prose(k, draw.randint(20, 200))) + "." for k in range(150)]

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from meterbook.llm import texts
 
 PIECE = 512
+PASSAGES = 5
 UNKNOWN, SPACE, END = 0, 1, -1
 
 
@@ -246,15 +247,23 @@ def _symbols(text: str, symbols: np.ndarray) -> np.ndarray:
 
 
 def labelled_sample(documents: DataFrame, pieces: int = 48, piece_chars: int = 500) -> dict[str, list[str]]:
-    """At most ``pieces`` different texts of each language, ``piece_chars`` characters of each."""
+    """Passages from at most ``pieces`` different texts of each language, ``piece_chars`` characters of each text.
+
+    A longer text gives a passage from a hashed position in each of its
+    ``PASSAGES`` equal stretches, so that a common opening does not stand for it.
+    """
     mark = F.xxhash64("text")
     known = documents.where("lang IS NOT NULL AND length(text) > 0")
     smallest = known.groupBy("lang", F.pmod(mark, F.lit(pieces))).agg(F.min(mark).alias("mark"))
     chosen = [r["mark"] for r in smallest.select("mark").collect()]
-    rows = known.where(mark.isin(chosen)).select("lang", mark.alias("mark"), F.substring("text", 1, piece_chars).alias("text"))
+    size, stretch = piece_chars // PASSAGES, F.floor(F.length("text") / PASSAGES).cast("int")
+    start = [k * stretch + F.pmod(F.xxhash64("text", F.lit(k)), stretch - size + 1).cast("int") + 1 for k in range(PASSAGES)]
+    passages = F.array(*[F.col("text").substr(at, F.lit(size)) for at in start])
+    taken = F.when(F.length("text") <= piece_chars, F.array("text")).otherwise(passages)
+    rows = known.where(mark.isin(chosen)).select("lang", mark.alias("mark"), taken.alias("passages"))
     out: dict[str, list[str]] = {}
     for r in sorted(rows.dropDuplicates(["lang", "mark"]).collect()):
-        out.setdefault(r["lang"], []).append(r["text"])
+        out.setdefault(r["lang"], []).extend(r["passages"])
     return out
 
 

@@ -50,6 +50,14 @@ def test_languages_of_many_scripts_are_told_apart(spark):
     assert got == {lang: lang for lang in scripts}
 
 
+def test_a_common_opening_does_not_stand_for_the_text(spark):
+    opening = " ".join(prose(77, 120, ("gil", "wex", "dra", "oph")))
+    rows = [(f"{opening} {' '.join(prose(k, 600, s))}", lang) for lang, s in LANGUAGES.items() for k in range(20)]
+    asked = documents(spark, [" ".join(prose(900, 30, s)) for s in LANGUAGES.values()])
+    found = language_id.identify(asked, spark.createDataFrame(rows, "text string, lang string")).collect()
+    assert [r.lang_pred for r in sorted(found)] == list(LANGUAGES) and all(r.score > 0.2 for r in found)
+
+
 def test_only_texts_in_a_learned_language_stay(spark):
     parts = [documents(spark, [" ".join(prose(k, 60, s)) for k in range(60)], lang, 100 * n) for n, (lang, s) in enumerate(LANGUAGES.items())]
     draw = random.Random(5)

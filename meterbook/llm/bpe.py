@@ -2,11 +2,11 @@
 
 Texts are cut where a rolling hash of the last bytes says so, hence at the same
 places in every copy of a passage, and each distinct chunk is encoded once per
-task. A cut may split a token. Around every cut the text is therefore encoded
-anew, in a window that grows on both sides to the next place where the tokens
-agree whatever stands beyond: a single space between two letters, where the
-tokenizer always starts a new piece. A chunk without such a place joins the
-window as a whole. The ids are those of the whole text.
+task. A cut may split a token. It is therefore replaced by the nearest places on
+both sides where the tokens agree whatever stands beyond: a single space between
+two ASCII letters, where the tokenizer always starts a new piece. Each part
+between such places is encoded once. A text without them, as in most other
+scripts, is encoded as a whole and not reused. The ids are those of the whole text.
 
 Chunks are shared inside a task. Sharing them between tasks would move every
 text through a shuffle, which costs more than encoding it.

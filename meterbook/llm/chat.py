@@ -184,12 +184,13 @@ def window_digests(windows: DataFrame) -> DataFrame:
     """
 
     def rows(batches) -> Iterator[tuple]:
-        own, counts, turns, loss = None, np.zeros(3, np.int64), hashlib.sha256(), hashlib.sha256()
+        nobody = object()  # differs from every conv_id, null included
+        own, counts, turns, loss = nobody, np.zeros(3, np.int64), hashlib.sha256(), hashlib.sha256()
         summary = lambda: (own, int(counts[0]), turns.hexdigest(), int(counts[1]), loss.hexdigest(), int(counts[2]))
         for batch in batches:
             for row in batch.to_pylist():
                 if row["conv_id"] != own:
-                    if own is not None:
+                    if own is not nobody:
                         yield summary()
                     own, counts, turns, loss = row["conv_id"], np.zeros(3, np.int64), hashlib.sha256(), hashlib.sha256()
                 for k, (role, text) in enumerate(read_turns(row["text"])):
@@ -201,7 +202,7 @@ def window_digests(windows: DataFrame) -> DataFrame:
                     counts[1] += len(learned)
                     loss.update(learned.encode())
                 counts[2] += len(row["text"])
-        if own is not None:
+        if own is not nobody:
             yield summary()
 
     ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "window")

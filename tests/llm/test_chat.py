@@ -35,5 +35,11 @@ def test_windows_keep_the_budget_the_system_turn_and_some_history(spark):
     assert all(1 <= r.n_repeated <= 3 for r in rows[1:]) and any(r.n_repeated == 3 for r in rows)
 
 
+def test_a_conversation_without_a_number_is_read_back(spark):
+    table = spark.createDataFrame(_talk(None, LONG) + _talk(1, ODD), SCHEMA)
+    found = chat.window_digests(chat.chat_windows(table, default_tokenizer())).collect()
+    assert {r.conv_id: r.n_turns for r in found} == {None: len(LONG), 1: len(ODD)}
+
+
 def test_no_conversations(spark):
     assert _windows(spark, []) == []

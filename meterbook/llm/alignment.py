@@ -21,7 +21,9 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,60 +43,100 @@ def default_pieces() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-class ByteTokens:
-    """Ids and bytes of a byte-level BPE file; the text gets a space in front."""
+def _cut(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    packed, stops = ids.tobytes(), (ends * 4).tolist()
+    return [packed[i:j] for i, j in zip([0, *stops], stops)]
 
-    def __init__(self, path: str):
-        self.path, own = path, codec(path)
-        self.encoding, self.bytes, self.lengths = own.encoding, own.token_bytes, own.lengths
+
+class TwoTokenizers:
+    """Token ids of a text by a byte-level BPE file, which gets a space in front, and by a SentencePiece model, which adds it.
+
+    Neither lets a token go on over a space after another character. Texts are
+    cut there, and each distinct word is encoded once until ``WORD_CHARS`` are held.
+    """
+
+    CUT = re.compile(r"(?<=\S) (?!\Z)")
+    WORD_CHARS = 1 << 21
+
+    def __init__(self, byte_bpe: str, pieces: str):
+        self.byte_bpe, own = byte_bpe, codec(byte_bpe)
+        self.encoding, self.a_lengths = own.encoding, own.lengths
+        with open(pieces, "rb") as file:
+            self.model = sentencepiece.SentencePieceProcessor(model_proto=file.read())
+        names = [self.model.id_to_piece(k) for k in range(self.model.vocab_size())]
+        if any(re.search("[^▁]▁", name) for name in names):
+            raise ValueError(f"{pieces} has pieces that span words")
+        self.written = [bytes([int(name[3:-1], 16)]) if self.model.is_byte(k) else name.replace("▁", " ").encode() for k, name in enumerate(names)]
+        self.b_lengths = np.array([len(t) for t in self.written])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.a_ids, self.b_ids, self.changed, self.room = {}, {}, set(), self.WORD_CHARS
 
     @functools.cached_property
     def plain(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer = Tokenizer.from_file(self.byte_bpe)
         tokenizer.encode_special_tokens = True
         return tokenizer
 
-    def encode(self, text: str) -> list[int]:
+    def _encode(self, text: str) -> np.ndarray:
         try:
-            return self.encoding.encode_ordinary(" " + text)
+            return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<i4")
         except ValueError:  # a run of white space beyond what its pattern matcher can hold
-            return self.plain.encode(" " + text, add_special_tokens=False).ids
-
-
-class PieceTokens:
-    """Ids and bytes of a SentencePiece model, which puts the space in front itself."""
-
-    def __init__(self, path: str):
-        with open(path, "rb") as file:
-            model = sentencepiece.SentencePieceProcessor(model_proto=file.read())
-        self.encode = model.encode
-        self.bytes = [
-            bytes([int(model.id_to_piece(k)[3:-1], 16)]) if model.is_byte(k) else model.id_to_piece(k).replace("▁", " ").encode()
-            for k in range(model.vocab_size())
+            return np.array(self.plain.encode(text, add_special_tokens=False).ids, "<i4")
+
+    def _learn(self, words: list[str]) -> None:
+        # White space at the end of a word could join the space of the next one.
+        words.sort(key=lambda w: w[-1].isspace())
+        apart = next((k for k, w in enumerate(words) if w[-1].isspace()), len(words))
+        raw = [b" " + w.encode() for w in words]
+        ids = self._encode("".join([" " + w for w in words[:apart]]))
+        reach = np.searchsorted(np.cumsum(self.a_lengths[ids]), np.cumsum([len(w) for w in raw[:apart]])) + 1
+        self.a_ids.update(zip(words, _cut(ids, reach)))
+        self.a_ids.update((w, self._encode(" " + w).tobytes()) for w in words[apart:])
+        pieces = self.model.encode(words, num_threads=1)
+        ids = np.fromiter(chain.from_iterable(pieces), "<i4")
+        self.b_ids.update(zip(words, _cut(ids, np.cumsum([len(p) for p in pieces]))))
+        if b"".join(map(self.written.__getitem__, ids.tolist())) != b"".join(raw):
+            self.changed.update(w for w, own, p in zip(words, raw, pieces) if b"".join(map(self.written.__getitem__, p)) != own)
+
+    def encode(self, documents: list[str]) -> list[tuple[bytes, bytes]]:
+        """Packed ids of both sides for each text; none where a side would not give the text back."""
+        cut = [self.CUT.split(text) if text else [] for text in documents]
+        new = list(set().union(*cut).difference(self.a_ids))
+        if new:
+            self._learn(new)
+        found = [
+            tuple(b"".join(map(side.__getitem__, words)) for side in (self.a_ids, self.b_ids)) if self.changed.isdisjoint(words) else (b"", b"")
+            for words in cut
         ]
-        self.lengths = np.array([len(t) for t in self.bytes])
+        self.room -= sum(map(len, new))
+        if self.room < 0:
+            self._forget()
+        return found
 
 
 @functools.cache
-def tokenizers(byte_bpe: str, pieces: str) -> tuple[ByteTokens, PieceTokens]:
+def tokenizers(byte_bpe: str, pieces: str) -> TwoTokenizers:
     """Both tokenizers, loaded once per process."""
-    return ByteTokens(byte_bpe), PieceTokens(pieces)
+    return TwoTokenizers(byte_bpe, pieces)
 
 
-def groups(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def groups(a_ends: np.ndarray, b_ends: np.ndarray, over: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Group number of every token of both sides, from the offsets where the tokens end.
 
-    The last offsets must be equal. Of two tokens that end together, the first side's ends the group.
+    The last offsets must be equal. ``over`` names the B token that holds each A
+    token's last byte. Of two tokens that end together, the A token ends the group.
     """
     n = len(a_ends)
-    own, over = np.arange(n), np.searchsorted(b_ends, a_ends)
+    own = np.arange(n)
     farthest = np.concatenate([np.where(b_ends[over] > a_ends, n + over, own), np.searchsorted(a_ends, b_ends)])
     while True:
         beyond = farthest[farthest]
         if np.array_equal(beyond, farthest):
             break
         farthest = beyond
-    numbers = np.searchsorted(np.flatnonzero(farthest[:n] == own), farthest)
+    numbers = (np.cumsum(farthest[:n] == own) - 1)[farthest]
     return numbers[:n], numbers[n:]
 
 
@@ -102,23 +144,16 @@ _SIDES = ["a_ids", "b_ids", "b_first", "b_last", "a_sizes", "b_sizes"]
 _ALIGNED = pa.schema([("doc_id", pa.int64()), *((c, pa.binary()) for c in _SIDES)])
 
 
-def _aligned_slice(part: texts.TextSlice, both: tuple[ByteTokens, PieceTokens]) -> dict[str, list[bytes]]:
-    raw, tokens, counts = part.data.tobytes(), ([], []), np.zeros((2, len(part)), np.int64)
-    for k in range(len(part)):
-        text = raw[part.offsets[k] : part.offsets[k + 1]]
-        if text:
-            ids = [side.encode(text.decode()) for side in both]
-            if all(b"".join(map(side.bytes.__getitem__, found)) == b" " + text for side, found in zip(both, ids)):
-                for side, found in enumerate(ids):
-                    tokens[side].extend(found)
-                    counts[side, k] = len(found)
-    a_ids, b_ids = (np.array(t, np.int32) for t in tokens)
-    a_ends, b_ends = (np.cumsum(side.lengths[ids]) for side, ids in zip(both, (a_ids, b_ids)))
-    a_group, b_group = groups(a_ends, b_ends)
-    a_cuts, b_cuts = (np.concatenate([[0], np.cumsum(c)]) for c in counts)
-    first = np.searchsorted(b_ends, np.concatenate([[0], a_ends[:-1]])[: len(a_ends)], side="right")
+def _aligned_slice(part: texts.TextSlice, both: TwoTokenizers) -> dict[str, list[bytes]]:
+    raw, cuts = part.data.tobytes(), part.offsets.tolist()
+    found = list(zip(*both.encode([raw[i:j].decode() for i, j in zip(cuts, cuts[1:])])))
+    a_ids, b_ids = (np.frombuffer(b"".join(side), "<i4") for side in found)
+    a_cuts, b_cuts = (np.cumsum([0, *map(len, side)]) // 4 for side in found)
+    a_ends, b_ends = np.cumsum(both.a_lengths[a_ids]), np.cumsum(both.b_lengths[b_ids])
     last = np.searchsorted(b_ends, a_ends)
-    before = np.repeat(b_cuts[:-1], counts[0])
+    first = np.concatenate([[0], (last + (b_ends[last] == a_ends))[:-1]])[: len(last)]
+    a_group, b_group = groups(a_ends, b_ends, last)
+    before = np.repeat(b_cuts[:-1], np.diff(a_cuts))
     total = a_group[-1] + 1 if len(a_group) else 0
     group_cuts = np.concatenate([a_group, [total]])[a_cuts]
     columns = [
@@ -201,11 +236,12 @@ def _packed(batch: pa.RecordBatch, pack: int) -> pa.RecordBatch:
     (a_ids, a_cuts), (b_ids, b_cuts), (first, _), (last, _), (a_sizes, group_cuts), (b_sizes, _) = (_column(batch, c) for c in _SIDES)
     width = last - first + 1
     reach = np.repeat(first + np.repeat(b_cuts[:-1], np.diff(a_cuts)) - _starts(width), width) + np.arange(width.sum())
-    pairs, links, times = np.unique((b_ids[reach].astype(np.int64) << 32) | np.repeat(a_ids, width), return_inverse=True, return_counts=True)
+    met = pa.array((b_ids[reach].astype(np.int64) << 32) | np.repeat(a_ids, width)).dictionary_encode()
+    pairs, links = met.dictionary, met.indices.to_numpy()
     link_cuts = np.concatenate([[0], np.cumsum(width)])[a_cuts]
     digests = [hashlib.sha256(text).hexdigest() if text else "" for text in written_groups(a_ids, b_ids, a_sizes, b_sizes, a_cuts + b_cuts)]
     figures = zip(("n_a", "n_b", "n_groups", "n_links"), map(np.diff, (a_cuts, b_cuts, group_cuts, link_cuts)))
-    row = {"pack": pack, "doc_ids": batch.column("doc_id"), "groups_sha256": digests, "links": links.astype("<i4").tobytes(), "pairs": pairs, "times": times, **dict(figures)}
+    row = {"pack": pack, "doc_ids": batch.column("doc_id"), "groups_sha256": digests, "links": links.astype("<i4").tobytes(), "pairs": pairs, "times": np.bincount(links), **dict(figures)}
     return texts.arrow_rows({name: [value] for name, value in row.items()}, _PACK)
 
 

@@ -80,9 +80,10 @@ def test_figures_equal_a_plain_comparison(spark):
 def test_chains_of_tokens_that_never_end_together_are_one_group():
     n = 1000  # one side ends at every even offset, the other at every odd one, both at the end
     a, b = np.arange(2, 2 * n + 1, 2), np.append(np.arange(1, 2 * n, 2), 2 * n)
-    left, right = alignment.groups(a, b)
+    found = lambda a, b: alignment.groups(a, b, np.searchsorted(b, a))
+    left, right = found(a, b)
     assert not left.any() and not right.any()
-    left, right = alignment.groups(np.append(a, [2 * n + 3, 2 * n + 5]), np.append(b, [2 * n + 3, 2 * n + 4, 2 * n + 5]))
+    left, right = found(np.append(a, [2 * n + 3, 2 * n + 5]), np.append(b, [2 * n + 3, 2 * n + 4, 2 * n + 5]))
     assert left.tolist() == [0] * n + [1, 2] and right.tolist() == [0] * (n + 1) + [1, 2, 2]
 
 

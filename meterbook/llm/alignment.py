@@ -36,7 +36,7 @@ from tokenizers import Tokenizer
 from meterbook.llm import texts
 from meterbook.llm.bpe import codec, default_tokenizer
 
-PACK_BYTES = 8 << 20
+PACK_BYTES = 4 << 20
 
 
 def default_pieces() -> str:
@@ -56,7 +56,7 @@ class TwoTokenizers:
     """
 
     CUT = re.compile(r"(?<=\S) (?!\Z)")
-    WORD_CHARS = 1 << 21
+    WORD_CHARS = 1 << 20
 
     def __init__(self, byte_bpe: str, pieces: str):
         self.byte_bpe, own = byte_bpe, codec(byte_bpe)

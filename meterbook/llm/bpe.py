@@ -36,6 +36,8 @@ from meterbook.llm import texts
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WINDOW = 16
 CHUNK_BYTES = 512
+_FACTOR = 0x9E3779B97F4A7C15
+_BYTES = np.random.default_rng(20_011).integers(1, 1 << 63, 256, dtype=np.uint64)
 _ASCII_LETTER = texts.byte_table([*range(65, 91), *range(97, 123)])
 
 
@@ -43,6 +45,17 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def cut_places(data: np.ndarray) -> np.ndarray:
+    """Offsets behind windows whose rolling hash is small: about one in ``CHUNK_BYTES``, by the window's bytes alone."""
+    if len(data) <= WINDOW:
+        return np.zeros(0, np.int64)
+    values = _BYTES[data]
+    total = np.zeros(len(data) - WINDOW, np.uint64)
+    for k in range(WINDOW):
+        total = total * np.uint64(_FACTOR) + values[k : k + len(total)]
+    return np.flatnonzero(texts.mix(total) < np.uint64((1 << 64) // CHUNK_BYTES)) + WINDOW
+
+
 def _byte_alphabet() -> dict[str, int]:
     """The characters by which a byte-level vocabulary writes the 256 bytes."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -71,10 +84,14 @@ class Codec:
             self.token_bytes[k] = token
         self.lengths = np.array([len(t) for t in self.token_bytes])
         self.numerals = [b"%d" % k for k in range(self.size)]
-        self.fallback = Tokenizer.from_file(path)
-        self.known: dict[int, np.ndarray] = {}
+        self.path = path
+        self.known: dict[bytes, np.ndarray] = {}
         self.cache_bytes = self.room = cache_bytes
 
+    @functools.cached_property
+    def fallback(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
     def _ids(self, chunk: bytes) -> np.ndarray:
         text = chunk.decode("utf-8", "replace")
         try:
@@ -88,51 +105,41 @@ class Codec:
         ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(c) for c in chunks])) + 1
         return [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
 
-    def _known_ids(self, keys: list[int], raw: bytes, starts: np.ndarray, ends: np.ndarray, free: np.ndarray) -> list[np.ndarray]:
-        """Ids of distinct chunks, each encoded when it is first met; ``free`` chunks start and end where tokens agree."""
+    def _known_ids(self, chunks: dict[bytes, bool]) -> dict[bytes, np.ndarray]:
+        """Ids of distinct chunks, each encoded when it is first met, if it starts and ends where tokens agree (True)."""
         if self.room < 0:
             self.known, self.room = {}, self.cache_bytes
-        out = [self.known.get(key) for key in keys]
-        new = [k for k, ids in enumerate(out) if ids is None]
-        together = [k for k in new if free[k]]
-        chunks = [raw[a:b] for a, b in zip(starts[together].tolist(), ends[together].tolist())]
-        for k, ids in zip(together, self._new_ids(chunks) if chunks else []):
-            out[k] = self.known[keys[k]] = ids.copy()
-            self.room -= ids.nbytes + 250  # with what Python keeps for an entry
-        for k in new:
-            if out[k] is None:
-                out[k] = self._ids(raw[starts[k] : ends[k]])
-        return out
+        new = [chunk for chunk, free in chunks.items() if free and chunk not in self.known]
+        for chunk, ids in zip(new, self._new_ids(new) if new else []):
+            self.known[chunk] = ids.copy()
+            self.room -= ids.nbytes + len(chunk) + 250  # with what Python keeps for an entry
+        return {chunk: self.known[chunk] if free else self._ids(chunk) for chunk, free in chunks.items()}
 
     def encode(self, part: texts.TextSlice) -> list[np.ndarray]:
         """Token ids of each text of a slice."""
         data, n = part.data, len(part.data)
         if not n:
             return [np.zeros(0, np.int32)] * len(part)
-        sums = texts.prefix_sums(data, lower=False)
-        cuts = np.zeros(0, np.int64)
-        if n > WINDOW:
-            at = np.arange(n - WINDOW)
-            cuts = at[texts.span_hashes(sums, at, at + WINDOW) < np.uint64((1 << 64) // CHUNK_BYTES)] + WINDOW
+        cuts = cut_places(data)
         letter = _ASCII_LETTER[data]
         agree = np.flatnonzero(letter[:-2] & (data[1:-1] == 32) & letter[2:]) + 1 if n > 2 else cuts
         after = np.searchsorted(agree, cuts)
         after = after[(after > 0) & (after < len(agree))]
         # Texts, and the windows around cuts, start and end a chunk.
         edges = texts.distinct(np.concatenate([agree[after - 1], agree[after], part.offsets]))
-        starts, ends = edges[:-1], edges[1:]
-        keys, first, which = np.unique(texts.span_hashes(sums, starts, ends), return_index=True, return_inverse=True)
         meets = np.zeros(n + 1, bool)
         meets[agree] = True
-        free = meets[starts[first]] & meets[ends[first]]
-        ids = self._known_ids(keys.tolist(), data.tobytes(), starts[first], ends[first], free)
-        counts = np.array([len(i) for i in ids])
-        begins = (np.cumsum(counts) - counts)[which]
-        counts = counts[which]
-        stops = np.cumsum(counts)
-        flat = np.concatenate(ids)[np.repeat(begins - stops + counts, counts) + np.arange(stops[-1])]
-        reach = np.concatenate([[0], stops])[np.searchsorted(edges, part.offsets)]
-        return [flat[a:b] for a, b in zip(reach, reach[1:])]
+        raw, places = data.tobytes(), edges.tolist()
+        chunks = [raw[a:b] for a, b in zip(places, places[1:])]
+        free = (meets[edges[:-1]] & meets[edges[1:]]).tolist()
+        # Equal chunks can differ in whether they may be joined; then they are encoded alone.
+        joined: dict[bytes, bool] = {}
+        for chunk, own in zip(chunks, free):
+            joined[chunk] = own and joined.get(chunk, True)
+        known = self._known_ids(joined)
+        ids = [known[chunk] for chunk in chunks]
+        reach = np.searchsorted(edges, part.offsets).tolist()
+        return [np.concatenate(ids[a:b]) if b > a else np.zeros(0, np.int32) for a, b in zip(reach, reach[1:])]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.token_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")

@@ -75,17 +75,17 @@ def measure(part: texts.TextSlice) -> np.ndarray:
 
 
 def statistics(documents: DataFrame) -> DataFrame:
-    """doc_id and one double column for each of STATISTICS."""
-    schema = pa.schema([("doc_id", pa.int64()), *((name, pa.float64()) for name in STATISTICS)])
+    """doc_id, the row's mark and one double column for each of STATISTICS."""
+    schema = pa.schema([("doc_id", pa.int64()), ("mark", pa.int64()), *((name, pa.float64()) for name in STATISTICS)])
 
     def run(batches):
         for batch in batches:
             for part in texts.text_slices(batch.column("text")):
                 found = dict(zip(STATISTICS, measure(part).T))
-                yield texts.arrow_rows(found | {"doc_id": batch.column("doc_id").slice(part.first, len(part))}, schema)
+                yield texts.arrow_rows(found | {c: batch.column(c).slice(part.first, len(part)) for c in ("doc_id", "mark")}, schema)
 
-    columns = ", ".join(["doc_id long", *(f"{name} double" for name in STATISTICS)])
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, columns)
+    columns = ", ".join(["doc_id long", "mark long", *(f"{name} double" for name in STATISTICS)])
+    return documents.select(F.col("doc_id").cast("long"), texts.row_mark().alias("mark"), "text").mapInArrow(run, columns)
 
 
 @dataclass(frozen=True)
@@ -144,16 +144,16 @@ def fit(labelled: DataFrame, trees: int = 12, depth: int = 3, penalty: float = 0
 
 
 def held_out() -> Column:
-    """The quarter of the documents whose labels training never sees."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    """The quarter of the documents whose labels training never sees; a row without a doc_id is not in it."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
 def scored(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, held_out and score of each document; ``labels``: doc_id and quality."""
+    """doc_id, mark, held_out and score of each document; ``labels``: doc_id and quality."""
     measured = texts.keep_table(statistics(documents), "text-statistics")
     known = labels.where("quality IS NOT NULL").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
     model = fit(measured.join(known, "doc_id"))
-    return measured.select("doc_id", held_out().alias("held_out"), model.score().alias("score"))
+    return measured.select("doc_id", "mark", held_out().alias("held_out"), model.score().alias("score"))
 
 
 GOOD = 0.7
@@ -162,10 +162,13 @@ GOOD = 0.7
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document of ``documents``, learned from ``labels``."""
     found = scored(texts.read_table(spark, root, "documents"), texts.read_table(spark, root, "labels"))
-    return found.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+    return found.drop("mark").withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 
 
 def good_documents(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """The documents that are not rejected for their quality, with their columns."""
-    rejected = scored(documents, texts.read_table(spark, root, "labels")).where(F.col("score") < GOOD).select("doc_id")
-    return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)
+    """The documents that are not rejected for their quality, with their columns.
+
+    Each row is judged by its own text, also where rows share a doc_id or have none.
+    """
+    rejected = scored(documents, texts.read_table(spark, root, "labels")).where(F.col("score") < GOOD).select("mark")
+    return texts.with_marks(documents, rejected, "left_anti").select("document.*")

@@ -154,8 +154,9 @@ class PageMaker:
         beside = [self.extra(f) for f in (self.sidebar, self.comments, self.share, self.advert) if draw.random() < 0.3]
         after = [self.extra(f) for f in (self.comments, self.sidebar, self.form, self.footer, self.notice) if draw.random() < 0.4]
         body = "".join([body, *beside])
-        for _ in range(draw.choice([0, 0, 0, 1, 1, 2, 2, 4, 12])):
-            body = self.tag(draw.choice(["div", "div", "div", "main"]), body, self.name(LAYOUT) if draw.random() < 0.7 else "")
+        named = draw.choice([0, 0.7, 1])
+        for _ in range(draw.choice([0, 0, 0, 1, 1, 2, 2, 6, 20]) if self.lines else 0):
+            body = self.tag(draw.choice(["div", "div", "div", "main"] if named else ["div"]), body, self.name(LAYOUT) if draw.random() < named else "")
         page = "".join([*before, body, *after])
         return f"<html><head><title>{self.words(1, 5)}</title></head><body>{page}</body></html>", "\n".join(self.lines)
 

@@ -78,19 +78,37 @@ def word_spans(part: TextSlice, inside: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts, ends, np.searchsorted(starts, part.offsets)
 
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_EXACT = np.random.default_rng(20_011).integers(1, 1 << 63, 256, dtype=np.uint64)
+# Texts are hashed as polynomials over their bytes, modulo a prime: modulo a power
+# of two, some different texts have equal values whatever the base.
+_PRIME = np.uint64((1 << 61) - 1)
+_BASE = 0x1B03_5C9E_D4A7_21F3 % int(_PRIME)
+_LOW_30, _LOW_31, _30, _31, _61 = (np.uint64(v) for v in ((1 << 30) - 1, (1 << 31) - 1, 30, 31, 61))
+_EXACT = np.arange(1, 257, dtype=np.uint64)
 _LOWERED = _EXACT[LOWER]
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+_powers = {_BASE: np.ones(1, np.uint64), pow(_BASE, -1, int(_PRIME)): np.ones(1, np.uint64)}
+_UP, _DOWN = _powers
 
 
-def _power(which: str, base: np.uint64, n: int) -> np.ndarray:
-    if len(_powers[which]) < n:
-        steps = np.full(max(n, SLICE_BYTES + 1), base)
-        steps[0] = 1
-        _powers[which] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[which][:n]
+def _reduced(values: np.ndarray) -> np.ndarray:
+    """Any 64-bit values modulo the prime."""
+    values = (values & _PRIME) + (values >> _61)
+    return np.where(values >= _PRIME, values - _PRIME, values)
+
+
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """a * b modulo the prime, of values below it."""
+    a_high, a_low, b_high, b_low = a >> _31, a & _LOW_31, b >> _31, b & _LOW_31
+    middle = a_high * b_low + a_low * b_high
+    return _reduced(a_high * b_high * np.uint64(2) + (middle >> _30) + ((middle & _LOW_30) << _31) + a_low * b_low)
+
+
+def _power(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of a base."""
+    known = _powers[base]
+    while len(known) < n:
+        known = np.concatenate([known, _product(known, np.uint64(pow(base, len(known), int(_PRIME))))])
+    _powers[base] = known
+    return known[:n]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -103,15 +121,22 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def prefix_sums(data: np.ndarray, lower: bool = True) -> np.ndarray:
-    """Prefix sums of a polynomial over the bytes, with A-Z lower-cased if ``lower``."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWERED if lower else _EXACT)[data] * _power("up", _BASE, len(data)), out=sums[1:])
+    """Prefix sums of a polynomial over the bytes, with A-Z lower-cased if ``lower``.
+
+    The low and high bits of the powers have a sum each, which holds exactly for spans below 32 MB.
+    """
+    sums, powers = np.zeros((2, len(data) + 1), np.uint64), _power(_UP, len(data))
+    values = (_LOWERED if lower else _EXACT)[data]
+    np.cumsum(values * (powers & _LOW_31), out=sums[0, 1:])
+    np.cumsum(values * (powers >> _31), out=sums[1, 1:])
     return sums
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of the bytes between ``starts`` and ``ends``, wherever they stand."""
-    return mix((sums[ends] - sums[starts]) * _power("down", _INVERSE, len(sums))[starts])
+    low, high = (_reduced(s[ends] - s[starts]) for s in sums)
+    total = _reduced(low + (high >> _30) + ((high & _LOW_30) << _31))
+    return mix(_product(total, _power(_DOWN, sums.shape[1])[starts]))
 
 
 def word_hashes(part: TextSlice, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -125,13 +150,16 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
 
 
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
 def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Hash of every run of ``length`` consecutive words."""
     if len(words) < length:
         return np.zeros(0, np.uint64)
     total = np.zeros(len(words) - length + 1, np.uint64)
     for k in range(length):
-        total = total * _BASE + words[k : len(words) - length + 1 + k]
+        total = total * _STEP + words[k : len(words) - length + 1 + k]
     return mix(total + np.uint64(length))
 
 

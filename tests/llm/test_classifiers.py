@@ -84,3 +84,18 @@ def test_rules_separate_held_out_quality(spark):
     odd = quality.scored(documents(spark, ODD_TEXTS), labels.limit(0)).collect()
     assert {r.score for r in odd} == {0.5} and len(odd) == len(ODD_TEXTS)
     assert quality.scored(documents(spark, []), labels).count() == 0
+
+
+def test_rows_are_rejected_by_their_own_text(spark, scratch):
+    """Rows that share a doc_id, or have none, do not share their fate."""
+    good = [" ".join(prose(k, 60)) + "." for k in range(160)]
+    bad = [" ".join(w + "$$$" for w in prose(k, 60)) for k in range(160)]
+    labels = spark.createDataFrame([(k, int(k < 160)) for k in range(320)], "doc_id long, quality int")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    more = spark.createDataFrame(
+        [(None, good[0], "x"), (None, bad[0], "x"), (7000, good[1], "x"), (7000, bad[1], "x"), (7001, good[2], "x"), (7001, good[2], "x")], "doc_id long, text string, source string"
+    )
+    table = documents(spark, good + bad).select("doc_id", "text", "source").union(more)
+    kept = quality.good_documents(spark, table, scratch)
+    assert kept.columns == table.columns
+    assert sorted((r.doc_id or -1, r.text) for r in kept.collect()) == sorted((r.doc_id or -1, r.text) for r in table.collect() if "$" not in r.text)

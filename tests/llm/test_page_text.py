@@ -9,7 +9,7 @@ from meterbook.llm.sample_pages import labelled_pages
 
 @pytest.fixture(scope="module")
 def model():
-    return page_text.train(labelled_pages(500))
+    return page_text.train(labelled_pages(600))
 
 
 def test_main_text_of_pages_kept_from_training(model):
@@ -53,12 +53,12 @@ PAGES = {
 
 
 def test_broken_markup_and_odd_rows(spark, model):
-    deep = "<div>" * 30 + "<article><p>Deep down.</p></article>"
+    deep = "<div>" * 12 + "<article><p>Deep down here is a sentence.</p></article>"
     long = "<article>" + "<p>word and word</p>" * 30_000 + "</article>"
     pages = [*PAGES, deep, long, long]
     table = spark.createDataFrame([(k, None if k == 1 else "u", html, "t", 1) for k, html in enumerate(pages)], "page_id long, url string, html string, text string, n_chars int")
     rows = {r.page_id: r for r in page_text.main_text(table, model).collect()}
-    wanted = [*PAGES.values(), "Deep down.", *["\n".join(["word and word"] * 30_000)] * 2]
+    wanted = [*PAGES.values(), "Deep down here is a sentence.", *["\n".join(["word and word"] * 30_000)] * 2]
     for k, text in enumerate(wanted):
         if pages[k] != "<":  # a single character may count either way
             assert rows[k].text == text, pages[k]

@@ -29,15 +29,6 @@ REPORT_TABLE_KEYS = ("Market", *REPORT_KEYS)
 LOOKUP_KEYS = ("Market", "SubscriptionKey")
 
 
-# Micro-batches between snapshots of a change-log table.
-COMPACT_EVERY = 100
-
-
-def _maybe_compact(log: ChangeLog, spark, batch_id: int, every: int) -> None:
-    if every and (batch_id + 1) % every == 0:
-        log.compact(spark, batch_id)
-
-
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = stream.writeStream.outputMode("update").foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "1 minute"}))
@@ -58,7 +49,6 @@ def run_usage_totals(
     target: str,
     checkpoint: str,
     trigger: dict | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the totals table at ``target`` current; returns the running query."""
     log = ChangeLog(target, TOTALS_KEYS)
@@ -68,7 +58,6 @@ def run_usage_totals(
             *TOTALS_KEYS, "Lines", F.coalesce(F.col("_q"), F.lit(0.0)).alias("ConsumedQuantity")
         )
         log.write(changed, batch_id)
-        _maybe_compact(log, batch.sparkSession, batch_id, compact_every)
 
     return _start(usage_totals(usage_stream), handle, checkpoint, trigger)
 
@@ -86,7 +75,6 @@ def run_instance_report(
     checkpoint: str,
     trigger: dict | None = None,
     units_per_instance: int = DEFAULT_UNITS_PER_INSTANCE,
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the all-markets instance report at ``target`` current.
 
@@ -102,7 +90,6 @@ def run_instance_report(
         ).withColumn("InstanceCount", instance_count("ConsumedQuantity", units_per_instance))
         changed = attach_reseller(rounded, lookup).select("Market", *REPORT_COLUMNS)
         log.write(changed, batch_id)
-        _maybe_compact(log, batch.sparkSession, batch_id, compact_every)
 
     return _start(report_totals(usage_stream), handle, checkpoint, trigger)
 
@@ -124,14 +111,12 @@ def run_reseller_lookup(
     target: str,
     checkpoint: str,
     trigger: dict | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the reseller lookup table at ``target`` current."""
     log = ChangeLog(target, LOOKUP_KEYS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write(batch, batch_id)
-        _maybe_compact(log, batch.sparkSession, batch_id, compact_every)
 
     return _start(reseller_lookup(reseller_stream), handle, checkpoint, trigger)
 

@@ -10,6 +10,8 @@ from meterbook.functions.missing import (
 from meterbook.functions.scalar import (
     instance_count,
     normalize_subscription_id,
+    quantity_parts,
+    quantity_total,
     round_quantity,
     utc_date,
     utc_month,
@@ -29,6 +31,8 @@ __all__ = [
     "null_if_token",
     "instance_count",
     "normalize_subscription_id",
+    "quantity_parts",
+    "quantity_total",
     "round_quantity",
     "utc_date",
     "utc_month",

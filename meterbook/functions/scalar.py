@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,3 +51,22 @@ def utc_month(ts: Column | str) -> Column:
 def utc_month_text(ts: Column | str) -> Column:
     """The timestamp's UTC month as 'YYYY-MM'."""
     return F.date_format(utc_date(ts), "yyyy-MM")
+
+
+def quantity_parts(value: Column) -> list[Column]:
+    """A quantity as exact decimals, by size, so that sums do not depend on the order of their rows.
+
+    All but one part are null. From 1e15 on, a double has no more than three
+    decimals; from 1e24 on, it stays a double.
+    """
+    size = F.abs(value)
+    return [
+        F.when(size < 1e15, value).cast("decimal(38,12)"),
+        F.when((size >= 1e15) & (size < 1e24), value).cast("decimal(38,3)"),
+        F.when(size >= 1e24, value),
+    ]
+
+
+def quantity_total(sums: Sequence[Column]) -> Column:
+    """The sums of the parts as one double; 0 when there was no quantity."""
+    return reduce(add, [F.coalesce(s.cast("double"), F.lit(0.0)) for s in sums])

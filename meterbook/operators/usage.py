@@ -19,6 +19,8 @@ from meterbook.functions import (
     delivery_month,
     is_present,
     null_if_token,
+    quantity_parts,
+    quantity_total,
     utc_month_text,
 )
 from meterbook.functions.sqltext import REPORT_KEYS_PRESENT, token_null
@@ -79,8 +81,8 @@ def drop_null_keys(
 
 
 def quantity_sum(c: str = "ConsumedQuantity") -> Column:
-    """Sum of the non-null, non-NaN values; 0 when there are none."""
-    return F.coalesce(F.sum(clean_double(F.col(c))), F.lit(0.0))
+    """Sum of the non-null, non-NaN values, in whatever order they come; 0 when there are none."""
+    return quantity_total([F.sum(part) for part in quantity_parts(clean_double(F.col(c)))])
 
 
 def money_sum(c: str) -> Column:

@@ -16,14 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.functions import clean_double, delivery_month, utc_month
+from meterbook.functions import clean_double, delivery_month, quantity_parts, quantity_total, round_quantity, utc_month
 from meterbook.functions.scalar import DEFAULT_UNITS_PER_INSTANCE
 from meterbook.operators.resellers import attach_reseller, first_reseller
 from meterbook.operators.usage import DEFAULT_SERVICE, keys_present
 from meterbook.schemas import REPORT_KEYS
 
 GROUP = ("Market", "UsageMonth", *REPORT_KEYS)
-_EXACT = "decimal(38,12)"
+_PARTS = ("_small", "_large", "_huge")
 
 
 def _contributions(usage: DataFrame, service: str) -> DataFrame:
@@ -40,7 +40,7 @@ def _contributions(usage: DataFrame, service: str) -> DataFrame:
         "SourceFile",
         F.coalesce(qualifies, F.lit(False)).alias("_ok"),
         F.struct(*[F.col(c) for c in ("Market",)], utc_month("UsageDate").alias("UsageMonth"), *REPORT_KEYS).alias("_g"),
-        F.coalesce(clean_double(F.col("ConsumedQuantity")).cast(_EXACT), F.lit(0).cast(_EXACT)).alias("_q"),
+        F.struct(*[part.alias(name) for part, name in zip(quantity_parts(clean_double(F.col("ConsumedQuantity"))), _PARTS)]).alias("_q"),
     )
     # Versions of one line: a handful of rows per window partition.
     w = Window.partitionBy("LineId").orderBy("ArrivedAt", "SourceFile")
@@ -50,12 +50,12 @@ def _contributions(usage: DataFrame, service: str) -> DataFrame:
     plus = F.when(F.col("_ok"), F.struct(F.col("_g").alias("_g"), F.col("_q").alias("_dq"), F.lit(1).alias("_dn")))
     minus = F.when(
         F.coalesce(F.col("_prev._ok"), F.lit(False)),
-        F.struct(F.col("_prev._g").alias("_g"), (-F.col("_prev._q")).alias("_dq"), F.lit(-1).alias("_dn")),
+        F.struct(F.col("_prev._g").alias("_g"), F.struct(*[(-F.col(f"_prev._q.{p}")).alias(p) for p in _PARTS]).alias("_dq"), F.lit(-1).alias("_dn")),
     )
     events = v.select("ArrivedAt", "SourceFile", F.explode(F.array(plus, minus)).alias("_e")).where(
         F.col("_e").isNotNull()
     )
-    return events.select("_e._g", "ArrivedAt", "SourceFile", "_e._dq", "_e._dn")
+    return events.select("_e._g", "ArrivedAt", "SourceFile", "_e._dq.*", "_e._dn")
 
 
 def report_upsert_by_delivery(
@@ -67,14 +67,14 @@ def report_upsert_by_delivery(
     """The monthly report after every delivery, with the arrival time of each row's last change."""
     events = _contributions(usage, service)
     per_delivery = events.groupBy("_g", "ArrivedAt", "SourceFile").agg(
-        F.sum("_dq").alias("_dq"), F.sum("_dn").alias("_dn")
+        *[F.sum(p).alias(p) for p in _PARTS], F.sum("_dn").alias("_dn")
     )
     w = Window.partitionBy("_g").orderBy("ArrivedAt", "SourceFile")
     running = w.rowsBetween(Window.unboundedPreceding, 0)
-    states = per_delivery.withColumn("_q", F.sum("_dq").over(running)).withColumn("_n", F.sum("_dn").over(running))
+    states = per_delivery.withColumn("_q", quantity_total([F.sum(p).over(running) for p in _PARTS])).withColumn("_n", F.sum("_dn").over(running))
     states = states.withColumn(
         "_value",
-        F.when(F.col("_n") > 0, F.bround(F.col("_q"), 0).cast("long")),
+        F.when(F.col("_n") > 0, round_quantity("_q")),
     ).withColumn("_exists", F.col("_n") > 0)
     prev = F.lag(F.struct("_exists", "_value")).over(w)
     states = states.withColumn("_prev", prev).withColumn(

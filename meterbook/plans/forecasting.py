@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions import clean_double, instance_count, is_present, round_quantity, utc_date, utc_month
+from meterbook.functions import instance_count, is_present, round_quantity, utc_date, utc_month
 from meterbook.functions.scalar import DEFAULT_UNITS_PER_INSTANCE
-from meterbook.operators.usage import DEFAULT_SERVICE, filter_service
+from meterbook.operators.usage import DEFAULT_SERVICE, filter_service, quantity_sum
 
 
 def _vm_rows(current_lines: DataFrame, service: str) -> DataFrame:
@@ -33,7 +33,7 @@ def monthly_usage_forecast(
     """
     monthly = _vm_rows(current_lines, service).groupBy(
         "Market", "SubscriptionId", utc_month("UsageDate").alias("UsageMonth")
-    ).agg(F.coalesce(F.sum(clean_double(F.col("ConsumedQuantity"))), F.lit(0.0)).alias("Quantity"))
+    ).agg(quantity_sum().alias("Quantity"))
     x = (F.year("UsageMonth") * 12 + F.month("UsageMonth")).cast("double")
     fit = monthly.withColumn("_x", x).groupBy("Market", "SubscriptionId").agg(
         F.count(F.lit(1)).alias("Months"),
@@ -77,7 +77,7 @@ def usage_anomaly_detection(
     """
     daily = _vm_rows(current_lines, service).groupBy(
         "Market", "SubscriptionId", utc_date("UsageDate").alias("UsageDay")
-    ).agg(F.coalesce(F.sum(clean_double(F.col("ConsumedQuantity"))), F.lit(0.0)).alias("Quantity"))
+    ).agg(quantity_sum().alias("Quantity"))
     own = daily.groupBy("Market", "SubscriptionId").agg(
         F.count(F.lit(1)).alias("Days"),
         F.avg("Quantity").alias("OwnMean"),

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterbook.functions import clean_double, utc_date
-from meterbook.operators.usage import DEFAULT_SERVICE, filter_service
+from meterbook.functions import utc_date
+from meterbook.operators.usage import DEFAULT_SERVICE, filter_service, quantity_sum
 from meterbook.streaming.changelog import ChangeLog
 
 
@@ -35,7 +35,7 @@ def run_late_usage_watermark(
     service: str = DEFAULT_SERVICE,
 ) -> StreamingQuery:
     """Keep day totals, late lines and the watermark under ``state_root``."""
-    marks = ChangeLog(f"{state_root}/marks", ["batch_id"])
+    marks = ChangeLog(f"{state_root}/marks", ["Market", "ArrivedAt"])
     days = ChangeLog(f"{state_root}/days", ["Market", "UsageDay", "batch_id"])
     late = ChangeLog(f"{state_root}/late", ["LineId", "SourceFile", "batch_id"])
     allowance = dt.timedelta(days=allowance_days)
@@ -44,20 +44,15 @@ def run_late_usage_watermark(
         spark = batch.sparkSession
         # Read once for the marks, the totals and the late lines.
         rows = filter_service(batch, service).where(F.col("UsageDate").isNotNull()).persist()
-        # One row per market and delivery in the batch: a bounded table.
-        per_delivery = rows.groupBy("Market", "ArrivedAt").agg(F.max("UsageDate").alias("_max"))
+        # One row per market and delivery: a small table, also over all batches.
+        in_batch = rows.groupBy("Market", "ArrivedAt").agg(F.max("UsageDate").alias("MaxUsage"))
+        known = in_batch
         if marks.exists(spark):
-            prev = (
-                marks.log(spark)
-                .where(F.col("batch") < batch_id)
-                .groupBy("Market")
-                .agg(F.max("MaxUsage").alias("_before"))
-            )
-            per_delivery = per_delivery.join(F.broadcast(prev), on="Market", how="left")
-        else:
-            per_delivery = per_delivery.withColumn("_before", F.lit(None).cast("timestamp"))
+            known = known.unionByName(marks.log(spark).where(F.col("batch") < batch_id).select(*in_batch.columns))
+        # Only earlier deliveries count: other parts of the same one may come in another batch.
         earlier = Window.partitionBy("Market").orderBy("ArrivedAt").rowsBetween(Window.unboundedPreceding, -1)
-        seen_max = F.greatest(F.max("_max").over(earlier), F.col("_before"))
+        per_delivery = known.groupBy("Market", "ArrivedAt").agg(F.max("MaxUsage").alias("_max"))
+        seen_max = F.max("_max").over(earlier)
         wm = per_delivery.withColumn("_watermark", seen_max - F.expr(f"INTERVAL {allowance.days} DAYS"))
         tagged = rows.join(
             F.broadcast(wm.select("Market", "ArrivedAt", "_watermark")), on=["Market", "ArrivedAt"], how="left"
@@ -67,15 +62,14 @@ def run_late_usage_watermark(
         )
         on_time = tagged.where(~F.col("_late")).groupBy("Market", "UsageDay").agg(
             F.count(F.lit(1)).alias("Lines"),
-            F.coalesce(F.sum(clean_double(F.col("ConsumedQuantity"))), F.lit(0.0)).alias("ConsumedQuantity"),
+            quantity_sum().alias("ConsumedQuantity"),
         )
         late_rows = tagged.where(F.col("_late")).select(
             "LineId", "SourceFile", "Market", "UsageDay", "UsageDate", "ArrivedAt", "ConsumedQuantity", "_watermark"
         )
         days.write(on_time.withColumn("batch_id", F.lit(batch_id)), batch_id)
         late.write(late_rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        batch_max = rows.groupBy("Market").agg(F.max("UsageDate").alias("MaxUsage"))
-        marks.write(batch_max.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        marks.write(in_batch, batch_id)
         rows.unpersist()
 
     writer = usage_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

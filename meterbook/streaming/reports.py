@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterbook.functions import clean_double, instance_count, is_present, round_quantity
+from meterbook.functions import instance_count, is_present, round_quantity
 from meterbook.functions.scalar import DEFAULT_UNITS_PER_INSTANCE
 from meterbook.functions.sqltext import present
 from meterbook.operators.resellers import FIRST_RESELLER_SQL, pair_rows, attach_reseller, first_reseller, has_numeric
 from meterbook.functions.missing import MISSING_TOKENS
-from meterbook.operators.usage import DEFAULT_SERVICE, drop_null_keys, filter_service
+from meterbook.operators.usage import DEFAULT_SERVICE, drop_null_keys, filter_service, quantity_sum
 from meterbook.plans.reports import INSTANCE_REPORT_ALL_MARKETS_SQL
 from meterbook.schemas import REPORT_COLUMNS, REPORT_KEYS
 from meterbook.streaming.changelog import ChangeLog
@@ -40,7 +40,7 @@ def usage_totals(usage_stream: DataFrame, service: str = DEFAULT_SERVICE) -> Dat
     rows = filter_service(usage_stream, service).where(is_present("SubscriptionId"))
     return rows.groupBy(*TOTALS_KEYS).agg(
         F.count(F.lit(1)).alias("Lines"),
-        F.sum(clean_double(F.col("ConsumedQuantity"))).alias("_q"),
+        quantity_sum().alias("_q"),
     )
 
 
@@ -55,7 +55,7 @@ def run_usage_totals(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(
-            *TOTALS_KEYS, "Lines", F.coalesce(F.col("_q"), F.lit(0.0)).alias("ConsumedQuantity")
+            *TOTALS_KEYS, "Lines", F.col("_q").alias("ConsumedQuantity")
         )
         log.write(changed, batch_id)
 
@@ -65,7 +65,7 @@ def run_usage_totals(
 def report_totals(usage_stream: DataFrame, service: str = DEFAULT_SERVICE) -> DataFrame:
     """Running unrounded quantity per market and report keys."""
     rows = drop_null_keys(filter_service(usage_stream, service))
-    return rows.groupBy(*REPORT_TABLE_KEYS).agg(F.sum(clean_double(F.col("ConsumedQuantity"))).alias("_q"))
+    return rows.groupBy(*REPORT_TABLE_KEYS).agg(quantity_sum().alias("_q"))
 
 
 def run_instance_report(
@@ -86,7 +86,7 @@ def run_instance_report(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rounded = batch.select(
-            *REPORT_TABLE_KEYS, round_quantity(F.coalesce(F.col("_q"), F.lit(0.0))).alias("ConsumedQuantity")
+            *REPORT_TABLE_KEYS, round_quantity(F.col("_q")).alias("ConsumedQuantity")
         ).withColumn("InstanceCount", instance_count("ConsumedQuantity", units_per_instance))
         changed = attach_reseller(rounded, lookup).select("Market", *REPORT_COLUMNS)
         log.write(changed, batch_id)

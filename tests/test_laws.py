@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from meterbook import tables
 from meterbook.operators.resellers import left_lookup
 from meterbook.plans import reports
+from meterbook.plans.deliveries import report_upsert_by_delivery
 from meterbook.plans.first_market import NoCompleteMarket, first_available_market_report
+from meterbook.plans.monthly import monthly_instance_report
 from meterbook.schemas import FILE_ARRIVALS, REPORT_COLUMNS, USAGE_LINES
 from meterbook.streaming import late as stream_late
+from tests.builders import reseller_rows, usage_rows
 
 
 def test_all_markets_equals_union_of_single_markets(spark, data_root):
@@ -99,3 +102,37 @@ def test_late_watermark_does_not_depend_on_batches(spark, data_root, scratch):
     whole = run(root, f"{scratch}/b")
     assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
     assert split.agg(F.sum("LateLines")).first()[0] > 0
+
+
+def test_one_delivery_cut_over_two_batches_gives_the_same_late_lines(spark, scratch):
+    day = lambda n: dt.datetime(2026, 1, n)
+    rows = [
+        {"LineId": 1, "ArrivedAt": day(5), "UsageDate": day(4)},
+        {"LineId": 2, "ArrivedAt": day(20), "UsageDate": day(19)},
+        {"LineId": 3, "ArrivedAt": day(20), "UsageDate": day(6)},  # late only if its own delivery counted
+        {"LineId": 4, "ArrivedAt": day(25), "UsageDate": day(6)},
+    ]
+
+    def totals(name, parts):
+        for k, part in enumerate(parts):
+            usage_rows(spark, part).coalesce(1).write.parquet(f"{scratch}/{name}/{k}")
+            stream = spark.readStream.schema(USAGE_LINES).option("recursiveFileLookup", "true").parquet(f"{scratch}/{name}")
+            stream_late.run_late_usage_watermark(stream, f"{scratch}/{name}-state", f"{scratch}/{name}-ckpt", 3, {"availableNow": True}).awaitTermination()
+        return sorted(stream_late.read_daily_totals(spark, f"{scratch}/{name}-state", 3).collect())
+
+    whole = totals("whole", [rows[:1], rows[1:3], rows[3:]])
+    assert totals("cut", [rows[:2], rows[2:3], rows[3:]]) == whole
+    assert [(r.UsageDay.day, r.Lines, r.LateLines) for r in whole] == [(4, 1, 0), (6, 1, 1), (19, 1, 0)]
+
+
+@pytest.mark.parametrize("quantities, total", [([0.1, 5.3, 0.1], 6), ([1e300, 2e17, 0.5, -1e300, -2e17, 1.0], 2)])
+def test_sums_do_not_depend_on_row_order(spark, quantities, total):
+    day = dt.datetime(2026, 1, 3)
+    resellers = reseller_rows(spark, [{"SubscriptionId": "S1"}])
+    found = set()
+    for order in (quantities, quantities[1:] + quantities[:1]):
+        usage = usage_rows(spark, [{"LineId": k, "ConsumedQuantity": q, "UsageDate": day} for k, q in enumerate(order)]).coalesce(1)
+        found.add(reports.report_rows(usage, resellers).first().ConsumedQuantity)
+        found.add(monthly_instance_report(usage, resellers).first().ConsumedQuantity)
+        found.add(report_upsert_by_delivery(usage, resellers).first().ConsumedQuantity)
+    assert found == {total}

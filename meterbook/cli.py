@@ -42,8 +42,8 @@ from meterbook.operators.loading import finished_report_rows, loadable_rows, rep
 from meterbook.plans import billing, outline, reports
 from meterbook.plans.delivery_reports import publish_newest_deliveries
 from meterbook.schemas import REPORT_COLUMNS
-from meterbook.session import RECOMMENDED_CONF
-from meterbook.sinks.database import load_report_table
+from meterbook.session import RECOMMENDED_CONF, working_folders
+from meterbook.sinks.database import Database, load_report_table
 from meterbook.sinks.tables import publish_markets
 from meterbook.sinks.workbooks import export_outline_workbooks, export_reconciliations, export_workbooks
 from meterbook.sources import landing
@@ -164,7 +164,7 @@ def cmd_load(spark, args) -> dict:
     if args.rejects:
         rejected.write.mode("errorifexists").parquet(args.rejects)
     props = json.loads(args.properties) if args.properties else {}
-    count = load_report_table(rows, args.url, args.table, props, replace=args.replace)
+    count = load_report_table(rows, Database(spark, args.url, props), args.table, replace=args.replace)
     return {"loaded_rows": count, "loaded_columns": len(rows.columns), "set_aside_rows": rejected.count()}
 
 
@@ -335,7 +335,8 @@ def main(argv=None) -> int:
         "watch": cmd_watch,
         "watch-report": cmd_watch_report,
     }[args.command]
-    print(json.dumps(handler(spark, args), default=str))
+    with working_folders(spark):
+        print(json.dumps(handler(spark, args), default=str))
     return 0
 
 

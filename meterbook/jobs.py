@@ -404,21 +404,21 @@ def report_workbook_export(spark: SparkSession, root: str, output_root: str | No
     """Export each market's report as workbooks; return the manifest."""
     out = output_root or fresh_folder(spark, "report-workbooks")
     report = reports.report_rows(_usage(spark, root), _resellers(spark, root))
-    manifest = export_workbooks(report, out).checkpoint(eager=True)
+    manifest = export_workbooks(report, out)
     return manifest.select("Market", "FileIndex", "FirstRow", "RowCount")
 
 
 def outline_report_workbooks(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Export each market's usage totals as outline workbooks; return their merged cell ranges."""
     out = output_root or fresh_folder(spark, "outline-workbooks")
-    return export_outline_workbooks(_report(spark, root), out).checkpoint(eager=True)
+    return export_outline_workbooks(_report(spark, root), out)
 
 
 def report_sheet_positional_scan(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Export the report workbooks, then read them back by cell position as text."""
     out = output_root or fresh_folder(spark, "report-workbooks")
     report = reports.report_rows(_usage(spark, root), _resellers(spark, root))
-    export_workbooks(report, out).checkpoint(eager=True)
+    export_workbooks(report, out)
     files = landing.read_landing(spark, out).where(F.col("path").endswith(".xlsx"))
     scanned = positional.scan_sheet_positional(files, list(REPORT_COLUMNS), sheet="Sheet1")
     market = F.regexp_extract("path", r"/([^/]+)_COMP_FILE/", 1)
@@ -594,7 +594,7 @@ def landed_workbook_reconciliation(spark: SparkSession, root: str, output_root:
     files = _all_files(spark, root)
     checkpoint_root(spark)
     totals = billing.landed_reconciliation(files).checkpoint(eager=True)
-    export_reconciliations(totals, output_root or fresh_folder(spark, "reconciliations")).checkpoint(eager=True)
+    export_reconciliations(totals, output_root or fresh_folder(spark, "reconciliations"))
     return totals
 
 
@@ -615,7 +615,7 @@ def workbook_load_summary(spark: SparkSession, root: str, output_root: str | Non
     """Export the report workbooks, read them back by position and count data rows and columns per file."""
     out = output_root or fresh_folder(spark, "report-workbooks")
     report = reports.report_rows(_usage(spark, root), _resellers(spark, root))
-    export_workbooks(report, out).checkpoint(eager=True)
+    export_workbooks(report, out)
     files = landing.read_landing(spark, out).where(F.col("path").endswith(".xlsx"))
     scanned = positional.scan_sheet_positional(files, list(REPORT_COLUMNS), sheet="Sheet1", skip_rows=0)
     summary = positional.load_summary(scanned)

@@ -8,6 +8,8 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -56,9 +58,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+_owned: list[list[str]] = []
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/meterbook/{purpose}/{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark)}/meterbook/{purpose}/{uuid.uuid4().hex}"
+    if _owned:
+        _owned[-1].append(folder)
+    return folder
+
+
+@contextmanager
+def working_folders(spark: SparkSession) -> Iterator[None]:
+    """Removes the intermediate tables that the jobs inside have made, once their results are written."""
+    from meterbook.sinks.files import delete_own
+
+    _owned.append([])
+    try:
+        yield
+    finally:
+        for folder in _owned.pop():
+            delete_own(spark, folder)
 
 
 def ship_package(spark: SparkSession) -> None:

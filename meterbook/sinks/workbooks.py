@@ -2,10 +2,11 @@
 
 Each market's rows are numbered in report order and cut into chunks at the
 sheet row limit; one task builds one workbook from one chunk (a chunk is
-bounded by the limit, so a task never holds more than one sheet of rows) and
-streams it to storage under a temporary name before moving it into place, so
-a retried task never leaves a partial workbook visible. Export is create-only:
-a market whose workbooks exist below the root is refused.
+bounded by the limit, so a task never holds more than one sheet of rows). All
+workbooks are written to a staging folder below the root first and moved to
+their places when the last one is done, so an export that stops in the middle
+shows nothing and does not stand in the way of its rerun. Export is create-only:
+a folder whose workbooks exist below the root is refused.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from pyspark.sql import types as T
 from meterbook.operators.ordered import with_positions
 from meterbook.plans.reports import INSTANCE_REPORT_ALL_MARKETS_SQL, report_order
 from meterbook.schemas import REPORT_COLUMNS, REPORT_KEYS
-from meterbook.session import ship_package
-from meterbook.sinks.files import glob_exists, task_filesystem
+from meterbook.session import checkpoint_root, ship_package
+from meterbook.sinks.files import delete_own, glob_exists, move_folders, task_filesystem
 from meterbook.sources.xlsx import SHEET_ROW_LIMIT, column_letters, write_workbook
 
 DATA_ROW_LIMIT = SHEET_ROW_LIMIT - 1
@@ -37,17 +38,21 @@ MANIFEST = T.StructType(
 )
 
 
+def export_folder(market: str, delivery: str | None = None) -> str:
+    return f"{market}_COMP_FILE" + (f"/{delivery}" if delivery else "")
+
+
 def workbook_path(root: str, market: str, index: int) -> str:
-    return f"{root.rstrip('/')}/{market}_COMP_FILE/{market}_CompletedFile_{index:04d}.xlsx"
+    return f"{root.rstrip('/')}/{export_folder(market)}/{market}_CompletedFile_{index:04d}.xlsx"
 
 
 def reconciliation_path(root: str, market: str, delivery: str, index: int) -> str:
-    return f"{root.rstrip('/')}/{market}_COMP_FILE/{delivery}/{market}_Reconciliation_{index:04d}.xlsx"
+    return f"{root.rstrip('/')}/{export_folder(market, delivery)}/{market}_Reconciliation_{index:04d}.xlsx"
 
 
-def _store_workbook(final: str, columns: list[str], rows, sheet: str, merged=()) -> int:
-    """Write a workbook under a temporary name, then move it to ``final``; return its data rows."""
-    fs, path = task_filesystem(final)
+def _store_workbook(path: str, columns: list[str], rows, sheet: str, merged=()) -> int:
+    """Write a workbook under a temporary name, then give it its own, as a task may run twice; return its data rows."""
+    fs, path = task_filesystem(path)
     folder = path.rsplit("/", 1)[0]
     fs.create_dir(folder, recursive=True)
     tmp = f"{folder}/.{uuid.uuid4().hex}.tmp"
@@ -57,19 +62,44 @@ def _store_workbook(final: str, columns: list[str], rows, sheet: str, merged=())
     return count
 
 
-def _writer(root: str, columns: list[str], sheet: str):
-    """Writes one chunk of rows; those with a ``Delivery`` go to that delivery's reconciliation."""
+def _export(chunks: DataFrame, keys: list[str], root: str, writer, schema) -> DataFrame:
+    """Write a workbook from each group of rows and show all of them at once; return what the writers tell.
+
+    ``writer(root)`` gives the function that writes one group. ``keys`` are
+    Market, or Market and Delivery, which name the folders.
+    """
+    spark, root = chunks.sparkSession, root.rstrip("/")
+    checkpoint_root(spark)
+    # One row per folder: markets times deliveries at most.
+    folders = [export_folder(*row) for row in chunks.select(*keys).distinct().collect()]
+    taken = [folder for folder in folders if glob_exists(spark, f"{root}/{folder}/*.xlsx")]
+    if taken:
+        raise FileExistsError(f"workbooks already exported to: {', '.join(sorted(taken))}")
+    staging = f"{root}/_staging-{uuid.uuid4().hex}"
+    try:
+        told = chunks.groupBy(*keys, "FileIndex").applyInArrow(writer(staging), schema).checkpoint(eager=True)
+        move_folders(spark, [(f"{staging}/{folder}", f"{root}/{folder}") for folder in folders])
+    finally:
+        delete_own(spark, staging)
+    return told
+
+
+def _writer(root: str, final_root: str, columns: list[str], sheet: str):
+    """Writes one chunk of rows below ``root``; those with a ``Delivery`` go to that delivery's reconciliation.
+
+    The manifest names the place below ``final_root``.
+    """
 
     def write(table: pa.Table) -> pa.Table:
         table = table.sort_by("_pos")
         market = table.column("Market")[0].as_py()
         index = int(table.column("FileIndex")[0].as_py())
         if "Delivery" in table.column_names:
-            final = reconciliation_path(root, market, table.column("Delivery")[0].as_py(), index)
+            own, final = (reconciliation_path(r, market, table.column("Delivery")[0].as_py(), index) for r in (root, final_root))
         else:
-            final = workbook_path(root, market, index)
+            own, final = (workbook_path(r, market, index) for r in (root, final_root))
         rows = zip(*[table.column(c).to_pylist() for c in columns])
-        n = _store_workbook(final, columns, rows, sheet)
+        n = _store_workbook(own, columns, rows, sheet)
         first = int(table.column("_pos")[0].as_py())
         return pa.table(
             {
@@ -90,27 +120,15 @@ def export_workbooks(
     sheet: str = "Sheet1",
     max_rows: int = DATA_ROW_LIMIT,
 ) -> DataFrame:
-    """Write each market's report, in report order, as numbered workbooks; return the manifest.
-
-    The manifest is computed by the writing tasks, so evaluating it performs
-    the export.
-    """
-    chunks = _workbook_chunks(report, root, list(REPORT_COLUMNS), max_rows)
-    return chunks.groupBy("Market", "FileIndex").applyInArrow(_writer(root, list(REPORT_COLUMNS), sheet), MANIFEST)
+    """Write each market's report, in report order, as numbered workbooks; return the manifest."""
+    columns = list(REPORT_COLUMNS)
+    return _export(_workbook_chunks(report, columns, max_rows), ["Market"], root, lambda staging: _writer(staging, root, columns, sheet), MANIFEST)
 
 
-def _workbook_chunks(report: DataFrame, root: str, columns: list[str], max_rows: int) -> DataFrame:
-    """Report rows with their position in the market and the number of their workbook.
-
-    Refuses a market whose workbooks exist below ``root``.
-    """
-    spark = report.sparkSession
-    ship_package(spark)
+def _workbook_chunks(report: DataFrame, columns: list[str], max_rows: int) -> DataFrame:
+    """Report rows with their position in the market and the number of their workbook."""
+    ship_package(report.sparkSession)
     positioned = with_positions(report, report_order(("Market",)), scope=("Market",))
-    markets = [r[0] for r in positioned.select("Market").distinct().collect()]  # one row per market
-    existing = [m for m in markets if glob_exists(spark, f"{root.rstrip('/')}/{m}_COMP_FILE/{m}_CompletedFile_*.xlsx")]
-    if existing:
-        raise FileExistsError(f"workbooks already exported for: {', '.join(sorted(existing))}")
     return positioned.select(
         "Market",
         *columns,
@@ -134,7 +152,7 @@ def export_reconciliations(totals: DataFrame, root: str, max_rows: int = DATA_RO
         "_pos",
         (F.floor((F.col("_pos") - 1) / F.lit(max_rows)) + 1).cast("int").alias("FileIndex"),
     )
-    return chunks.groupBy(*scope, "FileIndex").applyInArrow(_writer(root, columns, "Sheet1"), MANIFEST)
+    return _export(chunks, scope, root, lambda staging: _writer(staging, root, columns, "Sheet1"), MANIFEST)
 
 
 MERGED_RANGES = "Market string, FileIndex int, ColumnName string, FirstSheetRow long, LastSheetRow long, Label string"
@@ -191,12 +209,10 @@ def export_outline_workbooks(
 
     Sheets hold the report's keys and ConsumedQuantity in report order. The
     last key is never merged, and no range reaches into the next workbook.
-    Evaluating the result performs the export.
     """
     columns = [*REPORT_KEYS, "ConsumedQuantity"]
-    chunks = _workbook_chunks(report, root, columns, max_rows)
-    writer = _outline_writer(root, columns, len(REPORT_KEYS) - 1, sheet)
-    return chunks.groupBy("Market", "FileIndex").applyInArrow(writer, MERGED_RANGES)
+    writer = lambda staging: _outline_writer(staging, columns, len(REPORT_KEYS) - 1, sheet)
+    return _export(_workbook_chunks(report, columns, max_rows), ["Market"], root, writer, MERGED_RANGES)
 
 
 _REPORT_SQL_KEYS = "ConsumedQuantity DESC, CustomerCompanyName, SubscriptionId, ServiceType, ResourceName, Region"

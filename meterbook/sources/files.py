@@ -1,4 +1,4 @@
-"""Path-based scans: workbooks, zipped CSV exports, plain CSV and market folders.
+"""Path-based scans: reseller exports and market folders.
 
 Deliveries live as ``<root>/<M>_RAW_FILE/<delivery>/<file>``. These scans list
 files with Spark's ``binaryFile`` source (a glob per market folder, so
@@ -13,12 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from meterbook.functions import MISSING_TOKENS, file_name, market_from_path, null_if_token
-from meterbook.schemas import RESELLER_CSV, WORKBOOK_USAGE
+from meterbook.functions import file_name, market_from_path
 from meterbook.sources import landing
-from meterbook.tables import bind_by_name
 
 
 def list_files(spark: SparkSession, pattern: str) -> DataFrame:
@@ -26,51 +23,14 @@ def list_files(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.format("binaryFile").load(pattern).select("path", "modificationTime", "length", "content")
 
 
-def scan_workbooks(spark: SparkSession, pattern: str, schema: T.StructType = WORKBOOK_USAGE, sheet=0) -> DataFrame:
-    """Typed rows of the workbooks matching ``pattern`` (first sheet by default), bound by header.
+def scan_exports(spark: SparkSession, pattern: str) -> DataFrame:
+    """Rows of the reseller exports matching ``pattern``: plain CSV files, and archives' first stored members.
 
-    Every matching workbook becomes part of one table; ``path`` and
-    ``SheetRow`` say where each row came from. Unreadable workbooks and
-    workbooks lacking a column give no rows (see ``landing.rejected_workbooks``).
+    Columns are bound by header name. Quoted fields may hold commas, doubled
+    quotes and line breaks; reader tokens become null. Files that cannot be read
+    to their end give no rows (see ``landing.rejected_archives``).
     """
-    decoded = landing.decode_workbooks(list_files(spark, pattern), schema, sheet)
-    return decoded.where(F.col("_reject").isNull()).drop("_reject")
-
-
-def scan_zipped_csv(spark: SparkSession, pattern: str) -> DataFrame:
-    """CSV rows of the first stored member of every archive matching ``pattern``."""
-    files = list_files(spark, pattern).where(F.col("path").endswith(".zip"))
-    return landing.reseller_archive_unpack(files, versions=False)
-
-
-def scan_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType = RESELLER_CSV,
-    multi_line: bool = True,
-    tokens: tuple[str, ...] = MISSING_TOKENS,
-) -> DataFrame:
-    """Read CSV files with a header, binding the schema's columns by header name.
-
-    Quoted fields may hold commas, doubled quotes and (with ``multi_line``,
-    which makes files unsplittable) line breaks. Text is read as text, reader
-    tokens become null, then columns are cast to the schema; a missing
-    column fails. Files with different headers should be read separately and
-    combined with ``union_extracts``.
-    """
-    raw = (
-        spark.read.option("header", "true")
-        .option("escape", '"')
-        .option("multiLine", "true" if multi_line else "false")
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
-    first = raw.columns[0] if raw.columns else None
-    if first is not None and first.startswith("﻿"):
-        raw = raw.withColumnRenamed(first, first.lstrip("﻿"))
-    cleaned = raw.select(*[null_if_token(F.col(f"`{c}`"), tokens).alias(c) for c in raw.columns])
-    typed = bind_by_name(cleaned, schema, path)
-    return typed.withColumn("_file", F.input_file_name())
+    return landing.readable_exports(landing.decode_reseller_exports(list_files(spark, pattern)))
 
 
 def scan_markets(

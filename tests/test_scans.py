@@ -50,15 +50,15 @@ def test_first_available_market_prefers_priority(spark, data_root, scratch):
     assert report.count() > 0
 
 
-def test_scan_csv_quotes_newlines_bom_and_tokens(spark, scratch):
+def test_plain_exports_keep_quotes_newlines_bom_and_tokens(spark, scratch):
     path = os.path.join(scratch, "export.csv")
     with open(path, "w", encoding="utf-8", newline="") as f:
         f.write('﻿SubscriptionId,ResellerCompanyName,Amount,Seats\r\n'
                 'A-1,"Bri, ""Tech"" Partners",12.5,3\r\n'
                 'N/A,"Two\nLines",NA,\r\n'
                 'b-2 ,Zeta ,7,n/a\r\n')
-    rows = scans.scan_csv(spark, path).drop("_file").collect()
-    got = sorted((tuple(r) for r in rows), key=str)
+    rows = scans.scan_exports(spark, path).collect()
+    got = sorted(((r.SubscriptionId, r.ResellerCompanyName, r.Amount, r.Seats) for r in rows), key=str)
     assert got == sorted([
         ("A-1", 'Bri, "Tech" Partners', 12.5, 3.0),
         (None, "Two\nLines", None, None),
@@ -66,7 +66,7 @@ def test_scan_csv_quotes_newlines_bom_and_tokens(spark, scratch):
     ], key=str)
 
 
-def test_scan_zipped_csv_reads_first_member(spark, scratch):
+def test_archived_exports_give_their_first_member(spark, scratch):
     folder = os.path.join(scratch, "UK_RAW_FILE", "2026-12")
     os.makedirs(folder)
     buf = io.BytesIO()
@@ -75,7 +75,7 @@ def test_scan_zipped_csv_reads_first_member(spark, scratch):
         z.writestr("a_previous.csv", "SubscriptionId,ResellerCompanyName,Amount\nB,Old,1\n")
     with open(os.path.join(folder, "UK_CMPFile_p000_001.zip"), "wb") as f:
         f.write(buf.getvalue())
-    rows = scans.scan_zipped_csv(spark, f"{scratch}/*_RAW_FILE/*/*.zip").collect()
+    rows = scans.scan_exports(spark, f"{scratch}/*_RAW_FILE/*/*.zip").collect()
     assert [(r.Market, r.MemberName, r.SubscriptionId, r.Seats) for r in rows] == [("UK", "z_current.csv", "A", None)]
 
 

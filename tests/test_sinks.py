@@ -1,12 +1,17 @@
 """Publishing, workbook export and the load-table rows."""
 
+import glob
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from meterbook.operators.loading import conform_load_schema, report_load_rows
 from meterbook.plans import reports
+from meterbook.session import checkpoint_root, working_folders
+from meterbook.sinks import files
 from meterbook.sinks.tables import ReportExists, publish_markets
-from meterbook.sinks.workbooks import export_workbooks
+from meterbook.sinks.workbooks import export_outline_workbooks, export_workbooks
 from meterbook.sources import landing, positional
 from meterbook.schemas import REPORT_COLUMNS
 from tests.builders import reseller_rows, usage_rows
@@ -43,8 +48,8 @@ def test_export_splits_at_row_limit_and_reads_back_by_position(spark, scratch):
     report = _report(spark)
     manifest = sorted(tuple(r)[:4] for r in export_workbooks(report, scratch, max_rows=3).collect())
     assert manifest == [("UK", 1, 1, 3), ("UK", 2, 4, 3), ("UK", 3, 7, 1), ("US", 1, 1, 3), ("US", 2, 4, 3), ("US", 3, 7, 1)]
-    files = landing.read_landing(spark, scratch).where(F.col("path").endswith(".xlsx"))
-    scanned = positional.scan_sheet_positional(files, list(REPORT_COLUMNS))
+    books = landing.read_landing(spark, scratch).where(F.col("path").endswith(".xlsx"))
+    scanned = positional.scan_sheet_positional(books, list(REPORT_COLUMNS))
     market = F.regexp_extract("path", r"/([^/]+)_COMP_FILE/", 1)
     back = scanned.select(market.alias("Market"), *REPORT_COLUMNS)
     conformed = conform_load_schema(report).drop("TooLong")
@@ -67,6 +72,43 @@ def test_export_refuses_existing_workbooks(spark, scratch):
         export_workbooks(report, scratch)
 
 
+def _workbooks(root):
+    return sorted(os.path.relpath(os.path.join(folder, name), root) for folder, _, names in os.walk(root) for name in names if name.endswith(".xlsx"))
+
+
+def test_an_export_that_breaks_off_shows_nothing_and_can_run_again(spark, scratch, monkeypatch):
+    report, rename = _report(spark), files.rename
+    for export in (export_workbooks, export_outline_workbooks):
+        root, moved = f"{scratch}/{export.__name__}", []
+        os.makedirs(f"{root}/US_COMP_FILE/2027-01")  # other output of that market
+
+        def breaks_off(spark, src, dst):
+            if len(moved) == 2:
+                moved.append(None)
+                raise OSError("broken off")
+            moved.append(dst)
+            rename(spark, src, dst)
+
+        monkeypatch.setattr(files, "rename", breaks_off)
+        with pytest.raises(OSError, match="broken off"):
+            export(report, root, max_rows=3)
+        assert len(moved) == 5 and _workbooks(root) == []  # two steps, the failure, and two steps back
+        monkeypatch.setattr(files, "rename", rename)
+        export(report, root, max_rows=3)
+        assert _workbooks(root) == [f"{m}_COMP_FILE/{m}_CompletedFile_000{k}.xlsx" for m in ("UK", "US") for k in (1, 2, 3)]
+        assert [name for name in os.listdir(root) if name.startswith("_")] == []
+
+
+def test_working_folders_go_when_the_job_is_done(spark, scratch):
+    report = _report(spark)
+    tables = lambda: set(glob.glob(checkpoint_root(spark).removeprefix("file:") + "/meterbook/positions/*"))
+    before = tables()
+    with working_folders(spark):
+        publish_markets(report, scratch, order=reports.report_order(()))
+        assert tables() > before
+    assert tables() == before and spark.read.parquet(scratch).count() == 14
+
+
 def test_landed_reconciliation_keeps_every_amount_and_writes_it(spark, data_root, scratch):
     from pyspark.sql import functions as F
 

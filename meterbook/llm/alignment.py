@@ -36,7 +36,8 @@ from tokenizers import Tokenizer
 from meterbook.llm import texts
 from meterbook.llm.bpe import codec, default_tokenizer
 
-PACK_BYTES = 4 << 20
+SLICE_BYTES = 1 << 18
+PACK_BYTES = 2 << 20
 
 
 def default_pieces() -> str:
@@ -56,7 +57,7 @@ class TwoTokenizers:
     """
 
     CUT = re.compile(r"(?<=\S) (?!\Z)")
-    WORD_CHARS = 1 << 20
+    WORD_CHARS = 1 << 19
 
     def __init__(self, byte_bpe: str, pieces: str):
         self.byte_bpe, own = byte_bpe, codec(byte_bpe)
@@ -177,7 +178,7 @@ def align(documents: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for part in texts.text_slices(batch.column("text")):
+            for part in texts.text_slices(batch.column("text"), SLICE_BYTES):
                 found = _aligned_slice(part, tokenizers(byte_bpe, pieces))
                 yield texts.arrow_rows({"doc_id": batch.column("doc_id").slice(part.first, len(part)), **found}, _ALIGNED)
 

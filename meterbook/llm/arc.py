@@ -56,7 +56,7 @@ def arc_records(content: bytes, path: str = "") -> Iterator[ArcRecord]:
     names, at = URL_LINE["1"], 0
     while at < len(content):
         end = content.find(b"\n", at)
-        values = content[at : end if end >= 0 else len(content)].decode("utf-8", "replace").split(" ")
+        values = content[at : end if end >= 0 else len(content)].decode("utf-8", "replace").rsplit(" ", len(names) - 1)  # URLs can hold spaces
         first = at == 0
         size = values[-1]
         if end < 0 or not size.isdigit() or (not first and len(values) != len(names)) or end + 1 + int(size) > len(content):

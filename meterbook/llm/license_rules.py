@@ -197,7 +197,7 @@ evaluation-only | 4 | evaluation | for evaluation (?:purposes )?only
 eula | 3 | user | end user licen[cs]e agreement
 terms-of-use | 4 | terms | subject to (?:the|our) terms (?:of (?:use|service)|and conditions)
 no-scraping | 4 | mining | text and data mining (?:is )?(?:not permitted|prohibited|reserved)
-no-ai-training | 4 | training | not be used (?:for|to) train(?:ing)?
+no-ai-training | 4 | train | not be used (?:for|to) train(?:ing)?
 copyright | 3 | copyright | copyright (?:c )?(?:19|20)[0-9][0-9](?: (?:19|20)[0-9][0-9])?
 copyright | 4 | copyright | copyright (?:by|of|holder|notice|owner)
 copyright | 4 | copyright | protected by copyright(?: law)?
@@ -212,8 +212,8 @@ open-source | 4 | licen | (?:an )?open source licen[cs]ed?
 dual-license | 4 | dual | dual licensed
 royalty-free | 4 | royalty | royalty free(?: license)?
 license-file | 4 | licen | see (?:the )?(?:file )?licen[cs]e(?: txt| md| file)? for
-license-grant | 4 | licen | licensed under (?:the )?
-license-grant | 4 | licen | released under (?:the )?
-license-grant | 4 | licen | distributed under (?:the )?(?:terms of )?(?:the )?
-license-grant | 4 | licen | available under (?:the )?
+license-grant | 4 | licen | licensed under(?: the)?
+license-grant | 4 | released | released under(?: the)?
+license-grant | 4 | distributed | distributed under(?: the)?(?: terms of)?(?: the)?
+license-grant | 4 | available | available under(?: the)?
 """

@@ -11,8 +11,8 @@ Pivots are a bounded sample; rings hold blocks of vectors, and a crowded ring
 has more blocks, which join with the queries like any other. Queries travel in
 packs.
 
-Defined cases: vectors that are null or hold a null or non-finite component
-take no part; a shorter vector counts as filled up with zeros; ties go to the
+Defined cases: vectors without a vec_id and vectors that are null or hold a null
+or non-finite component take no part; a query that is given twice is asked once; a shorter vector counts as filled up with zeros; ties go to the
 smaller id; a query finds fewer results if there are fewer other vectors; an
 empty table gives an empty result; columns besides those named are ignored.
 """
@@ -46,7 +46,7 @@ def scaled_vectors(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
                         column.append(value)
             yield texts.arrow_rows(dict(zip(schema.names, rows)), schema)
 
-    given = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    given = embeddings.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     return given.mapInArrow(run, "vec_id long, vector binary, norm double")
 
 
@@ -160,6 +160,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots:
     Both tables come from ``scaled_vectors``. ``pivots`` bounds the sample that the index is fitted on.
     """
     spark = vectors.sparkSession
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("vector").collect()
     if not sample:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")

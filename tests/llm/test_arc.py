@@ -33,6 +33,12 @@ def test_record_numbers_return_from_ids():
     assert [arc.record_number(arc.record_id(n)) for n in (0, 1, -5, 2**63 - 1, -(2**63))] == [0, 1, -5, 2**63 - 1, -(2**63)]
 
 
+def test_urls_can_hold_spaces():
+    content = _archive(2, [b"one", b"two"]).replace(b"example.org/0", b"example.org/a page 0")
+    found = list(arc.arc_records(content))
+    assert [(r.fields["url"], r.fields["ip"], r.block) for r in found] == [("http://example.org/a page 0", "192.0.2.1", b"one"), ("http://example.org/1", "192.0.2.1", b"two")]
+
+
 def test_a_broken_archive_names_itself():
     with pytest.raises(arc.ArchiveError, match="broken.arc"):
         list(arc.arc_records(_archive(1, [b"whole"])[:-2], "broken.arc"))

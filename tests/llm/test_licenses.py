@@ -16,6 +16,12 @@ def test_base_phrases_stay():
     assert _labels("xcc by, cc bys") == []
 
 
+def test_grants_and_bans_name_no_license():
+    assert _labels("It is licensed under the Foo terms") == ["license-grant"]
+    assert _labels("Released under terms of our own") == ["license-grant"]
+    assert "no-ai-training" in _labels("It may not be used to train models")
+
+
 def test_places_are_counted_in_words(spark):
     texts = [*ODD_TEXTS, "é One. ALL--rights\nreserved and CC-BY; cc by"]
     got = {r.doc_id: r for r in license_detections(documents(spark, texts)).collect()}

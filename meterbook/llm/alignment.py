@@ -22,7 +22,7 @@ import functools
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -168,6 +168,13 @@ def _aligned_slice(part: texts.TextSlice, both: TwoTokenizers) -> dict[str, list
     return {name: [values[i:j].astype("<i4").tobytes() for i, j in zip(cuts, cuts[1:])] for name, (values, cuts) in zip(_SIDES, columns)}
 
 
+def _aligned(batches: Iterable[pa.RecordBatch], byte_bpe: str, pieces: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in texts.text_slices(batch.column("text"), SLICE_BYTES):
+            found = _aligned_slice(part, tokenizers(byte_bpe, pieces))
+            yield texts.arrow_rows({"doc_id": batch.column("doc_id").slice(part.first, len(part)), **found}, _ALIGNED)
+
+
 def align(documents: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
     """doc_id and the aligned tokens of its text, as packed little-endian 32-bit integers.
 
@@ -176,14 +183,8 @@ def align(documents: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
     each A token overlaps. ``a_sizes`` and ``b_sizes`` are the tokens of each group.
     """
 
-    def run(batches):
-        for batch in batches:
-            for part in texts.text_slices(batch.column("text"), SLICE_BYTES):
-                found = _aligned_slice(part, tokenizers(byte_bpe, pieces))
-                yield texts.arrow_rows({"doc_id": batch.column("doc_id").slice(part.first, len(part)), **found}, _ALIGNED)
-
     schema = ", ".join(["doc_id long", *(f"{c} binary" for c in _SIDES)])
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda batches: _aligned(batches, byte_bpe, pieces), schema)
 
 
 def _column(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
@@ -249,7 +250,20 @@ def _packed(batch: pa.RecordBatch, pack: int) -> pa.RecordBatch:
 _DOCUMENT = pa.schema([("doc_id", pa.int64()), *((c, pa.int64()) for c in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")), ("groups_sha256", pa.string())])
 
 
-def link_figures(aligned: DataFrame) -> DataFrame:
+def _gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Aligned texts in batches of about ``size`` bytes of A ids, or one longer text."""
+    held, room = [], size
+    for batch in batches:
+        held.append(batch)
+        room -= batch.column("a_ids").nbytes
+        if room < 0:
+            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            held, room = [], size
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
+def link_figures(documents: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
     """Figures of each aligned text, with how common its links between token ids are in all texts.
 
     ``n_links`` counts the overlapping pairs of tokens. The count of an id pair
@@ -259,13 +273,13 @@ def link_figures(aligned: DataFrame) -> DataFrame:
 
     def pack(batches):
         number = TaskContext.get().partitionId() << 32
-        for big in batches:
-            for batch in texts.bounded_batches(big, "a_ids", PACK_BYTES):
-                yield _packed(batch, number)
-                number += 1
+        for batch in _gathered(_aligned(batches, byte_bpe, pieces), PACK_BYTES):
+            yield _packed(batch, number)
+            number += 1
 
     lists = "doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups_sha256 array<string>"
-    packs = texts.keep_table(aligned.mapInArrow(pack, f"pack long, {lists}, links binary, pairs array<long>, times array<long>"), "aligned-packs")
+    given = documents.select(F.col("doc_id").cast("long"), "text")
+    packs = texts.keep_table(given.mapInArrow(pack, f"pack long, {lists}, links binary, pairs array<long>, times array<long>"), "aligned-packs")
     asked = packs.select("pack", F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "asked")).select("pack", "place", "asked.pairs", "asked.times")
     # A B id meets at most every A id, so its window is bounded by the vocabulary.
     counts = asked.groupBy("pairs").agg(F.sum("times").alias("count"))
@@ -291,4 +305,4 @@ def link_figures(aligned: DataFrame) -> DataFrame:
 
 def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
     """Align the tokens of every text of the ``documents`` table."""
-    return link_figures(align(texts.read_table(spark, root, "documents"), default_tokenizer(), default_pieces()))
+    return link_figures(texts.read_table(spark, root, "documents"), default_tokenizer(), default_pieces())

@@ -72,7 +72,7 @@ def _texts():
 def test_figures_equal_a_plain_comparison(spark):
     texts = _texts()
     table = documents(spark, texts).repartition(3)
-    found = alignment.link_figures(alignment.align(table, bpe.default_tokenizer(), alignment.default_pieces())).collect()
+    found = alignment.link_figures(table, bpe.default_tokenizer(), alignment.default_pieces()).collect()
     columns = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
     assert {r.doc_id: tuple(r[c] for c in columns) for r in found} == dict(enumerate(_expected(texts)))
 
@@ -87,8 +87,17 @@ def test_chains_of_tokens_that_never_end_together_are_one_group():
     assert left.tolist() == [0] * n + [1, 2] and right.tolist() == [0] * (n + 1) + [1, 2, 2]
 
 
+def test_aligned_tokens_meet_in_the_text(spark):
+    text = "Tokenizers disagree about unbelievable words."
+    row = alignment.align(documents(spark, [text]), bpe.default_tokenizer(), alignment.default_pieces()).first()
+    a_ids, b_ids, first, last, a_sizes, b_sizes = (np.frombuffer(row[c], "<i4") for c in alignment._SIDES)
+    known = bpe.codec(bpe.default_tokenizer())
+    assert known.decode(a_ids) == " " + text and len(first) == len(last) == len(a_ids) == a_sizes.sum() and b_sizes.sum() == len(b_ids)
+    assert first[0] == 0 and last[-1] == len(b_ids) - 1 and (first <= last).all() and (np.diff(first) >= 0).all()
+
+
 def test_no_documents_and_no_texts(spark):
     paths = bpe.default_tokenizer(), alignment.default_pieces()
-    assert alignment.link_figures(alignment.align(documents(spark, []), *paths)).count() == 0
-    rows = alignment.link_figures(alignment.align(documents(spark, [None, ""]), *paths)).collect()
+    assert alignment.link_figures(documents(spark, []), *paths).count() == 0
+    rows = alignment.link_figures(documents(spark, [None, ""]), *paths).collect()
     assert sorted(tuple(r) for r in rows) == [(k, 0, 0, 0, 0, 0, 0, "") for k in (0, 1)]

@@ -37,7 +37,7 @@ from meterbook.llm import texts
 from meterbook.llm.bpe import codec, default_tokenizer
 
 SLICE_BYTES = 1 << 18
-PACK_BYTES = 2 << 20
+PACK_BYTES = 1 << 20
 
 
 def default_pieces() -> str:
@@ -69,9 +69,9 @@ class TwoTokenizers:
             raise ValueError(f"{pieces} has pieces that span words")
         self.written = [bytes([int(name[3:-1], 16)]) if self.model.is_byte(k) else name.replace("▁", " ").encode() for k, name in enumerate(names)]
         self.b_lengths = np.array([len(t) for t in self.written])
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.a_ids, self.b_ids, self.changed, self.room = {}, {}, set(), self.WORD_CHARS
 
     @functools.cached_property
@@ -113,7 +113,7 @@ class TwoTokenizers:
         ]
         self.room -= sum(map(len, new))
         if self.room < 0:
-            self._forget()
+            self.forget()
         return found
 
 
@@ -276,6 +276,9 @@ def link_figures(documents: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
         for batch in _gathered(_aligned(batches, byte_bpe, pieces), PACK_BYTES):
             yield _packed(batch, number)
             number += 1
+        # The worker process stays; its memory is better used by the stages that follow.
+        tokenizers(byte_bpe, pieces).forget()
+        pa.default_memory_pool().release_unused()
 
     lists = "doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups_sha256 array<string>"
     given = documents.select(F.col("doc_id").cast("long"), "text")

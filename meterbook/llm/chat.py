@@ -3,8 +3,9 @@
 Every turn is written as a marked block. The running sum of the turns' tokens
 cuts a conversation into windows that end between turns. Each window starts
 with the conversation's system turn and repeats a few turns before it as
-context. Only assistant texts that appear for the first time carry loss, so
-every target is learned once. A turn beyond the budget has a window of its own.
+context, as far as the budget allows. Only assistant texts that appear for the
+first time carry loss, so every target is learned once. Turns are never cut: one
+that is longer than the budget has a window of its own, the only kind beyond it.
 
 A backslash and the start of a control mark inside texts are escaped, so that
 the windows can be read back exactly.
@@ -86,14 +87,14 @@ class Windows:
     def add(self, turn: Turn) -> Iterator[tuple]:
         if self.new and self.total + turn.tokens > self.budget:
             yield self.window()
-            room = self.budget - turn.tokens - (self.system.tokens if self.system else 0)
-            for earlier in reversed(self.before):
+            room = self.budget - turn.tokens
+            lasting = [self.system] if self.system else []
+            for earlier in [*lasting, *reversed(self.before)]:
                 room -= earlier.tokens
                 if room < 0:
                     break
-                self.context.insert(0, earlier)
-            if self.system:
-                self.context.insert(0, self.system)
+                self.context.append(earlier)
+            self.context[len(lasting) :] = reversed(self.context[len(lasting) :])
             self.total = sum(t.tokens for t in self.context)
         if not self.seen and turn.role == LASTING_ROLE:
             self.system = turn
@@ -142,13 +143,20 @@ def chat_windows(conversations: DataFrame, tokenizer: str, budget: int = 2048, h
     ``n_repeated`` counts the turns at its start that earlier windows hold.
     """
 
+    def blocks(batch: pa.RecordBatch) -> list[str]:
+        return [written_turn(r or "", t or "") for r, t in zip(batch.column("role").to_pylist(), batch.column("text").to_pylist())]
+
+    def counted(batches) -> Iterator[pa.RecordBatch]:
+        for big in batches:
+            for batch in texts.bounded_batches(big, "text", texts.SLICE_BYTES):
+                counts = [len(ids) for part in texts.text_slices(pa.array(blocks(batch), pa.large_string())) for ids in codec(tokenizer).encode(part)]
+                yield batch.append_column("n_tokens", pa.array(counts, pa.int64()))
+
     def turns(batches) -> Iterator[tuple[int, Turn]]:
         for big in batches:
             for batch in texts.bounded_batches(big, "text", texts.SLICE_BYTES):
                 roles = [r or "" for r in batch.column("role").to_pylist()]
-                blocks = [written_turn(r, t or "") for r, t in zip(roles, batch.column("text").to_pylist())]
-                counts = [len(ids) for part in texts.text_slices(pa.array(blocks)) for ids in codec(tokenizer).encode(part)]
-                yield from zip(batch.column("conv_id").to_pylist(), map(Turn, roles, blocks, counts))
+                yield from zip(batch.column("conv_id").to_pylist(), map(Turn, roles, blocks(batch), batch.column("n_tokens").to_pylist()))
 
     def rows(batches) -> Iterator[tuple]:
         own = None
@@ -161,8 +169,10 @@ def chat_windows(conversations: DataFrame, tokenizer: str, budget: int = 2048, h
         if own is not None:
             yield own.window()
 
+    # Tokens are counted where the rows are read, so a long conversation is only cut in one task.
     ordered = (
-        conversations.select(F.col("conv_id").cast("long"), "turn", "role", "text")
+        conversations.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
+        .mapInArrow(counted, "conv_id long, turn long, role string, text string, n_tokens long")
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "turn", "role", "text")
     )

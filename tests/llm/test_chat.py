@@ -35,6 +35,14 @@ def test_windows_keep_the_budget_the_system_turn_and_some_history(spark):
     assert all(1 <= r.n_repeated <= 3 for r in rows[1:]) and any(r.n_repeated == 3 for r in rows)
 
 
+def test_a_long_turn_leaves_out_what_would_break_the_budget(spark):
+    talk = [("system", "be kind " * 25), ("user", "hello"), ("assistant", "word " * 170), ("user", "thanks"), ("assistant", "word " * 400)]
+    rows = _windows(spark, _talk(1, talk), budget=200)
+    turns = [len(list(chat.read_turns(r.text))) for r in rows]
+    assert all(r.n_tokens <= 200 or n == 1 for r, n in zip(rows, turns))
+    assert sum(n - r.n_repeated for r, n in zip(rows, turns)) == len(talk)
+
+
 def test_a_conversation_without_a_number_is_read_back(spark):
     table = spark.createDataFrame(_talk(None, LONG) + _talk(1, ODD), SCHEMA)
     found = chat.window_digests(chat.chat_windows(table, default_tokenizer())).collect()

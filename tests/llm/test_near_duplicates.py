@@ -2,8 +2,10 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from meterbook.llm.near_duplicates import Sketch, near_duplicates, one_of_each
+from meterbook.llm.near_duplicates import Sketch, _across_components, _shared_buckets, _with_firsts, near_duplicates, one_of_each, sketched
+from meterbook.llm.texts import keep_table
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
 
@@ -43,6 +45,27 @@ def test_components_equal_a_comparison_of_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def _sets_sent(spark, copies):
+    """How many sets travel to comparisons for one group of near copies, in small blocks."""
+    draw, words, texts = random.Random(copies), prose(1, 200), []
+    for k in range(copies):
+        edited = list(words)
+        edited[draw.randrange(200)] = f"edit{k}"
+        texts.append(" ".join(edited))
+    sets = sketched(documents(spark, texts), Sketch())
+    shared = keep_table(_shared_buckets(sets, Sketch()), "buckets")
+    first = _with_firsts(shared, 5_000)
+    # All copies are alike, so after the first comparison they are one component.
+    rest = _across_components(shared.withColumn("component", F.lit(0)), 5_000)
+    assert rest.isEmpty()
+    return first.agg(F.sum(F.size("tasks"))).first()[0]
+
+
+def test_sets_sent_grow_with_the_number_of_near_copies(spark):
+    few, many = _sets_sent(spark, 100), _sets_sent(spark, 800)
+    assert many < 12 * few
+
+
 def test_one_row_stays_of_each_group(spark):
     group, alone, unnumbered, repeated = (" ".join(prose(k, 60)) for k in range(4))
     rows = [

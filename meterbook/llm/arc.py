@@ -13,8 +13,9 @@ line separator is the WARC record end.
 
 Defined cases: an empty archive or payload is fine (an empty payload has the
 digest of no bytes and can be revisited); records equal in all fields stay
-separate; an archive that breaks off raises ``ArchiveError`` with its path; an
-empty table gives no records; further columns are ignored.
+separate; an archive that breaks off gives its records before the damage, and
+``damaged_archives`` lists it with the reason; an empty table gives no records;
+further columns are ignored.
 """
 
 from __future__ import annotations
@@ -74,6 +75,34 @@ def arc_records(content: bytes, path: str = "") -> Iterator[ArcRecord]:
             at += 1
 
 
+def _whole_records(content: bytes, path: str) -> Iterator[ArcRecord]:
+    """The records before any damage."""
+    try:
+        yield from arc_records(content, path)
+    except ArchiveError:
+        return
+
+
+def damaged_archives(archives: DataFrame) -> DataFrame:
+    """(path, records, reason) of archives that cannot be read to their end; ``records`` counts those before the damage."""
+
+    def run(batches):
+        for batch in batches:
+            found = []
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+                records = 0
+                try:
+                    for _ in arc_records(content.as_py() or b"", path):
+                        records += 1
+                except ArchiveError as error:
+                    found.append((path, records, str(error)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f[k] for f in found], t) for k, t in enumerate((pa.string(), pa.int64(), pa.string()))], names=["path", "records", "reason"]
+            )
+
+    return archives.select("path", "content").mapInArrow(run, "path string, records long, reason string")
+
+
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -91,7 +120,7 @@ def read_arc(archives: DataFrame, number_header: str | None = None) -> DataFrame
 
     ``number`` orders the records of equal payloads. It is the value of the
     HTTP header ``number_header`` or, without one, a hash of path and offset,
-    and must be unique.
+    and must be unique. See ``damaged_archives`` for those that break off.
     """
     schema = pa.schema(_RECORD)
     wanted = re.compile(rb"(?im)^" + re.escape((number_header or "").encode()) + rb": *(-?\d+)")
@@ -101,7 +130,7 @@ def read_arc(archives: DataFrame, number_header: str | None = None) -> DataFrame
             for batch in texts.bounded_batches(big, "content"):
                 for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
                     rows, held = [], 0
-                    for record in arc_records(content or b"", path):
+                    for record in _whole_records(content or b"", path):
                         head = _HTTP_END.search(record.block) if record.block.startswith(b"HTTP/") else None
                         http, payload = (record.block[: head.end()], record.block[head.end() :]) if head else (b"", record.block)
                         given = wanted.search(http) if number_header else None

@@ -42,3 +42,14 @@ def test_urls_can_hold_spaces():
 def test_a_broken_archive_names_itself():
     with pytest.raises(arc.ArchiveError, match="broken.arc"):
         list(arc.arc_records(_archive(1, [b"whole"])[:-2], "broken.arc"))
+
+
+def test_damaged_archives_keep_their_whole_records_and_are_listed(spark):
+    # Deliberately broken copies of a made-up archive.
+    whole = _archive(1, [b"one", b"two", b"three"])
+    contents = {"whole": whole, "cut": whole[:-2], "unknown": _archive(1, [b"one"]).replace(b"1 0 test", b"7 0 test"), "noise": b"no archive", "empty": b""}
+    archives = spark.createDataFrame([(k, bytearray(v)) for k, v in contents.items()] + [("none", None)], "path string, content binary")
+    payloads = sorted(bytes(r.payload) for r in arc.read_arc(archives).collect())
+    assert payloads == sorted([b"one", b"two", b"three", b"one", b"two"])
+    listed = {r.path: r.records for r in arc.damaged_archives(archives).collect()}
+    assert listed == {"cut": 2, "unknown": 0, "noise": 0}

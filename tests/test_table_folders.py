@@ -10,6 +10,7 @@ from meterbook import jobs
 TABLES = ("usage_lines", "reseller_lines", "file_arrivals", "later_arrivals")
 JOBS = (
     "file_landing_stream",
+    "landing_daily_audit",
 )
 
 

@@ -11,6 +11,7 @@ TABLES = ("usage_lines", "reseller_lines", "file_arrivals", "later_arrivals")
 JOBS = (
     "file_landing_stream",
     "landing_daily_audit",
+    "streaming_delivery_reports",
 )
 
 

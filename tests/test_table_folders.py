@@ -13,6 +13,7 @@ JOBS = (
     "landing_daily_audit",
     "streaming_delivery_reports",
     "streaming_instance_report",
+    "streaming_late_usage_watermark",
 )
 
 

@@ -14,6 +14,7 @@ JOBS = (
     "streaming_delivery_reports",
     "streaming_instance_report",
     "streaming_late_usage_watermark",
+    "streaming_reseller_lookup",
 )
 
 

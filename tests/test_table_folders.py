@@ -15,6 +15,7 @@ JOBS = (
     "streaming_instance_report",
     "streaming_late_usage_watermark",
     "streaming_reseller_lookup",
+    "streaming_usage_totals",
 )
 
 

@@ -1,8 +1,8 @@
 """Spreadsheet export of the report, built in parallel on executors.
 
 Each market's rows are numbered in report order and cut into chunks at the
-sheet row limit; one task builds one workbook from one chunk (a chunk is
-bounded by the limit, so a task never holds more than one sheet of rows). All
+sheet row limit; one task builds one workbook from one chunk. Rows reach it in
+order and go straight into the archive, so a task holds one Arrow batch of them. All
 workbooks are written to a staging folder below the root first and moved to
 their places when the last one is done, so an export that stops in the middle
 shows nothing and does not stand in the way of its rerun. Export is create-only:
@@ -12,6 +12,8 @@ a folder whose workbooks exist below the root is refused.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -62,11 +64,24 @@ def _store_workbook(path: str, columns: list[str], rows, sheet: str, merged=())
     return count
 
 
-def _export(chunks: DataFrame, keys: list[str], root: str, writer, schema) -> DataFrame:
+def _each_workbook(write, width: int):
+    """Runs ``write(key, rows)`` for each workbook; rows come sorted and start with the ``width`` values of the key."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
+        for key, group in groupby(rows, lambda row: row[:width]):
+            yield from write(key, (row[width:] for row in group))
+
+    return run
+
+
+def _export(chunks: DataFrame, keys: list[str], columns: list[str], root: str, writer, schema) -> DataFrame:
     """Write a workbook from each group of rows and show all of them at once; return what the writers tell.
 
-    ``writer(root)`` gives the function that writes one group. ``keys`` are
-    Market, or Market and Delivery, which name the folders.
+    ``writer(root)`` gives the function that writes one workbook from its key
+    (``keys`` and FileIndex) and its rows (position, then ``columns``), and
+    yields what it tells. ``keys`` are Market, or Market and Delivery, which
+    name the folders.
     """
     spark, root = chunks.sparkSession, root.rstrip("/")
     checkpoint_root(spark)
@@ -76,8 +91,10 @@ def _export(chunks: DataFrame, keys: list[str], root: str, writer, schema) -> Da
     if taken:
         raise FileExistsError(f"workbooks already exported to: {', '.join(sorted(taken))}")
     staging = f"{root}/_staging-{uuid.uuid4().hex}"
+    key = [*keys, "FileIndex"]
+    ordered = chunks.select(*key, "_pos", *columns).repartition(*key).sortWithinPartitions(*key, "_pos")
     try:
-        told = chunks.groupBy(*keys, "FileIndex").applyInArrow(writer(staging), schema).checkpoint(eager=True)
+        told = ordered.mapInArrow(_each_workbook(writer(staging), len(key)), schema).checkpoint(eager=True)
         move_folders(spark, [(f"{staging}/{folder}", f"{root}/{folder}") for folder in folders])
     finally:
         delete_own(spark, staging)
@@ -85,27 +102,20 @@ def _export(chunks: DataFrame, keys: list[str], root: str, writer, schema) -> Da
 
 
 def _writer(root: str, final_root: str, columns: list[str], sheet: str):
-    """Writes one chunk of rows below ``root``; those with a ``Delivery`` go to that delivery's reconciliation.
+    """Writes one workbook below ``root``; a key with a delivery makes it that delivery's reconciliation.
 
     The manifest names the place below ``final_root``.
     """
 
-    def write(table: pa.Table) -> pa.Table:
-        table = table.sort_by("_pos")
-        market = table.column("Market")[0].as_py()
-        index = int(table.column("FileIndex")[0].as_py())
-        if "Delivery" in table.column_names:
-            own, final = (reconciliation_path(r, market, table.column("Delivery")[0].as_py(), index) for r in (root, final_root))
-        else:
-            own, final = (workbook_path(r, market, index) for r in (root, final_root))
-        rows = zip(*[table.column(c).to_pylist() for c in columns])
-        n = _store_workbook(own, columns, rows, sheet)
-        first = int(table.column("_pos")[0].as_py())
-        return pa.table(
+    def write(key: tuple, rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        own, final = ((workbook_path if len(key) == 2 else reconciliation_path)(r, *key) for r in (root, final_root))
+        first = next(rows)
+        n = _store_workbook(own, columns, (row[1:] for row in chain([first], rows)), sheet)
+        yield pa.RecordBatch.from_pydict(
             {
-                "Market": [market],
-                "FileIndex": pa.array([index], pa.int32()),
-                "FirstRow": pa.array([first], pa.int64()),
+                "Market": [key[0]],
+                "FileIndex": pa.array([key[-1]], pa.int32()),
+                "FirstRow": pa.array([first[0]], pa.int64()),
                 "RowCount": pa.array([n], pa.int64()),
                 "path": [final],
             }
@@ -122,7 +132,7 @@ def export_workbooks(
 ) -> DataFrame:
     """Write each market's report, in report order, as numbered workbooks; return the manifest."""
     columns = list(REPORT_COLUMNS)
-    return _export(_workbook_chunks(report, columns, max_rows), ["Market"], root, lambda staging: _writer(staging, root, columns, sheet), MANIFEST)
+    return _export(_workbook_chunks(report, columns, max_rows), ["Market"], columns, root, lambda staging: _writer(staging, root, columns, sheet), MANIFEST)
 
 
 def _workbook_chunks(report: DataFrame, columns: list[str], max_rows: int) -> DataFrame:
@@ -152,52 +162,91 @@ def export_reconciliations(totals: DataFrame, root: str, max_rows: int = DATA_RO
         "_pos",
         (F.floor((F.col("_pos") - 1) / F.lit(max_rows)) + 1).cast("int").alias("FileIndex"),
     )
-    return _export(chunks, scope, root, lambda staging: _writer(staging, root, columns, "Sheet1"), MANIFEST)
+    return _export(chunks, scope, columns, root, lambda staging: _writer(staging, root, columns, "Sheet1"), MANIFEST)
 
 
 MERGED_RANGES = "Market string, FileIndex int, ColumnName string, FirstSheetRow long, LastSheetRow long, Label string"
 
 
-def merged_runs(rows: list[tuple], depth: int) -> list[tuple[int, int, int]]:
-    """(column, first row, last row) of each run of two or more rows that agree up to that column.
+def outlined(rows: Iterable[tuple], depth: int, found: Callable[[int, int, int, object], None]) -> Iterator[tuple]:
+    """The rows, each without the leading values it shares with the row before, as merged cells show them.
 
-    Only the first ``depth`` columns are looked at; rows count from 0.
+    Only the first ``depth`` columns are looked at. ``found`` is called with
+    the column, first row, last row (from 0) and value of each run of two or
+    more rows that agree up to that column.
     """
-    runs, start = [], [0] * depth
-    for i in range(1, len(rows) + 1):
+    before, start, i = None, [0] * depth, -1
+    for i, row in enumerate(rows):
         agree = 0
-        while i < len(rows) and agree < depth and rows[i][agree] == rows[i - 1][agree]:
+        while i and agree < depth and row[agree] == before[agree]:
             agree += 1
         for column in range(agree, depth):
             if i - start[column] > 1:
-                runs.append((column, start[column], i - 1))
+                found(column, start[column], i - 1, before[column])
             start[column] = i
+        yield (*[None] * agree, *row[agree:])
+        before = row
+    for column in range(depth):
+        if i - start[column] > 0:
+            found(column, start[column], i, before[column])
+
+
+def merged_runs(rows: list[tuple], depth: int) -> list[tuple[int, int, int]]:
+    """(column, first row, last row) of each run of two or more rows that agree up to that column.
+
+    Only the first ``depth`` columns are looked at; rows count from 0.
+    """
+    runs = []
+    for _ in outlined(rows, depth, lambda column, first, last, _: runs.append((column, first, last))):
+        pass
     return runs
 
 
-def _outline_writer(root: str, columns: list[str], depth: int, sheet: str):
-    def write(table: pa.Table) -> pa.Table:
-        table = table.sort_by("_pos")
-        market, index = table.column("Market")[0].as_py(), table.column("FileIndex")[0].as_py()
-        rows = list(zip(*[table.column(c).to_pylist() for c in columns]))
-        runs = merged_runs(rows, depth)
-        labels = [rows[first][column] for column, first, _ in runs]
-        # A merged cell shows its first row's value; the cells under it stay empty.
-        cells = [list(column) for column in zip(*rows)]
-        for column, first, last in runs:
-            cells[column][first + 1 : last + 1] = [None] * (last - first)
-        merged = [f"{column_letters(c)}{first + 2}:{column_letters(c)}{last + 2}" for c, first, last in runs]
-        _store_workbook(workbook_path(root, market, index), columns, zip(*cells), sheet, merged)
-        return pa.table(
-            {
-                "Market": pa.array([market] * len(runs), pa.string()),
-                "FileIndex": pa.array([index] * len(runs), pa.int32()),
-                "ColumnName": pa.array([columns[column] for column, _, _ in runs], pa.string()),
-                "FirstSheetRow": pa.array([first + 2 for _, first, _ in runs], pa.int64()),
-                "LastSheetRow": pa.array([last + 2 for _, _, last in runs], pa.int64()),
-                "Label": pa.array(labels, pa.string()),
-            }
+class _MergedCells:
+    """The merged ranges of one workbook, kept as Arrow batches; iterates over their cell references."""
+
+    def __init__(self, market: str, index: int, columns: list[str]):
+        self.market, self.index, self.columns = market, index, columns
+        self.batches, self._runs = [], []
+
+    def add(self, column: int, first: int, last: int, label: str) -> None:
+        self._runs.append((self.columns[column], first + 2, last + 2, label))
+        if len(self._runs) == 4096:
+            self.close()
+
+    def close(self) -> None:
+        names, firsts, lasts, labels = zip(*self._runs) if self._runs else [()] * 4
+        self.batches.append(
+            pa.RecordBatch.from_pydict(
+                {
+                    "Market": pa.array([self.market] * len(names), pa.string()),
+                    "FileIndex": pa.array([self.index] * len(names), pa.int32()),
+                    "ColumnName": pa.array(names, pa.string()),
+                    "FirstSheetRow": pa.array(firsts, pa.int64()),
+                    "LastSheetRow": pa.array(lasts, pa.int64()),
+                    "Label": pa.array(labels, pa.string()),
+                }
+            )
         )
+        self._runs = []
+
+    def __len__(self) -> int:
+        return sum(batch.num_rows for batch in self.batches) + len(self._runs)
+
+    def __iter__(self) -> Iterator[str]:
+        self.close()
+        letters = {name: column_letters(i) for i, name in enumerate(self.columns)}
+        for batch in self.batches:
+            for name, first, last in zip(*[batch.column(i).to_pylist() for i in (2, 3, 4)]):
+                yield f"{letters[name]}{first}:{letters[name]}{last}"
+
+
+def _outline_writer(root: str, columns: list[str], depth: int, sheet: str):
+    def write(key: tuple, rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        merged = _MergedCells(*key, columns)
+        cells = outlined((row[1:] for row in rows), depth, merged.add)
+        _store_workbook(workbook_path(root, *key), columns, cells, sheet, merged)
+        yield from merged.batches
 
     return write
 
@@ -212,7 +261,7 @@ def export_outline_workbooks(
     """
     columns = [*REPORT_KEYS, "ConsumedQuantity"]
     writer = lambda staging: _outline_writer(staging, columns, len(REPORT_KEYS) - 1, sheet)
-    return _export(_workbook_chunks(report, columns, max_rows), ["Market"], root, writer, MERGED_RANGES)
+    return _export(_workbook_chunks(report, columns, max_rows), ["Market"], columns, root, writer, MERGED_RANGES)
 
 
 _REPORT_SQL_KEYS = "ConsumedQuantity DESC, CustomerCompanyName, SubscriptionId, ServiceType, ResourceName, Region"

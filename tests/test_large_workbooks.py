@@ -5,6 +5,7 @@ import weakref
 import pyarrow as pa
 
 from meterbook.sinks import workbooks
+from meterbook.sources.landing import HeldRows
 from meterbook.sources.xlsx import iter_sheet_rows
 
 
@@ -26,3 +27,11 @@ def test_report_workbook_is_written_without_holding_its_rows(scratch):
     write = workbooks._writer(scratch, scratch, ["label", "q"], "Sheet1")
     told = [b.to_pylist() for b in workbooks._each_workbook(write, 2)(_batches())]
     assert [(r["FirstRow"], r["RowCount"]) for rows in told for r in rows] == [(1, 4000)]
+
+
+def test_many_decoded_rows_wait_on_disk():
+    before, held = pa.total_allocated_bytes(), HeldRows(pa.schema([("k", pa.int64())]))
+    for k in range(40):
+        held.add({"k": [(k * 100_000 + i) * 7919 % 1_000_003 for i in range(100_000)]})
+    assert pa.total_allocated_bytes() - before < 16 << 20
+    assert sum(batch.num_rows for batch in held) == 4_000_000

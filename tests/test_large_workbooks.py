@@ -29,6 +29,14 @@ def test_report_workbook_is_written_without_holding_its_rows(scratch):
     assert [(r["FirstRow"], r["RowCount"]) for rows in told for r in rows] == [(1, 4000)]
 
 
+def test_outline_workbook_is_written_without_holding_its_rows(scratch):
+    write = workbooks._outline_writer(scratch, ["label", "q"], 1, "Sheet1")
+    told = [r for b in workbooks._each_workbook(write, 2)(_batches()) for r in b.to_pylist()]
+    assert [(r["FirstSheetRow"], r["LastSheetRow"], r["Label"]) for r in told[:2]] == [(2, 151, "c0"), (152, 301, "c1")]
+    with open(workbooks.workbook_path(scratch, "US", 1), "rb") as file:
+        assert sum(0 in cells for _, cells in iter_sheet_rows(file.read())) == 1 + len(told) == 28
+
+
 def test_many_decoded_rows_wait_on_disk():
     before, held = pa.total_allocated_bytes(), HeldRows(pa.schema([("k", pa.int64())]))
     for k in range(40):

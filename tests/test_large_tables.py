@@ -15,3 +15,11 @@ def test_only_lines_with_repeated_ids_are_compared(spark):
     repeated, single = us.by_repetition(_lines(spark))
     assert sorted((r.LineId or -1) for r in repeated.collect()) == [-1, -1, 7, 7, 7, 9, 9]
     assert single.count() == 198
+
+
+def test_current_lines_and_copies_with_repeated_and_null_ids(spark):
+    lines = _lines(spark)
+    latest = {r.LineId: r.ArrivedAt for r in us.latest_usage_lines(lines).collect()}
+    assert len(latest) == 201 and latest[7] == dt.datetime(2026, 2, 1, 0, 3, 21) and latest[None] == dt.datetime(2026, 2, 1, 0, 3, 24)
+    copies = us.usage_line_dedup(lines.unionByName(lines.where("LineId = 9 OR LineId IS NULL")))
+    assert sorted(r.Copies for r in copies.collect()) == [1] * 201 + [2] * 4

@@ -11,6 +11,7 @@ from meterbook.functions.sqltext import TOKENS_SQL
 from meterbook.operators.usage import DEFAULT_SERVICE, LATEST_USAGE_LINES_SQL, latest_usage_lines
 from meterbook.plans.reports import _report_sql, report_order, report_rows
 from meterbook.schemas import REPORT_COLUMNS, REPORT_KEYS
+from meterbook.session import frozen
 
 MONTHLY_SCOPE = ("Market", "UsageMonth")
 
@@ -57,6 +58,7 @@ def reseller_coverage_by_month(monthly_report: DataFrame) -> DataFrame:
 def report_month_diff(monthly_report: DataFrame) -> DataFrame:
     """New, gone and changed instance counts of each month against the calendar month before."""
     keys = ["Market", "UsageMonth", *REPORT_KEYS]
+    monthly_report = frozen(monthly_report.select(*keys, "InstanceCount"), "monthly-report")
     current = monthly_report.select(*keys, F.col("InstanceCount").alias("CurrentCount"))
     previous = monthly_report.select(
         "Market",

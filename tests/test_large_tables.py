@@ -3,7 +3,8 @@
 import datetime as dt
 
 from meterbook.operators import usage as us
-from tests.builders import usage_rows
+from meterbook.plans import monthly
+from tests.builders import reseller_rows, usage_rows
 
 
 def _lines(spark):
@@ -23,3 +24,10 @@ def test_current_lines_and_copies_with_repeated_and_null_ids(spark):
     assert len(latest) == 201 and latest[7] == dt.datetime(2026, 2, 1, 0, 3, 21) and latest[None] == dt.datetime(2026, 2, 1, 0, 3, 24)
     copies = us.usage_line_dedup(lines.unionByName(lines.where("LineId = 9 OR LineId IS NULL")))
     assert sorted(r.Copies for r in copies.collect()) == [1] * 201 + [2] * 4
+
+
+def test_month_comparisons_compute_the_monthly_report_once(spark):
+    report = monthly.monthly_instance_report(_lines(spark), reseller_rows(spark, []))
+    for compare, folder in ((monthly.report_month_diff, "monthly-report"),):
+        files = compare(report).inputFiles()
+        assert files and all(f"/{folder}/" in file for file in files)

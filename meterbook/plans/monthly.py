@@ -155,7 +155,8 @@ def steady_instance_counts(monthly_report: DataFrame) -> DataFrame:
     """
     group = ["Market", "SubscriptionId", "ServiceType", "Region"]
     counts = monthly_report.groupBy(*group, "UsageMonth").agg(instance_count(F.sum("ConsumedQuantity")).alias("_count"))
-    latest = monthly_report.groupBy("Market").agg(F.max("UsageMonth").alias("_latest"))
+    counts = frozen(counts, "monthly-counts")
+    latest = counts.groupBy("Market").agg(F.max("UsageMonth").alias("_latest"))
     seen = counts.groupBy(*group).agg(
         F.min("UsageMonth").alias("FromMonth"),
         F.count(F.lit(1)).alias("_seen"),

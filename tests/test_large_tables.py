@@ -28,6 +28,6 @@ def test_current_lines_and_copies_with_repeated_and_null_ids(spark):
 
 def test_month_comparisons_compute_the_monthly_report_once(spark):
     report = monthly.monthly_instance_report(_lines(spark), reseller_rows(spark, []))
-    for compare, folder in ((monthly.report_month_diff, "monthly-report"),):
+    for compare, folder in ((monthly.report_month_diff, "monthly-report"), (monthly.steady_instance_counts, "monthly-counts")):
         files = compare(report).inputFiles()
         assert files and all(f"/{folder}/" in file for file in files)
